@@ -11,7 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import curate, funnel, metrics
+from orderlens import schemas
+from orderlens.operators import (
+    curate,
+    diagnose,
+    experiment,
+    explore,
+    funnel,
+    inference,
+    metrics,
+    product,
+    quality,
+    quantiles,
+    retention,
+)
+from orderlens.plans import readouts
 from orderlens.plans.context import OrderData
 from orderlens.sources.curated import output_root, read_curated, write_table
 
@@ -151,3 +165,316 @@ def late_rate_by_freight_quantile(spark: SparkSession, data_dir: str) -> DataFra
 
 def worst_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.worst_months(monthly_metrics_frame(spark, data_dir))
+
+
+# Product baselines and sellers ----------------------------------------------
+
+
+def baseline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product.baseline_scorecard(kpi_summary(spark, data_dir))
+
+
+def delivery_promise_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product.delivery_promise_baseline(OrderData(spark, data_dir).known_lateness)
+
+
+def _sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return product.seller_scorecard(d.order_items, d.orders)
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sellers(spark, data_dir)
+
+
+def high_rated_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product.high_rated_share(_sellers(spark, data_dir))
+
+
+def gmv_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product.gmv_concentration(_sellers(spark, data_dir))
+
+
+def gmv_by_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product.gmv_by_rating_band(_sellers(spark, data_dir))
+
+
+# Metric-drop investigation -------------------------------------------------
+
+
+def metric_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.metric_drop(monthly_metrics_frame(spark, data_dir))
+
+
+def incident_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.incident_volume_check(monthly_metrics_frame(spark, data_dir))
+
+
+def driver_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.driver_gap(OrderData(spark, data_dir).rated)
+
+
+def segment_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.segment_delta(OrderData(spark, data_dir).rated)
+
+
+def driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.driver_correlation(monthly_metrics_frame(spark, data_dir))
+
+
+def excess_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return diagnose.excess_impact(d.known_lateness, d.rated)
+
+
+def metric_drop_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.metric_drop_readout(OrderData(spark, data_dir))
+
+
+# Experiment ------------------------------------------------------------------
+
+
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.arm_counts(OrderData(spark, data_dir).experiment)
+
+
+def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.sample_ratio_check(OrderData(spark, data_dir).experiment)
+
+
+def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.arm_summary(OrderData(spark, data_dir).experiment)
+
+
+def two_proportion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.two_proportion_ztest(_counts(spark, data_dir))
+
+
+def wilson_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.wilson_interval(_counts(spark, data_dir))
+
+
+def proportion_diff_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.proportion_diff_interval(_counts(spark, data_dir))
+
+
+def bootstrap_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.bootstrap_diff(_counts(spark, data_dir))
+
+
+def achieved_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.achieved_power(_counts(spark, data_dir))
+
+
+def minimum_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.minimum_detectable_effect(_counts(spark, data_dir))
+
+
+def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.rounds_rank_test(OrderData(spark, data_dir).experiment)
+
+
+def review_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    rated = OrderData(spark, data_dir).rated
+    return experiment.mann_whitney(rated, "is_late", "review_score", True, False)
+
+
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.experiment_readout(OrderData(spark, data_dir).experiment)
+
+
+# Inference -------------------------------------------------------------------
+
+
+def mean_t_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.mean_t_interval(OrderData(spark, data_dir).rated)
+
+
+def bootstrap_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.bootstrap_mean(OrderData(spark, data_dir).rated)
+
+
+def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.welch_ttest(OrderData(spark, data_dir).rated)
+
+
+def cohens_d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.cohens_d(OrderData(spark, data_dir).rated)
+
+
+def group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.group_distribution(OrderData(spark, data_dir).rated)
+
+
+def bayes_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.bayes_update(OrderData(spark, data_dir).rated)
+
+
+def fit_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.fit_distributions(OrderData(spark, data_dir).rated)
+
+
+def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.ks_statistic(OrderData(spark, data_dir).rated)
+
+
+def tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.tail_quantiles(OrderData(spark, data_dir).rated)
+
+
+def daily_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.daily_dispersion(OrderData(spark, data_dir).window_orders)
+
+
+def observed_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.observed_vs_fitted(OrderData(spark, data_dir).rated)
+
+
+def empirical_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.empirical_power(OrderData(spark, data_dir).rated)
+
+
+def simpson_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.simpson_comparison(OrderData(spark, data_dir).rated)
+
+
+def regression_to_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.regression_to_mean(OrderData(spark, data_dir).window_orders)
+
+
+# Retention -------------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return retention.cohort_retention(d.orders, d.customers)
+
+
+def retention_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_triangle(cohort_retention(spark, data_dir))
+
+
+def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_summary(retention_triangle(spark, data_dir))
+
+
+def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.order_frequency(OrderData(spark, data_dir).customers)
+
+
+def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.new_vs_returning(OrderData(spark, data_dir).window_orders)
+
+
+def time_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.time_to_second_order(OrderData(spark, data_dir).orders)
+
+
+def repeat_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.repeat_rate_by_state(OrderData(spark, data_dir).customers)
+
+
+def repeat_rate_by_first_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return retention.repeat_rate_by_first_category(d.orders, d.customers)
+
+
+def realized_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.realized_ltv(OrderData(spark, data_dir).customers)
+
+
+def repeat_within_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return retention.repeat_within_days(d.orders, d.customers)
+
+
+def repeat_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.repeat_rate_by_cohort(OrderData(spark, data_dir).customers)
+
+
+def trailing_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.trailing_active_buyers(OrderData(spark, data_dir).window_orders)
+
+
+# Data quality ------------------------------------------------------------------
+
+
+def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_orders(OrderData(spark, data_dir).orders)
+
+
+def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_customers(OrderData(spark, data_dir).customers)
+
+
+def validate_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_experiment(OrderData(spark, data_dir).experiment)
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return quality.validation_report(d.orders, d.customers, d.experiment)
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_profile(OrderData(spark, data_dir).orders)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(OrderData(spark, data_dir).orders)
+
+
+def sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return quality.sanity_checks(d.orders, d.customers)
+
+
+# Interactive slicing ---------------------------------------------------------
+
+
+def _slim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return OrderData(spark, data_dir).window_orders.select(*schemas.SLIM_COLUMNS)
+
+
+def state_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.state_options(_slim(spark, data_dir))
+
+
+def category_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.category_options(_slim(spark, data_dir))
+
+
+def slice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.slice_summary(_slim(spark, data_dir))
+
+
+def slice_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.slice_breakdown(_slim(spark, data_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = OrderData(spark, data_dir).delivered_orders
+    return quantiles.approx_quantiles(delivered, "delivery_days", [0.5, 0.9, 0.99], rank_error=0.001)
+
+
+# Overviews -------------------------------------------------------------------
+
+
+def eda_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.eda_overview(OrderData(spark, data_dir))
+
+
+def retention_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.retention_overview(OrderData(spark, data_dir))
+
+
+def funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.funnel_overview(OrderData(spark, data_dir))
+
+
+def metric_baselines_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.metric_baselines_overview(OrderData(spark, data_dir))
+
+
+def inference_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.inference_overview(OrderData(spark, data_dir))

@@ -25,7 +25,9 @@ from orderlens.operators import (
     quantiles,
     retention,
 )
-from orderlens.plans import readouts
+from orderlens.plans import pipeline, readouts
+from orderlens.sources import export
+from orderlens.streaming import monthly as monthly_stream
 from orderlens.plans.context import OrderData
 from orderlens.sources.curated import output_root, read_curated, write_table
 
@@ -478,3 +480,36 @@ def metric_baselines_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return readouts.inference_overview(OrderData(spark, data_dir))
+
+
+# Build, exports and streaming --------------------------------------------------
+
+
+def build_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.build_curated_tables(spark, data_dir, f"{output_root(spark)}/build")
+
+
+def _artifacts(d: OrderData) -> dict[str, DataFrame]:
+    win = d.window_orders
+    return export.dashboard_artifacts(
+        kpis=metrics.kpi_summary(win, d.customers),
+        outcomes=funnel.delivery_outcomes(win),
+        monthly=metrics.monthly_metrics(win),
+        funnel=funnel.status_funnel(d.orders),
+        categories=metrics.category_breakdown(win),
+        states=metrics.state_breakdown(win),
+    )
+
+
+def export_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData(spark, data_dir)
+    return export.export_metrics_json(spark, _artifacts(d), f"{output_root(spark)}/web")
+
+
+def export_slim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.export_slim_orders(OrderData(spark, data_dir).window_orders, f"{output_root(spark)}/web")
+
+
+def monthly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = monthly_stream.state_root_for(output_root(spark), data_dir)
+    return monthly_stream.monthly_metrics_stream(spark, data_dir, root)

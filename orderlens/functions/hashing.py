@@ -36,8 +36,17 @@ POISSON1_CDF = _poisson1_cdf()
 
 
 def poisson1_weight(u: Column) -> Column:
-    """Inverse-CDF Poisson(1) draw from a uniform: the number of cumulative probabilities ≤ u."""
-    w = F.lit(0)
-    for c in POISSON1_CDF:
-        w = w + F.when(u >= F.lit(c), 1).otherwise(0)
-    return w
+    """Inverse-CDF Poisson(1) draw from a uniform: the smallest k with P(X ≤ k) > u.
+
+    Written as one CASE chain in order of the cumulative probabilities, so
+    most draws are decided after one to three comparisons.
+    """
+    expr = None
+    for k, c in enumerate(POISSON1_CDF):
+        expr = F.when(u < F.lit(c), F.lit(k)) if expr is None else expr.when(u < F.lit(c), F.lit(k))
+    return expr.otherwise(F.lit(len(POISSON1_CDF)))
+
+
+def key_hash(*keys: Column) -> Column:
+    """A 64-bit hash of a row's stable key, computed once per row before replication."""
+    return F.xxhash64(*keys)

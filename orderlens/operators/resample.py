@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.hashing import hashed_uniform, poisson1_weight
+from orderlens.functions.hashing import hashed_uniform, key_hash, poisson1_weight
 from orderlens.operators.quantiles import exact_quantiles
 from orderlens.operators.ranks import cumulative_counts
 
@@ -74,9 +74,9 @@ def poisson_bootstrap_means(
     Returns one row per column: metric, mean (the exact sample mean), lower, upper.
     """
     spark = df.sparkSession
-    rows = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+    rows = df.select(key_hash(F.col(key)).alias("_kh"), *[F.col(c).cast("double").alias(c) for c in cols])
     exploded = rows.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
-    w = poisson1_weight(hashed_uniform(seed, F.col(key), F.col("rep")))
+    w = poisson1_weight(hashed_uniform(seed, F.col("_kh"), F.col("rep")))
     weighted = exploded.withColumn("w", w)
     aggs = []
     for i, c in enumerate(cols):
@@ -89,7 +89,7 @@ def poisson_bootstrap_means(
     alpha = (1.0 - level) / 2.0
     q = exact_quantiles(long, "rep_mean", [alpha, 1.0 - alpha], by=["metric"])
     means_stack = ", ".join(f"'{c}', m{i}" for i, c in enumerate(cols))
-    means = rows.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).selectExpr(
+    means = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).selectExpr(
         f"stack({len(cols)}, {means_stack}) as (metric, mean)"
     )
     order = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, metric string")

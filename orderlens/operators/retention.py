@@ -23,10 +23,11 @@ def _people_orders(orders: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of each first-order cohort active in each later calendar month (absent cells are not 0)."""
     cohorts = customers.select("customer_unique_id", "cohort_month")
+    # Distinct (person, month) first: a person with very many orders shrinks to
+    # one row per active month before meeting the person-keyed join.
+    person_months = _people_orders(orders).select("customer_unique_id", "order_month").distinct()
     active = (
-        _people_orders(orders)
-        .select("customer_unique_id", "order_month")
-        .join(cohorts, "customer_unique_id", "inner")
+        person_months.join(cohorts, "customer_unique_id", "inner")
         .withColumn(
             "month_index",
             (
@@ -109,16 +110,21 @@ def new_vs_returning(window_orders: DataFrame) -> DataFrame:
 
 def first_two_purchases(orders: DataFrame) -> DataFrame:
     """Per person: first purchase time, rows at that instant, the next strictly later purchase, order count."""
-    people = _people_orders(orders).select("customer_unique_id", "order_purchase_timestamp")
-    firsts = people.groupBy("customer_unique_id").agg(
-        F.min("order_purchase_timestamp").alias("first_ts"), F.count(F.lit(1)).alias("n_orders")
+    # Same-instant orders of a person collapse to one row with a count before the join.
+    instants = (
+        _people_orders(orders)
+        .groupBy("customer_unique_id", "order_purchase_timestamp")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    firsts = instants.groupBy("customer_unique_id").agg(
+        F.min("order_purchase_timestamp").alias("first_ts"), F.sum("n").alias("n_orders")
     )
     ts = F.col("order_purchase_timestamp")
     return (
-        people.join(firsts, "customer_unique_id", "inner")
+        instants.join(firsts, "customer_unique_id", "inner")
         .groupBy("customer_unique_id", "first_ts", "n_orders")
         .agg(
-            F.count_if(ts == F.col("first_ts")).alias("n_at_first"),
+            F.coalesce(F.sum(F.when(ts == F.col("first_ts"), F.col("n"))), F.lit(0)).alias("n_at_first"),
             F.min(F.when(ts > F.col("first_ts"), ts)).alias("next_ts"),
         )
     )

@@ -2,13 +2,23 @@
 
 ``OrderData`` wires the curation operators together once so that every job
 states only its own logic. Nothing is computed until a job's result is
-consumed; Catalyst sees the whole plan from the Parquet scans to the result.
+consumed.
+
+``OrderData.shared`` returns one instance per (session, folder, window) whose
+curated order lines, orders, customers and experiment are persisted
+(memory, spilling to disk): the first query that needs them materialises
+them and every later query in the session scans the cached copy instead of
+re-running the joins over the raw files. Lost cached blocks are recomputed
+from the deterministic lineage. Call ``OrderData.release`` after the raw
+files change.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +36,52 @@ class OrderData:
         start: str = curate.WINDOW_START,
         end: str = curate.WINDOW_END,
         fmt: str = "parquet",
+        persist: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.start = start
         self.end = end
         self.fmt = fmt
+        self.persist = persist
+        self._persisted: list[DataFrame] = []
+
+    _shared: dict[tuple, "OrderData"] = {}
+    _lock = Lock()
+
+    @classmethod
+    def shared(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        start: str = curate.WINDOW_START,
+        end: str = curate.WINDOW_END,
+        fmt: str = "parquet",
+    ) -> "OrderData":
+        """The session-wide instance for this folder and window, with persisted curated tables."""
+        key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), start, end, fmt)
+        with cls._lock:
+            if key not in cls._shared:
+                cls._shared[key] = cls(spark, data_dir, start, end, fmt, persist=True)
+            return cls._shared[key]
+
+    @classmethod
+    def release(cls, spark: SparkSession | None = None) -> None:
+        """Unpersist and forget shared instances (of one session, or all)."""
+        with cls._lock:
+            for key in list(cls._shared):
+                inst = cls._shared[key]
+                if spark is None or inst.spark is spark:
+                    for df in inst._persisted:
+                        df.unpersist()
+                    del cls._shared[key]
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.persist:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
 
     @cached_property
     def raw(self) -> RawTables:
@@ -40,15 +90,15 @@ class OrderData:
     @cached_property
     def order_items(self) -> DataFrame:
         r = self.raw
-        return curate.build_order_items(r.order_lines, r.products, r.category_names)
+        return self._keep(curate.build_order_items(r.order_lines, r.products, r.category_names))
 
     @cached_property
     def orders(self) -> DataFrame:
-        return curate.build_orders(self.raw, self.order_items)
+        return self._keep(curate.build_orders(self.raw, self.order_items))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return curate.build_customers(self.orders)
+        return self._keep(curate.build_customers(self.orders))
 
     @cached_property
     def window_orders(self) -> DataFrame:
@@ -75,4 +125,4 @@ class OrderData:
 
     @cached_property
     def experiment(self) -> DataFrame:
-        return curate.clean_experiment(self.units)
+        return self._keep(curate.clean_experiment(self.units))

@@ -1,8 +1,9 @@
 """One job per query: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` is a folder of raw extracts (``purchase_orders.parquet`` and the
-rest). Jobs read the whole tables, build the curated tables lazily and apply
-one operator with its default parameters. Jobs whose purpose is to publish a
+rest). Jobs read the whole tables, build the curated tables lazily (shared and
+persisted within a session, see ``OrderData.shared``) and apply one operator
+with its default parameters. Jobs whose purpose is to publish a
 table write it to the shared output folder (``sources.curated.output_root``)
 and return the table as read back from there.
 """
@@ -42,54 +43,54 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = OrderData(spark, data_dir).raw
+    r = OrderData.shared(spark, data_dir).raw
     return curate.product_category(r.products, r.category_names)
 
 
 def build_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData(spark, data_dir).order_items, "order_items")
+    return _publish(spark, OrderData.shared(spark, data_dir).order_items, "order_items")
 
 
 def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.order_item_totals(OrderData(spark, data_dir).raw.order_lines)
+    return curate.order_item_totals(OrderData.shared(spark, data_dir).raw.order_lines)
 
 
 def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.dominant_category(OrderData(spark, data_dir).order_items)
+    return curate.dominant_category(OrderData.shared(spark, data_dir).order_items)
 
 
 def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.order_payment_summary(OrderData(spark, data_dir).raw.order_payments)
+    return curate.order_payment_summary(OrderData.shared(spark, data_dir).raw.order_payments)
 
 
 def order_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.order_review_scores(OrderData(spark, data_dir).raw.order_reviews)
+    return curate.order_review_scores(OrderData.shared(spark, data_dir).raw.order_reviews)
 
 
 def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.delivery_features(OrderData(spark, data_dir).raw.purchase_orders)
+    return curate.delivery_features(OrderData.shared(spark, data_dir).raw.purchase_orders)
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData(spark, data_dir).orders, "orders")
+    return _publish(spark, OrderData.shared(spark, data_dir).orders, "orders")
 
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData(spark, data_dir).customers, "customers")
+    return _publish(spark, OrderData.shared(spark, data_dir).customers, "customers")
 
 
 def clean_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData(spark, data_dir).experiment, "experiment")
+    return _publish(spark, OrderData.shared(spark, data_dir).experiment, "experiment")
 
 
 def orders_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return OrderData(spark, data_dir).window_orders.select(
+    return OrderData.shared(spark, data_dir).window_orders.select(
         "order_id", "order_purchase_timestamp", "order_status", "payment_value", "customer_unique_id"
     )
 
 
 def label_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return curate.label_dimensions(d.orders, d.raw.state_names)
 
 
@@ -97,13 +98,13 @@ def label_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return metrics.kpi_summary(d.window_orders, d.customers)
 
 
 def monthly_metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly metrics of the window, not written anywhere."""
-    return metrics.monthly_metrics(OrderData(spark, data_dir).window_orders)
+    return metrics.monthly_metrics(OrderData.shared(spark, data_dir).window_orders)
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,58 +112,58 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.category_breakdown(OrderData(spark, data_dir).window_orders)
+    return metrics.category_breakdown(OrderData.shared(spark, data_dir).window_orders)
 
 
 def state_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.state_breakdown(OrderData(spark, data_dir).window_orders)
+    return metrics.state_breakdown(OrderData.shared(spark, data_dir).window_orders)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.payment_mix(OrderData(spark, data_dir).window_orders)
+    return metrics.payment_mix(OrderData.shared(spark, data_dir).window_orders)
 
 
 def installment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.installment_distribution(OrderData(spark, data_dir).window_orders)
+    return metrics.installment_distribution(OrderData.shared(spark, data_dir).window_orders)
 
 
 def review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.review_distribution(OrderData(spark, data_dir).window_orders)
+    return metrics.review_distribution(OrderData.shared(spark, data_dir).window_orders)
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.value_histogram(OrderData(spark, data_dir).orders)
+    return metrics.value_histogram(OrderData.shared(spark, data_dir).orders)
 
 
 # Funnels and fulfilment ----------------------------------------------------
 
 
 def status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.status_funnel(OrderData(spark, data_dir).orders)
+    return funnel.status_funnel(OrderData.shared(spark, data_dir).orders)
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.delivery_outcomes(OrderData(spark, data_dir).window_orders)
+    return funnel.delivery_outcomes(OrderData.shared(spark, data_dir).window_orders)
 
 
 def non_delivered_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.non_delivered_breakdown(OrderData(spark, data_dir).orders)
+    return funnel.non_delivered_breakdown(OrderData.shared(spark, data_dir).orders)
 
 
 def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.delivery_funnel(OrderData(spark, data_dir).orders)
+    return funnel.delivery_funnel(OrderData.shared(spark, data_dir).orders)
 
 
 def delivery_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.delivery_time_stats(OrderData(spark, data_dir).orders)
+    return funnel.delivery_time_stats(OrderData.shared(spark, data_dir).orders)
 
 
 def late_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.late_rate_by_state(OrderData(spark, data_dir).orders)
+    return funnel.late_rate_by_state(OrderData.shared(spark, data_dir).orders)
 
 
 def late_rate_by_freight_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.late_rate_by_freight_quantile(OrderData(spark, data_dir).orders)
+    return funnel.late_rate_by_freight_quantile(OrderData.shared(spark, data_dir).orders)
 
 
 def worst_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,11 +178,11 @@ def baseline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_promise_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product.delivery_promise_baseline(OrderData(spark, data_dir).known_lateness)
+    return product.delivery_promise_baseline(OrderData.shared(spark, data_dir).known_lateness)
 
 
 def _sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return product.seller_scorecard(d.order_items, d.orders)
 
 
@@ -213,11 +214,11 @@ def incident_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnose.driver_gap(OrderData(spark, data_dir).rated)
+    return diagnose.driver_gap(OrderData.shared(spark, data_dir).rated)
 
 
 def segment_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnose.segment_delta(OrderData(spark, data_dir).rated)
+    return diagnose.segment_delta(OrderData.shared(spark, data_dir).rated)
 
 
 def driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,27 +226,27 @@ def driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excess_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return diagnose.excess_impact(d.known_lateness, d.rated)
 
 
 def metric_drop_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readouts.metric_drop_readout(OrderData(spark, data_dir))
+    return readouts.metric_drop_readout(OrderData.shared(spark, data_dir))
 
 
 # Experiment ------------------------------------------------------------------
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.arm_counts(OrderData(spark, data_dir).experiment)
+    return experiment.arm_counts(OrderData.shared(spark, data_dir).experiment)
 
 
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.sample_ratio_check(OrderData(spark, data_dir).experiment)
+    return experiment.sample_ratio_check(OrderData.shared(spark, data_dir).experiment)
 
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.arm_summary(OrderData(spark, data_dir).experiment)
+    return experiment.arm_summary(OrderData.shared(spark, data_dir).experiment)
 
 
 def two_proportion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,82 +274,82 @@ def minimum_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.rounds_rank_test(OrderData(spark, data_dir).experiment)
+    return experiment.rounds_rank_test(OrderData.shared(spark, data_dir).experiment)
 
 
 def review_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    rated = OrderData(spark, data_dir).rated
+    rated = OrderData.shared(spark, data_dir).rated
     return experiment.mann_whitney(rated, "is_late", "review_score", True, False)
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.experiment_readout(OrderData(spark, data_dir).experiment)
+    return experiment.experiment_readout(OrderData.shared(spark, data_dir).experiment)
 
 
 # Inference -------------------------------------------------------------------
 
 
 def mean_t_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.mean_t_interval(OrderData(spark, data_dir).rated)
+    return inference.mean_t_interval(OrderData.shared(spark, data_dir).rated)
 
 
 def bootstrap_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.bootstrap_mean(OrderData(spark, data_dir).rated)
+    return inference.bootstrap_mean(OrderData.shared(spark, data_dir).rated)
 
 
 def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.welch_ttest(OrderData(spark, data_dir).rated)
+    return inference.welch_ttest(OrderData.shared(spark, data_dir).rated)
 
 
 def cohens_d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.cohens_d(OrderData(spark, data_dir).rated)
+    return inference.cohens_d(OrderData.shared(spark, data_dir).rated)
 
 
 def group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.group_distribution(OrderData(spark, data_dir).rated)
+    return inference.group_distribution(OrderData.shared(spark, data_dir).rated)
 
 
 def bayes_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.bayes_update(OrderData(spark, data_dir).rated)
+    return inference.bayes_update(OrderData.shared(spark, data_dir).rated)
 
 
 def fit_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.fit_distributions(OrderData(spark, data_dir).rated)
+    return inference.fit_distributions(OrderData.shared(spark, data_dir).rated)
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.ks_statistic(OrderData(spark, data_dir).rated)
+    return inference.ks_statistic(OrderData.shared(spark, data_dir).rated)
 
 
 def tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.tail_quantiles(OrderData(spark, data_dir).rated)
+    return inference.tail_quantiles(OrderData.shared(spark, data_dir).rated)
 
 
 def daily_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.daily_dispersion(OrderData(spark, data_dir).window_orders)
+    return inference.daily_dispersion(OrderData.shared(spark, data_dir).window_orders)
 
 
 def observed_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.observed_vs_fitted(OrderData(spark, data_dir).rated)
+    return inference.observed_vs_fitted(OrderData.shared(spark, data_dir).rated)
 
 
 def empirical_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.empirical_power(OrderData(spark, data_dir).rated)
+    return inference.empirical_power(OrderData.shared(spark, data_dir).rated)
 
 
 def simpson_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.simpson_comparison(OrderData(spark, data_dir).rated)
+    return inference.simpson_comparison(OrderData.shared(spark, data_dir).rated)
 
 
 def regression_to_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.regression_to_mean(OrderData(spark, data_dir).window_orders)
+    return inference.regression_to_mean(OrderData.shared(spark, data_dir).window_orders)
 
 
 # Retention -------------------------------------------------------------------
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return retention.cohort_retention(d.orders, d.customers)
 
 
@@ -361,73 +362,73 @@ def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.order_frequency(OrderData(spark, data_dir).customers)
+    return retention.order_frequency(OrderData.shared(spark, data_dir).customers)
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.new_vs_returning(OrderData(spark, data_dir).window_orders)
+    return retention.new_vs_returning(OrderData.shared(spark, data_dir).window_orders)
 
 
 def time_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.time_to_second_order(OrderData(spark, data_dir).orders)
+    return retention.time_to_second_order(OrderData.shared(spark, data_dir).orders)
 
 
 def repeat_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.repeat_rate_by_state(OrderData(spark, data_dir).customers)
+    return retention.repeat_rate_by_state(OrderData.shared(spark, data_dir).customers)
 
 
 def repeat_rate_by_first_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return retention.repeat_rate_by_first_category(d.orders, d.customers)
 
 
 def realized_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.realized_ltv(OrderData(spark, data_dir).customers)
+    return retention.realized_ltv(OrderData.shared(spark, data_dir).customers)
 
 
 def repeat_within_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return retention.repeat_within_days(d.orders, d.customers)
 
 
 def repeat_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.repeat_rate_by_cohort(OrderData(spark, data_dir).customers)
+    return retention.repeat_rate_by_cohort(OrderData.shared(spark, data_dir).customers)
 
 
 def trailing_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.trailing_active_buyers(OrderData(spark, data_dir).window_orders)
+    return retention.trailing_active_buyers(OrderData.shared(spark, data_dir).window_orders)
 
 
 # Data quality ------------------------------------------------------------------
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_orders(OrderData(spark, data_dir).orders)
+    return quality.validate_orders(OrderData.shared(spark, data_dir).orders)
 
 
 def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_customers(OrderData(spark, data_dir).customers)
+    return quality.validate_customers(OrderData.shared(spark, data_dir).customers)
 
 
 def validate_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_experiment(OrderData(spark, data_dir).experiment)
+    return quality.validate_experiment(OrderData.shared(spark, data_dir).experiment)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return quality.validation_report(d.orders, d.customers, d.experiment)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.table_profile(OrderData(spark, data_dir).orders)
+    return quality.table_profile(OrderData.shared(spark, data_dir).orders)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_profile(OrderData(spark, data_dir).orders)
+    return quality.null_profile(OrderData.shared(spark, data_dir).orders)
 
 
 def sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return quality.sanity_checks(d.orders, d.customers)
 
 
@@ -435,7 +436,7 @@ def sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return OrderData(spark, data_dir).window_orders.select(*schemas.SLIM_COLUMNS)
+    return OrderData.shared(spark, data_dir).window_orders.select(*schemas.SLIM_COLUMNS)
 
 
 def state_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,7 +456,7 @@ def slice_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    delivered = OrderData(spark, data_dir).delivered_orders
+    delivered = OrderData.shared(spark, data_dir).delivered_orders
     return quantiles.approx_quantiles(delivered, "delivery_days", [0.5, 0.9, 0.99], rank_error=0.001)
 
 
@@ -463,23 +464,23 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eda_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readouts.eda_overview(OrderData(spark, data_dir))
+    return readouts.eda_overview(OrderData.shared(spark, data_dir))
 
 
 def retention_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readouts.retention_overview(OrderData(spark, data_dir))
+    return readouts.retention_overview(OrderData.shared(spark, data_dir))
 
 
 def funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readouts.funnel_overview(OrderData(spark, data_dir))
+    return readouts.funnel_overview(OrderData.shared(spark, data_dir))
 
 
 def metric_baselines_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readouts.metric_baselines_overview(OrderData(spark, data_dir))
+    return readouts.metric_baselines_overview(OrderData.shared(spark, data_dir))
 
 
 def inference_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readouts.inference_overview(OrderData(spark, data_dir))
+    return readouts.inference_overview(OrderData.shared(spark, data_dir))
 
 
 # Build, exports and streaming --------------------------------------------------
@@ -502,12 +503,12 @@ def _artifacts(d: OrderData) -> dict[str, DataFrame]:
 
 
 def export_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData(spark, data_dir)
+    d = OrderData.shared(spark, data_dir)
     return export.export_metrics_json(spark, _artifacts(d), f"{output_root(spark)}/web")
 
 
 def export_slim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.export_slim_orders(OrderData(spark, data_dir).window_orders, f"{output_root(spark)}/web")
+    return export.export_slim_orders(OrderData.shared(spark, data_dir).window_orders, f"{output_root(spark)}/web")
 
 
 def monthly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Monthly metrics kept current while the raw tables arrive as streams.
 
 Rows of any raw table may arrive late and out of order, and no row is ever
-dropped for lateness, so there is no watermark to bound join state. Each raw
-stream instead lands its micro-batches in a bronze copy, and every batch
-recomputes the monthly metrics of just the months it touches from the bronze
-data, overwriting those month partitions of the result table:
+dropped for lateness, so there is no watermark to bound join state. The five
+raw streams are read with their declared schemas and unioned into one stream
+(each row carries its table's columns in a struct of its own), so one
+checkpoint tracks every source and each micro-batch covers whatever arrived
+on any of them. A micro-batch lands its rows in bronze copies of the raw
+tables and then recomputes the monthly metrics of just the months it touches
+from the bronze data, overwriting those month partitions of the result table:
 
 * Exactly once: the stream checkpoints record which files were consumed; a
   batch replayed after a stop overwrites its own bronze folder
@@ -106,33 +109,48 @@ class MonthlyMetricsStream:
             .parquet(self.result_path)
         )
 
-    def _process(self, name: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.bronze_path(name)}/batch={batch_id}")
-            landed = self.spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(
-                f"{self.bronze_path(name)}/batch={batch_id}"
-            )
-            months = self._touched_months(name, landed).collect()  # at most one row per month
-            if months:
-                month_df = self.spark.createDataFrame([(r["order_month"],) for r in months], "order_month date")
-                self._recompute(month_df)
-
-        return handle
+    def _unioned_stream(self) -> DataFrame:
+        parts = []
+        for name in STREAMED:
+            source = self.spark.readStream.schema(schemas.RAW_SCHEMAS[name]).parquet(stream_pattern(self.data_dir, name))
+            cols = [
+                F.struct(*[F.col(f.name) for f in schemas.RAW_SCHEMAS[n].fields]).alias(n)
+                if n == name
+                else F.lit(None).cast(schemas.RAW_SCHEMAS[n]).alias(n)
+                for n in STREAMED
+            ]
+            parts.append(source.select(F.lit(name).alias("table_name"), *cols))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        touched = None
+        for name in STREAMED:
+            rows = batch.filter(F.col("table_name") == name).select(f"{name}.*")
+            target = f"{self.bronze_path(name)}/batch={batch_id}"
+            rows.write.mode("overwrite").parquet(target)
+            landed = self.spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(target)
+            months = self._touched_months(name, landed)
+            touched = months if touched is None else touched.unionByName(months)
+        batch.unpersist()
+        months = touched.distinct().collect()  # at most one row per calendar month
+        if months:
+            month_df = self.spark.createDataFrame([(r["order_month"],) for r in months], "order_month date")
+            self._recompute(month_df)
 
     def run_available(self) -> None:
         """Consume everything that has arrived on every stream, then stop (restartable)."""
-        for name in STREAMED:
-            source = (
-                self.spark.readStream.schema(schemas.RAW_SCHEMAS[name])
-                .parquet(stream_pattern(self.data_dir, name))
-            )
-            query = (
-                source.writeStream.foreachBatch(self._process(name))
-                .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-                .trigger(availableNow=True)
-                .start()
-            )
-            query.awaitTermination()
+        query = (
+            self._unioned_stream()
+            .writeStream.foreachBatch(self._process)
+            .option("checkpointLocation", f"{self.root}/checkpoints/raw")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
     def result(self) -> DataFrame:
         """The current monthly result table, in the batch table's column order."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.numeric import safe_div
+from orderlens.functions.numeric import round_half_even, safe_div
 from orderlens.operators.quantiles import exact_quantiles
 
 INCIDENT_MONTHS = ["2018-02", "2018-03"]
@@ -86,12 +86,14 @@ def segment_delta(
     baseline_year: int = 2017,
     incident: list[str] | None = None,
     min_n: int = 100,
+    delta_digits: int | None = None,
 ) -> DataFrame:
     """Per segment: mean review in the incident months against the baseline year, worst first.
 
     One grouped aggregate with conditional means; a segment must appear in both
     periods and have at least ``min_n`` incident rows. below_median flags
-    deltas under the median delta of the kept segments.
+    deltas under the median delta of the kept segments. ``delta_digits``
+    rounds the delta (half to even) before it is compared and sorted.
     """
     incident = incident if incident is not None else INCIDENT_MONTHS
     in_base = F.year("order_month") == baseline_year
@@ -107,6 +109,8 @@ def segment_delta(
         .filter(F.col("baseline_mean").isNotNull() & F.col("incident_mean").isNotNull() & (F.col("n") >= min_n))
         .withColumn("delta", F.col("incident_mean") - F.col("baseline_mean"))
     )
+    if delta_digits is not None:
+        seg = seg.withColumn("delta", round_half_even(F.col("delta"), delta_digits))
     med = exact_quantiles(seg, "delta", [0.5]).select(F.col("q0").alias("median_delta"))
     return (
         seg.crossJoin(med)

@@ -205,6 +205,17 @@ def rounds_rank_test(units: DataFrame, control: str = CONTROL, treatment: str =
     return mann_whitney(units, "version", "sum_gamerounds", control, treatment)
 
 
+def rounds_histogram(
+    units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, bins: int = 50, cap: float = 200.0
+) -> DataFrame:
+    """Equal-width histogram of rounds played per arm, clipped at ``cap``; edges are per arm."""
+    from orderlens.operators.metrics import histogram
+
+    return histogram(_arms(units, control, treatment), "sum_gamerounds", bins, cap, by=["version"]).select(
+        "version", "bin", "lower", "upper", "n_in_bin", "density"
+    )
+
+
 def experiment_readout(units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alpha: float = 0.05) -> DataFrame:
     """The full readout per outcome: sample-ratio p, rates, z-test, intervals, power and MDE."""
     counts = arm_counts(units, control, treatment)

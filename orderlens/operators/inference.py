@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.distributions import (
+    log_gamma,
     lognorm_cdf,
     norm_ppf_value,
     normal_cdf,
@@ -189,6 +190,34 @@ def daily_dispersion(window_orders: DataFrame) -> DataFrame:
     return agg.withColumn("ratio", safe_div(F.col("variance"), F.col("mean")))
 
 
+def daily_orders_vs_poisson(window_orders: DataFrame) -> DataFrame:
+    """Share of days with each daily order count beside a Poisson with the same mean.
+
+    Days without orders are dropped, as in ``daily_dispersion``. One row per
+    count k from the smallest to the largest observed daily count:
+    orders_per_day, days, observed_share, poisson_pmf = exp(k ln λ − λ − ln k!).
+    """
+    per_day = window_orders.groupBy(F.to_date("order_purchase_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("k")
+    )
+    counts = per_day.groupBy("k").agg(F.count(F.lit(1)).alias("days"))
+    stats = per_day.agg(
+        F.min("k").alias("lo"), F.max("k").alias("hi"), F.avg("k").alias("lam"), F.count(F.lit(1)).alias("n_days")
+    )
+    spine = stats.select(F.explode(F.sequence("lo", "hi")).alias("k"), "lam", "n_days")
+    out = spine.join(counts, "k", "left").select(
+        F.col("k").cast("long").alias("orders_per_day"),
+        F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+        (F.coalesce("days", F.lit(0)) / F.col("n_days")).alias("observed_share"),
+        "lam",
+    )
+    kd = F.col("orders_per_day").cast("double")
+    log_pmf = kd * F.log(F.col("lam")) - F.col("lam") - log_gamma(kd + F.lit(1.0))
+    return out.select("orders_per_day", "days", "observed_share", F.exp(log_pmf).alias("poisson_pmf")).orderBy(
+        "orders_per_day"
+    )
+
+
 def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int = 60) -> DataFrame:
     """Histogram density of the positive values beside each fit's average density over the bin."""
     x = positive_values(rated, col)

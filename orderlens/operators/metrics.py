@@ -140,7 +140,7 @@ def histogram(df: DataFrame, col: str, bins: int, cap: float | None = None, by:
     spine = stats.crossJoin(
         df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     )
-    out = spine.join(counts, by + ["bin"], "left").select(
+    out = spine.filter(F.col("n") > 0).join(counts, by + ["bin"], "left").select(
         *by,
         "bin",
         (F.col("vmin") + (F.col("bin") - 1) * F.col("width")).alias("lower"),

@@ -145,6 +145,20 @@ def time_to_second_order(orders: DataFrame) -> DataFrame:
     return agg.crossJoin(med).select("people", "median_days", "mean_days", "share_30", "share_90")
 
 
+def second_order_gaps(orders: DataFrame) -> DataFrame:
+    """Per person with a strictly later order: fractional days from the first order to the next one."""
+    return first_two_purchases(orders).filter(F.col("next_ts").isNotNull()).select(
+        "customer_unique_id", days_between("next_ts", "first_ts").alias("gap")
+    )
+
+
+def second_order_gap_histogram(orders: DataFrame, bins: int = 40, cap: float = 365.0) -> DataFrame:
+    """Histogram of days to the second order, clipped at ``cap``."""
+    from orderlens.operators.metrics import histogram
+
+    return histogram(second_order_gaps(orders), "gap", bins, cap).select("bin", "lower", "upper", "n_in_bin", "density")
+
+
 def repeat_within_days(orders: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
     """Share of all people whose second order row came within ``days`` whole days of the first.
 

@@ -230,6 +230,16 @@ def excess_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose.excess_impact(d.known_lateness, d.rated)
 
 
+def segment_delta_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    rated = OrderData.shared(spark, data_dir).rated
+    return diagnose.segment_delta(rated, dim="payment_type", min_n=200, delta_digits=2)
+
+
+def segment_delta_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    rated = OrderData.shared(spark, data_dir).rated
+    return diagnose.segment_delta(rated, dim="category", min_n=200, delta_digits=2)
+
+
 def metric_drop_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return readouts.metric_drop_readout(OrderData.shared(spark, data_dir))
 
@@ -277,6 +287,10 @@ def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.rounds_rank_test(OrderData.shared(spark, data_dir).experiment)
 
 
+def rounds_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.rounds_histogram(OrderData.shared(spark, data_dir).experiment)
+
+
 def review_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = OrderData.shared(spark, data_dir).rated
     return experiment.mann_whitney(rated, "is_late", "review_score", True, False)
@@ -329,6 +343,10 @@ def daily_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.daily_dispersion(OrderData.shared(spark, data_dir).window_orders)
 
 
+def daily_orders_vs_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.daily_orders_vs_poisson(OrderData.shared(spark, data_dir).window_orders)
+
+
 def observed_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.observed_vs_fitted(OrderData.shared(spark, data_dir).rated)
 
@@ -386,6 +404,10 @@ def realized_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.realized_ltv(OrderData.shared(spark, data_dir).customers)
 
 
+def second_order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.second_order_gap_histogram(OrderData.shared(spark, data_dir).orders)
+
+
 def repeat_within_days(spark: SparkSession, data_dir: str) -> DataFrame:
     d = OrderData.shared(spark, data_dir)
     return retention.repeat_within_days(d.orders, d.customers)

@@ -35,7 +35,8 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract with its declared schema.
 
-    Fails at once (``AnalysisException``) when the file does not exist.
+    Fails at once (``AnalysisException``) when the file does not exist. In CSV
+    extracts an empty field, quoted or not, reads as NULL.
     """
     schema = schemas.RAW_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
@@ -45,6 +46,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
         text = (
             spark.read.option("header", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", name == "order_reviews")
             .csv(path)
         )

@@ -51,7 +51,9 @@ def metric_drop(
 def incident_volume_check(monthly: DataFrame, incident: list[str] | None = None, from_year: int = 2017) -> DataFrame:
     """Orders in each incident month beside the median monthly orders from ``from_year`` on (truncated)."""
     incident = incident if incident is not None else INCIDENT_MONTHS
-    typical = exact_quantiles(monthly.filter(F.year("order_month") >= from_year), "orders", [0.5]).select(
+    typical = exact_quantiles(
+        monthly.filter(F.year("order_month") >= from_year), "orders", [0.5], method="aggregate"
+    ).select(
         F.col("q0").cast("long").alias("typical_orders")
     )
     return (
@@ -111,7 +113,7 @@ def segment_delta(
     )
     if delta_digits is not None:
         seg = seg.withColumn("delta", round_half_even(F.col("delta"), delta_digits))
-    med = exact_quantiles(seg, "delta", [0.5]).select(F.col("q0").alias("median_delta"))
+    med = exact_quantiles(seg, "delta", [0.5], method="aggregate").select(F.col("q0").alias("median_delta"))
     return (
         seg.crossJoin(med)
         .select(

@@ -84,7 +84,7 @@ def arm_summary(units: DataFrame, control: str = CONTROL, treatment: str = TREAT
         F.avg("retention_7").alias("retention_7_rate"),
         F.avg("sum_gamerounds").alias("mean_rounds"),
     )
-    med = exact_quantiles(arms, "sum_gamerounds", [0.5], by=["version"]).select(
+    med = exact_quantiles(arms, "sum_gamerounds", [0.5], by=["version"], method="aggregate").select(
         "version", F.col("q0").alias("median_rounds")
     )
     return agg.join(med, "version", "left").select(

@@ -346,7 +346,7 @@ def regression_to_mean(
         )
         .filter((F.col("n1") >= min_n) & F.col("p2").isNotNull())
     )
-    edges = exact_quantiles(cities, "p1", [k / q for k in range(q + 1)])
+    edges = exact_quantiles(cities, "p1", [k / q for k in range(q + 1)], method="aggregate")
     inner = [F.col(f"q{k}") for k in range(1, q)]
     binned = cities.crossJoin(edges).withColumn("quintile", quantile_bin(F.col("p1"), inner))
     per_bin = binned.groupBy("quintile").agg(

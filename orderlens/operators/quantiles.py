@@ -1,17 +1,21 @@
 """Exact and approximate quantiles.
 
 ``exact_quantiles`` interpolates linearly between order statistics (the
-definition of NumPy's default ``percentile``). Two exact methods:
+definition of NumPy's default ``percentile``). Methods, all exact:
 
-* ``aggregate`` (default): Spark's ``percentile`` aggregate. One pass; each
-  partition keeps a map of distinct value to count, so repeated values
-  collapse, and the final merge holds one map per group. Memory per group
-  grows with its number of *distinct* values (bounded for durations measured
-  in seconds, prices in cents and scores).
+* ``aggregate``: Spark's ``percentile`` aggregate. One pass; each partition
+  keeps a map of distinct value to count and the final merge holds one map
+  per group, so memory per group grows with its number of *distinct* values.
+  Call sites use it directly where that number is bounded by construction
+  (replicates, months, segments, capped integer counts).
 * ``rank``: locates the order statistics through ``ranks.cumulative_counts``,
-  which splits the distinct values into ordered buckets; memory per task stays
-  bounded for any number of distinct values, at the cost of an extra job that
-  samples bucket boundaries.
+  which splits the distinct values into ordered buckets; memory per task
+  stays bounded for any number of distinct values, at the cost of several
+  more shuffle stages and a job that samples bucket boundaries.
+* ``auto`` (default): a size check first. One HyperLogLog pass estimates the
+  largest number of distinct values in any group; up to
+  ``MAX_DISTINCT_FOR_AGGREGATE`` the one-pass aggregate is safe, beyond it
+  the rank method is used.
 """
 
 from __future__ import annotations
@@ -21,9 +25,20 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ranks import cumulative_counts
 
+# Largest number of distinct values per group that the one-pass aggregate may hold in one task.
+MAX_DISTINCT_FOR_AGGREGATE = 1_000_000
+
+
+def max_distinct_per_group(df: DataFrame, col: str, by: list[str] | None = None) -> int:
+    """Estimated largest count of distinct non-null values of ``col`` in any group (HyperLogLog, 2% error)."""
+    by = list(by or [])
+    per_group = df.groupBy(*by).agg(F.approx_count_distinct(col, 0.02).alias("d"))
+    row = per_group.agg(F.max("d").alias("m")).first()
+    return int(row["m"] or 0) if row is not None else 0
+
 
 def exact_quantiles(
-    df: DataFrame, col: str, probs: list[float], by: list[str] | None = None, method: str = "aggregate"
+    df: DataFrame, col: str, probs: list[float], by: list[str] | None = None, method: str = "auto"
 ) -> DataFrame:
     """One row per group with columns ``q0 … q{k-1}``: the interpolated quantiles of ``col``.
 
@@ -31,6 +46,9 @@ def exact_quantiles(
     empty input).
     """
     by = list(by or [])
+    if method == "auto":
+        safe = max_distinct_per_group(df, col, by) <= MAX_DISTINCT_FOR_AGGREGATE
+        method = "aggregate" if safe else "rank"
     if method == "aggregate":
         agg = df.groupBy(*by).agg(
             F.percentile(F.col(col).cast("double"), [float(p) for p in probs]).alias("_qs")

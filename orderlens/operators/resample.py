@@ -57,7 +57,7 @@ def bootstrap_proportion_diff(counts: DataFrame, reps: int = 10_000, seed: int =
         "outcome", "rep", "outcome_index",
         F.col("n_c").cast("long"), F.col("x_c").cast("long"), F.col("n_t").cast("long"), F.col("x_t").cast("long"),
     ).mapInPandas(_binomial_batches(seed), "outcome string, rep long, diff double")
-    q = exact_quantiles(draws, "diff", [0.025, 0.975], by=["outcome"])
+    q = exact_quantiles(draws, "diff", [0.025, 0.975], by=["outcome"], method="aggregate")
     stats = draws.groupBy("outcome").agg(
         F.avg("diff").alias("mean_diff"), F.avg((F.col("diff") > 0).cast("double")).alias("share_positive")
     )
@@ -87,7 +87,7 @@ def poisson_bootstrap_means(
     stack = ", ".join(f"'{c}', try_divide(s{i}, w{i})" for i, c in enumerate(cols))
     long = per_rep.selectExpr(f"stack({len(cols)}, {stack}) as (metric, rep_mean)")
     alpha = (1.0 - level) / 2.0
-    q = exact_quantiles(long, "rep_mean", [alpha, 1.0 - alpha], by=["metric"])
+    q = exact_quantiles(long, "rep_mean", [alpha, 1.0 - alpha], by=["metric"], method="aggregate")
     means_stack = ", ".join(f"'{c}', m{i}" for i, c in enumerate(cols))
     means = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).selectExpr(
         f"stack({len(cols)}, {means_stack}) as (metric, mean)"

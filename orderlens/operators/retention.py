@@ -173,7 +173,10 @@ def repeat_within_days(orders: DataFrame, customers: DataFrame, days: int = 90)
         F.count(F.lit(1)).alias("people"),
         safe_div(F.count_if(F.col("gap") <= days), F.count(F.lit(1))).alias("rate"),
     )
-    med = exact_quantiles(gaps.filter(F.col("gap").isNotNull()), "gap", [0.5]).select(F.col("q0").alias("median_gap"))
+    # Whole-day gaps: their distinct values are bounded by the span of purchase dates.
+    med = exact_quantiles(gaps.filter(F.col("gap").isNotNull()), "gap", [0.5], method="aggregate").select(
+        F.col("q0").alias("median_gap")
+    )
     avg_orders = customers.agg(F.avg("n_orders").alias("avg_orders"))
     return agg.crossJoin(med).crossJoin(avg_orders).select("people", "rate", "median_gap", "avg_orders")
 
@@ -236,14 +239,18 @@ def repeat_rate_by_cohort(customers: DataFrame, start: str = "2016-09-01", end:
     )
 
 
-def trailing_active_buyers(window_orders: DataFrame, days: int = 90) -> DataFrame:
+def trailing_active_buyers(window_orders: DataFrame, days: int = 90, true_window: bool = False) -> DataFrame:
     """Distinct buyers per month m with m − days < purchase ≤ 00:00 of the last day of m's month.
 
     This is the window as the analysis defines it: it spans about 117–120 days
-    and leaves out almost all of the month's last day. The range join is
-    recast as an explode of each order's few candidate months (those from its
-    own month to ``days`` later) and an exact filter, then a distinct count
-    per month; every month from the first to the last purchase month appears.
+    and leaves out almost all of the month's last day. With ``true_window`` the
+    window is instead the ``days`` days ending when m's month ends:
+    next month start − days ≤ purchase < next month start.
+
+    The range join is recast as an explode of each order's few candidate
+    months (those from its own month to ``days`` later) and an exact filter,
+    then a distinct count per month; every month from the first to the last
+    purchase month appears.
     """
     people = _people_orders(window_orders).select("customer_unique_id", "order_purchase_timestamp", "order_month")
     ts = F.col("order_purchase_timestamp")
@@ -251,9 +258,13 @@ def trailing_active_buyers(window_orders: DataFrame, days: int = 90) -> DataFram
     candidates = people.withColumn(
         "month", F.explode(F.sequence(F.col("order_month"), last_month, F.expr("interval 1 month")))
     )
-    month_end = F.last_day("month").cast("timestamp_ntz")
-    window_start = F.date_sub(F.col("month"), days).cast("timestamp_ntz")
-    hits = candidates.filter((ts > window_start) & (ts <= month_end))
+    if true_window:
+        next_month = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
+        in_range = (ts >= F.date_sub(F.add_months(F.col("month"), 1), days).cast("timestamp_ntz")) & (ts < next_month)
+    else:
+        month_end = F.last_day("month").cast("timestamp_ntz")
+        in_range = (ts > F.date_sub(F.col("month"), days).cast("timestamp_ntz")) & (ts <= month_end)
+    hits = candidates.filter(in_range)
     active = hits.groupBy("month").agg(F.count_distinct("customer_unique_id").alias("active_buyers"))
     bounds = people.agg(F.min("order_month").alias("lo"), F.max("order_month").alias("hi"))
     spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))

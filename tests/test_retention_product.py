@@ -115,3 +115,20 @@ def test_constant_driver_has_no_correlation(spark):
     assert got["on_time_rate"]["corr"] is None and got["on_time_rate"]["months"] == 4
     assert math.isclose(got["avg_delivery_days"]["corr"], 1.0)
     assert rows(diagnose.driver_correlation(monthly, min_orders=100))[0]["months"] == 0
+
+
+def test_true_trailing_window_covers_the_whole_last_day(spark):
+    orders = _orders(
+        spark,
+        [order("a", "c1", purchase="2018-03-31 00:00:00"), order("b", "c2", purchase="2018-03-31 23:59:59"),
+         order("c", "c3", purchase="2018-01-01 12:00:00"), order("d", "c4", purchase="2017-12-31 23:00:00"),
+         order("e", "c5", purchase="2017-12-15 00:00:00")],
+        [("c1", "u1", "1", "x", "SP"), ("c2", "u2", "1", "x", "SP"), ("c3", "u3", "1", "x", "SP"),
+         ("c4", "u4", "1", "x", "SP"), ("c5", "u5", "1", "x", "SP")],
+    )
+    got = {r["month"]: r["active_buyers"] for r in retention.trailing_active_buyers(orders, true_window=True).collect()}
+    # True window for March: 2018-01-01 00:00 up to 2018-04-01 00:00, so a, b and c.
+    assert got[dt.date(2018, 3, 1)] == 3
+    coded = {r["month"]: r["active_buyers"] for r in retention.trailing_active_buyers(orders).collect()}
+    # Coded window for March: after 2017-12-01 00:00 up to 2018-03-31 00:00, so a, c, d and e.
+    assert coded[dt.date(2018, 3, 1)] == 4

@@ -59,3 +59,22 @@ def test_order_level_aggregates_share_one_partitioning(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # One exchange per input on order_id; no extra exchange between the four order-level joins.
     assert plan.count("hashpartitioning(order_id") <= 6
+
+
+def test_rank_and_aggregate_quantiles_agree(spark):
+    import numpy as np
+
+    from orderlens.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([np.round(rng.lognormal(2, 1, 3000), 3), np.full(1000, 7.0)])
+    df = spark.createDataFrame([(f"g{i % 3}", float(v)) for i, v in enumerate(vals)], "g string, v double")
+    probs = [0.0, 0.1, 0.5, 0.9, 0.99, 1.0]
+    rank = exact_quantiles(df, "v", probs, method="rank").first()
+    agg = exact_quantiles(df, "v", probs, method="aggregate").first()
+    want = np.quantile(vals, probs)
+    for i in range(len(probs)):
+        assert abs(rank[f"q{i}"] - want[i]) < 1e-9 and abs(agg[f"q{i}"] - want[i]) < 1e-9
+    by_rank = {r["g"]: r["q0"] for r in exact_quantiles(df, "v", [0.5], by=["g"], method="rank").collect()}
+    by_agg = {r["g"]: r["q0"] for r in exact_quantiles(df, "v", [0.5], by=["g"], method="aggregate").collect()}
+    assert by_rank.keys() == by_agg.keys() and all(abs(by_rank[k] - by_agg[k]) < 1e-9 for k in by_rank)

@@ -30,13 +30,18 @@ from orderlens.plans import pipeline, readouts
 from orderlens.sources import export
 from orderlens.streaming import monthly as monthly_stream
 from orderlens.plans.context import OrderData
-from orderlens.sources.curated import output_root, read_curated, write_table
+from orderlens.sources.curated import output_root, read_curated, source_digest, write_table
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    root = output_root(spark)
-    write_table(df, f"{root}/curated", name)
-    return read_curated(spark, f"{root}/curated", name)
+def _out(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Output folder of one kind (curated, web, build) for one source folder."""
+    return f"{output_root(spark)}/{kind}/{source_digest(data_dir)}"
+
+
+def _publish(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    folder = _out(spark, data_dir, "curated")
+    write_table(df, folder, name)
+    return read_curated(spark, folder, name)
 
 
 # Curation ------------------------------------------------------------------
@@ -48,7 +53,7 @@ def product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData.shared(spark, data_dir).order_items, "order_items")
+    return _publish(spark, data_dir, OrderData.shared(spark, data_dir).order_items, "order_items")
 
 
 def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +77,15 @@ def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData.shared(spark, data_dir).orders, "orders")
+    return _publish(spark, data_dir, OrderData.shared(spark, data_dir).orders, "orders")
 
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData.shared(spark, data_dir).customers, "customers")
+    return _publish(spark, data_dir, OrderData.shared(spark, data_dir).customers, "customers")
 
 
 def clean_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, OrderData.shared(spark, data_dir).experiment, "experiment")
+    return _publish(spark, data_dir, OrderData.shared(spark, data_dir).experiment, "experiment")
 
 
 def orders_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ def monthly_metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, monthly_metrics_frame(spark, data_dir), "monthly_metrics")
+    return _publish(spark, data_dir, monthly_metrics_frame(spark, data_dir), "monthly_metrics")
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,7 +514,7 @@ def inference_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.build_curated_tables(spark, data_dir, f"{output_root(spark)}/build")
+    return pipeline.build_curated_tables(spark, data_dir, _out(spark, data_dir, "build"))
 
 
 def _artifacts(d: OrderData) -> dict[str, DataFrame]:
@@ -526,11 +531,11 @@ def _artifacts(d: OrderData) -> dict[str, DataFrame]:
 
 def export_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
     d = OrderData.shared(spark, data_dir)
-    return export.export_metrics_json(spark, _artifacts(d), f"{output_root(spark)}/web")
+    return export.export_metrics_json(spark, _artifacts(d), _out(spark, data_dir, "web"))
 
 
 def export_slim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.export_slim_orders(OrderData.shared(spark, data_dir).window_orders, f"{output_root(spark)}/web")
+    return export.export_slim_orders(OrderData.shared(spark, data_dir).window_orders, _out(spark, data_dir, "web"))
 
 
 def monthly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

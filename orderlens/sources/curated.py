@@ -7,11 +7,18 @@ root is the session setting ``orderlens.output.dir`` when present, else a
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "orderlens.output.dir"
 
 
+def source_digest(data_dir: str) -> str:
+    """A short stable name for a source folder, so outputs of different sources never overlap."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared output folder for curated tables and exports, read from the session."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)

@@ -23,14 +23,13 @@ Product and category lookups are read as batch tables.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.numeric import month_start
 from orderlens.operators import curate, metrics
+from orderlens.sources.curated import source_digest
 from orderlens.sources.raw import RawTables, read_table
 
 STREAMED = ["buyers", "purchase_orders", "order_lines", "order_payments", "order_reviews"]
@@ -164,10 +163,13 @@ class MonthlyMetricsStream:
         )
 
 
+# Version of the state layout (checkpoints, bronze folders, result); a new layout starts afresh.
+STATE_LAYOUT = "v2"
+
+
 def state_root_for(output_root: str, data_dir: str) -> str:
-    """A state folder of its own for each source folder, so two sources never share checkpoints."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root.rstrip('/')}/stream/{digest}"
+    """A state folder of its own for each source folder and state layout, so they never share checkpoints."""
+    return f"{output_root.rstrip('/')}/stream/{STATE_LAYOUT}/{source_digest(data_dir)}"
 
 
 def monthly_metrics_stream(spark: SparkSession, data_dir: str, state_root: str) -> DataFrame:

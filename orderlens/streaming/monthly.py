@@ -15,8 +15,9 @@ from the bronze data, overwriting those month partitions of the result table:
 * Correct under lateness: a month is always recomputed from everything that
   has arrived for it, so a late line, payment, review or buyer row corrects
   its month the next time that month is touched.
-* Bounded work per batch: only the touched months are recomputed, and the
-  other tables are narrowed to those months' orders with semi-joins.
+* Bounded work per batch: bronze orders are partitioned by purchase month, so
+  only the touched months are read and recomputed; the other tables are
+  narrowed to those months' orders with semi-joins.
 
 Product and category lookups are read as batch tables.
 """
@@ -59,34 +60,37 @@ class MonthlyMetricsStream:
         return f"{self.root}/monthly_metrics"
 
     def _bronze(self, name: str) -> DataFrame | None:
+        """The landed rows of one table, with its partition columns (batch, and order_month for orders)."""
         try:
-            df = self.spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(self.bronze_path(name))
+            return self.spark.read.option("basePath", self.bronze_path(name)).parquet(self.bronze_path(name))
         except Exception:  # nothing landed yet for this table
             return None
-        return df.drop("batch") if "batch" in df.columns else df
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
 
-    def _table(self, name: str) -> DataFrame:
+    def _table(self, name: str, months: list | None = None) -> DataFrame:
+        """Bronze rows of one table in its raw schema; for orders, only ``months`` partitions when given."""
         df = self._bronze(name)
-        return df if df is not None else self._empty(name)
+        if df is None:
+            return self._empty(name)
+        if months is not None and "order_month" in df.columns:
+            df = df.filter(F.col("order_month").isin(months))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_SCHEMAS[name].fields])
 
     def _touched_months(self, name: str, batch: DataFrame) -> DataFrame:
-        orders = self._table("purchase_orders")
         if name == "purchase_orders":
-            keyed = batch
-        elif name == "buyers":
-            keyed = orders.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-        else:
-            keyed = orders.join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        return keyed.select(month_start("order_purchase_timestamp").alias("order_month")).distinct()
-
-    def _recompute(self, months: DataFrame) -> None:
-        orders = self._table("purchase_orders")
-        in_months = orders.join(
-            F.broadcast(months), month_start("order_purchase_timestamp") == months["order_month"], "left_semi"
-        )
+            return batch.select(month_start("order_purchase_timestamp").alias("order_month")).distinct()
+        orders = self._bronze("purchase_orders")
+        if orders is None:
+            return self.spark.createDataFrame([], "order_month date")
+        key = "customer_id" if name == "buyers" else "order_id"
+        keyed = orders.select(key, "order_month").join(batch.select(key).distinct(), key, "left_semi")
+        return keyed.select(F.col("order_month").cast("date").alias("order_month")).distinct()
+
+    def _recompute(self, months: list) -> None:
+        # Partition pruning: only the touched months of the landed orders are read.
+        in_months = self._table("purchase_orders", months)
         ids = in_months.select("order_id")
         raw = RawTables(
             purchase_orders=in_months,
@@ -130,15 +134,18 @@ class MonthlyMetricsStream:
         for name in STREAMED:
             rows = batch.filter(F.col("table_name") == name).select(f"{name}.*")
             target = f"{self.bronze_path(name)}/batch={batch_id}"
-            rows.write.mode("overwrite").parquet(target)
-            landed = self.spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(target)
+            if name == "purchase_orders":
+                rows = rows.withColumn("order_month", month_start("order_purchase_timestamp"))
+                rows.write.mode("overwrite").partitionBy("order_month").parquet(target)
+            else:
+                rows.write.mode("overwrite").parquet(target)
+            landed = self.spark.read.option("basePath", target).parquet(target)
             months = self._touched_months(name, landed)
             touched = months if touched is None else touched.unionByName(months)
         batch.unpersist()
-        months = touched.distinct().collect()  # at most one row per calendar month
+        months = [r["order_month"] for r in touched.distinct().collect()]  # at most one per calendar month
         if months:
-            month_df = self.spark.createDataFrame([(r["order_month"],) for r in months], "order_month date")
-            self._recompute(month_df)
+            self._recompute(months)
 
     def run_available(self) -> None:
         """Consume everything that has arrived on every stream, then stop (restartable)."""
@@ -164,7 +171,7 @@ class MonthlyMetricsStream:
 
 
 # Version of the state layout (checkpoints, bronze folders, result); a new layout starts afresh.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def state_root_for(output_root: str, data_dir: str) -> str:

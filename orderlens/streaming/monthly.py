@@ -15,9 +15,11 @@ from the bronze data, overwriting those month partitions of the result table:
 * Correct under lateness: a month is always recomputed from everything that
   has arrived for it, so a late line, payment, review or buyer row corrects
   its month the next time that month is touched.
-* Bounded work per batch: bronze orders are partitioned by purchase month, so
-  only the touched months are read and recomputed; the other tables are
-  narrowed to those months' orders with semi-joins.
+* Bounded work per batch: every bronze table is partitioned by the purchase
+  month of the row's order (lines, payments, reviews and buyers take it from
+  the landed orders; rows whose order has not arrived yet land in the NULL
+  month, "pending"). A recompute reads only the touched months plus pending
+  and narrows them to those months' orders with semi-joins.
 
 Product and category lookups are read as batch tables.
 """
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.functions.numeric import month_start
@@ -33,7 +36,8 @@ from orderlens.operators import curate, metrics
 from orderlens.sources.curated import source_digest
 from orderlens.sources.raw import RawTables, read_table
 
-STREAMED = ["buyers", "purchase_orders", "order_lines", "order_payments", "order_reviews"]
+# Orders first: rows of the other tables in the same micro-batch then find their order month.
+STREAMED = ["purchase_orders", "buyers", "order_lines", "order_payments", "order_reviews"]
 
 
 def stream_pattern(data_dir: str, name: str) -> str:
@@ -59,10 +63,22 @@ class MonthlyMetricsStream:
     def result_path(self) -> str:
         return f"{self.root}/monthly_metrics"
 
+    @staticmethod
+    def _landed_schema(name: str, with_batch: bool) -> T.StructType:
+        fields = list(schemas.RAW_SCHEMAS[name].fields)
+        if with_batch:
+            fields.append(T.StructField("batch", T.LongType(), True))
+        fields.append(T.StructField("order_month", T.DateType(), True))
+        return T.StructType(fields)
+
     def _bronze(self, name: str) -> DataFrame | None:
-        """The landed rows of one table, with its partition columns (batch, and order_month for orders)."""
+        """The landed rows of one table, with its partition columns batch and order_month."""
         try:
-            return self.spark.read.option("basePath", self.bronze_path(name)).parquet(self.bronze_path(name))
+            return (
+                self.spark.read.schema(self._landed_schema(name, True))
+                .option("basePath", self.bronze_path(name))
+                .parquet(self.bronze_path(name))
+            )
         except Exception:  # nothing landed yet for this table
             return None
 
@@ -75,29 +91,36 @@ class MonthlyMetricsStream:
         if df is None:
             return self._empty(name)
         if months is not None and "order_month" in df.columns:
-            df = df.filter(F.col("order_month").isin(months))
+            wanted = F.col("order_month").isin(months)
+            df = df.filter(wanted if name == "purchase_orders" else (wanted | F.col("order_month").isNull()))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_SCHEMAS[name].fields])
 
-    def _touched_months(self, name: str, batch: DataFrame) -> DataFrame:
+    def _with_order_month(self, name: str, rows: DataFrame) -> DataFrame:
+        """Attach the purchase month of each row's order (NULL while the order has not arrived)."""
         if name == "purchase_orders":
-            return batch.select(month_start("order_purchase_timestamp").alias("order_month")).distinct()
+            return rows.withColumn("order_month", month_start("order_purchase_timestamp"))
         orders = self._bronze("purchase_orders")
         if orders is None:
-            return self.spark.createDataFrame([], "order_month date")
+            return rows.withColumn("order_month", F.lit(None).cast("date"))
         key = "customer_id" if name == "buyers" else "order_id"
-        keyed = orders.select(key, "order_month").join(batch.select(key).distinct(), key, "left_semi")
-        return keyed.select(F.col("order_month").cast("date").alias("order_month")).distinct()
+        index = orders.select(key, F.col("order_month").cast("date").alias("order_month")).dropDuplicates([key])
+        return rows.join(index, key, "left")
+
+    def _touched_months(self, landed: DataFrame) -> DataFrame:
+        return landed.filter(F.col("order_month").isNotNull()).select(
+            F.col("order_month").cast("date").alias("order_month")
+        ).distinct()
 
     def _recompute(self, months: list) -> None:
-        # Partition pruning: only the touched months of the landed orders are read.
+        # Partition pruning: only the touched months (and pending rows) of each landed table are read.
         in_months = self._table("purchase_orders", months)
         ids = in_months.select("order_id")
         raw = RawTables(
             purchase_orders=in_months,
-            order_lines=self._table("order_lines").join(ids, "order_id", "left_semi"),
-            order_payments=self._table("order_payments").join(ids, "order_id", "left_semi"),
-            order_reviews=self._table("order_reviews").join(ids, "order_id", "left_semi"),
-            buyers=self._table("buyers").join(in_months.select("customer_id"), "customer_id", "left_semi"),
+            order_lines=self._table("order_lines", months).join(ids, "order_id", "left_semi"),
+            order_payments=self._table("order_payments", months).join(ids, "order_id", "left_semi"),
+            order_reviews=self._table("order_reviews", months).join(ids, "order_id", "left_semi"),
+            buyers=self._table("buyers", months).join(in_months.select("customer_id"), "customer_id", "left_semi"),
             products=read_table(self.spark, self.data_dir, "products"),
             sellers=self._empty("sellers"),
             category_names=read_table(self.spark, self.data_dir, "category_names"),
@@ -134,13 +157,9 @@ class MonthlyMetricsStream:
         for name in STREAMED:
             rows = batch.filter(F.col("table_name") == name).select(f"{name}.*")
             target = f"{self.bronze_path(name)}/batch={batch_id}"
-            if name == "purchase_orders":
-                rows = rows.withColumn("order_month", month_start("order_purchase_timestamp"))
-                rows.write.mode("overwrite").partitionBy("order_month").parquet(target)
-            else:
-                rows.write.mode("overwrite").parquet(target)
-            landed = self.spark.read.option("basePath", target).parquet(target)
-            months = self._touched_months(name, landed)
+            self._with_order_month(name, rows).write.mode("overwrite").partitionBy("order_month").parquet(target)
+            landed = self.spark.read.schema(self._landed_schema(name, False)).option("basePath", target).parquet(target)
+            months = self._touched_months(landed)
             touched = months if touched is None else touched.unionByName(months)
         batch.unpersist()
         months = [r["order_month"] for r in touched.distinct().collect()]  # at most one per calendar month
@@ -171,7 +190,7 @@ class MonthlyMetricsStream:
 
 
 # Version of the state layout (checkpoints, bronze folders, result); a new layout starts afresh.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def state_root_for(output_root: str, data_dir: str) -> str:

@@ -40,3 +40,23 @@ def test_stream_with_late_rows_resumes_and_ends_equal_to_batch(spark, sf0001):
     job.run_available()
     ok, msg = frames_match(job.result().toPandas(), want)
     assert ok, msg
+
+
+def test_fact_rows_before_their_orders_are_kept_pending(spark, sf0001):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("products", "category_names"):
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), os.path.join(src, f"{name}.parquet"))
+    tables = {name: pq.read_table(os.path.join(sf0001, f"{name}.parquet")) for name in STREAMED}
+    # Every table except the orders arrives first; the orders arrive last.
+    for name, t in tables.items():
+        if name != "purchase_orders":
+            _land(src, name, t, "part-0")
+    job = MonthlyMetricsStream(spark, src, state)
+    job.run_available()
+    assert job.result().count() == 0
+    _land(src, "purchase_orders", tables["purchase_orders"], "part-0")
+    job.run_available()
+    want = jobs.monthly_metrics_frame(spark, sf0001).toPandas()
+    ok, msg = frames_match(job.result().toPandas(), want)
+    assert ok, msg

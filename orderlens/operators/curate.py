@@ -240,10 +240,20 @@ def clip_to_window(orders: DataFrame, start: str = WINDOW_START, end: str = WIND
 
 
 def label_dimensions(orders: DataFrame, state_names: DataFrame) -> DataFrame:
-    """Display labels for each order's state and category."""
+    """Display labels for each order's state and category.
+
+    Labels depend only on the state code and the category, so they are
+    computed once per distinct value and joined back; the per-character
+    title-casing never runs per order row.
+    """
     names = state_names.groupBy("state_code").agg(F.min("state_name").alias("state_name"))
-    joined = orders.select("order_id", "customer_state", "category").join(
-        names, F.col("customer_state") == F.col("state_code"), "left"
+    category = F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY))
+    base = orders.select("order_id", "customer_state", category.alias("_category"))
+    categories = base.select("_category").distinct()
+    category_labels = categories.select("_category", category_label(F.col("_category")).alias("category_label"))
+    joined = (
+        base.join(names, F.col("customer_state") == F.col("state_code"), "left")
+        .join(category_labels, "_category", "left")
     )
     state = F.col("customer_state")
     return joined.select(
@@ -251,5 +261,5 @@ def label_dimensions(orders: DataFrame, state_names: DataFrame) -> DataFrame:
         F.when(state.isNull() | (state == ""), F.lit("Unknown"))
         .otherwise(F.coalesce("state_name", state))
         .alias("state_label"),
-        category_label(F.col("category")).alias("category_label"),
+        "category_label",
     )

@@ -1,9 +1,11 @@
 """Two-arm experiment analysis on the cleaned unit table.
 
 Every statistic is computed from per-arm sufficient statistics (units,
-successes, sums) taken in one aggregate over the units, so one Spark job
-covers both outcomes; distribution tails are evaluated on those few rows.
-Subscript c is control, t is treatment; z* is the normal quantile at 1 − α/2.
+successes, sums) taken in one aggregate over the units, and distribution tails
+are evaluated on those few rows. Each operator takes an optional ``by`` list
+of key columns (experiment id, platform, segment …): one Spark job then
+analyses every group, and the keys lead every output row. Subscript c is
+control, t is treatment; z* is the normal quantile at 1 − α/2.
 """
 
 from __future__ import annotations
@@ -20,27 +22,38 @@ from orderlens.operators.ranks import cumulative_counts
 CONTROL = "gate_30"
 TREATMENT = "gate_40"
 OUTCOMES = ["retention_1", "retention_7"]
+_COUNT_COLUMNS = {"outcome", "outcome_index", "n_c", "n_t", "x_c", "x_t"}
 
 
 def _arms(units: DataFrame, control: str, treatment: str) -> DataFrame:
     return units.filter(F.col("version").isin(control, treatment))
 
 
+def _keys(counts: DataFrame) -> list[str]:
+    """Group key columns carried by an ``arm_counts`` table."""
+    return [c for c in counts.columns if c not in _COUNT_COLUMNS]
+
+
 def arm_counts(
-    units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, outcomes: list[str] | None = None
+    units: DataFrame,
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    outcomes: list[str] | None = None,
+    by: list[str] | None = None,
 ) -> DataFrame:
-    """One row per outcome: outcome, outcome_index, n_c, n_t, x_c, x_t (units and successes per arm)."""
+    """One row per (group, outcome): by…, outcome, outcome_index, n_c, n_t, x_c, x_t."""
     outcomes = outcomes or OUTCOMES
+    by = list(by or [])
     v = F.col("version")
     aggs = [F.count_if(v == control).alias("n_c"), F.count_if(v == treatment).alias("n_t")]
     for i, o in enumerate(outcomes):
         aggs.append(F.coalesce(F.sum(F.when(v == control, F.col(o))), F.lit(0)).cast("long").alias(f"xc{i}"))
         aggs.append(F.coalesce(F.sum(F.when(v == treatment, F.col(o))), F.lit(0)).cast("long").alias(f"xt{i}"))
-    agg = _arms(units, control, treatment).agg(*aggs)
+    agg = _arms(units, control, treatment).groupBy(*by).agg(*aggs)
     stack = ", ".join(f"'{o}', {i}, xc{i}, xt{i}" for i, o in enumerate(outcomes))
     return agg.selectExpr(
-        f"stack({len(outcomes)}, {stack}) as (outcome, outcome_index, x_c, x_t)", "n_c", "n_t"
-    ).select("outcome", "outcome_index", "n_c", "n_t", "x_c", "x_t")
+        *by, f"stack({len(outcomes)}, {stack}) as (outcome, outcome_index, x_c, x_t)", "n_c", "n_t"
+    ).select(*by, "outcome", "outcome_index", "n_c", "n_t", "x_c", "x_t")
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:
@@ -50,17 +63,23 @@ def _with_rates(counts: DataFrame) -> DataFrame:
 
 
 def sample_ratio_check(
-    units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alarm: float = 0.001
+    units: DataFrame,
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    alarm: float = 0.001,
+    by: list[str] | None = None,
 ) -> DataFrame:
-    """Arm counts and shares with a chi-square test against an even split. One row."""
+    """Arm counts and shares with a chi-square test against an even split; one row per group."""
+    by = list(by or [])
     v = F.col("version")
-    agg = _arms(units, control, treatment).agg(
+    agg = _arms(units, control, treatment).groupBy(*by).agg(
         F.count_if(v == control).alias("n_c"), F.count_if(v == treatment).alias("n_t")
     )
     n = F.col("n_c") + F.col("n_t")
     half = n.cast("double") / 2.0
     chi2 = safe_div((F.col("n_c") - half) ** 2 + (F.col("n_t") - half) ** 2, half)
     out = agg.select(
+        *by,
         "n_c",
         "n_t",
         n.alias("n"),
@@ -70,47 +89,57 @@ def sample_ratio_check(
         safe_div(F.abs(F.col("n_c") - half), F.sqrt(n.cast("double") / 4.0)).alias("distance_sd"),
     )
     return out.withColumn("p_value", chi2_sf(F.col("chi2"), 1.0)).select(
-        "n_c", "n_t", "n", "share_c", "share_t", "chi2", "p_value", "distance_sd",
+        *by, "n_c", "n_t", "n", "share_c", "share_t", "chi2", "p_value", "distance_sd",
         (F.col("p_value") >= alarm).alias("passed"),
     )
 
 
-def arm_summary(units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
+def arm_summary(
+    units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, by: list[str] | None = None
+) -> DataFrame:
     """Per arm: units, day-1 and day-7 retention, mean and (interpolated) median rounds."""
+    by = list(by or [])
     arms = _arms(units, control, treatment)
-    agg = arms.groupBy("version").agg(
+    agg = arms.groupBy(*by, "version").agg(
         F.count(F.lit(1)).alias("units"),
         F.avg("retention_1").alias("retention_1_rate"),
         F.avg("retention_7").alias("retention_7_rate"),
         F.avg("sum_gamerounds").alias("mean_rounds"),
     )
-    med = exact_quantiles(arms, "sum_gamerounds", [0.5], by=["version"], method="aggregate").select(
-        "version", F.col("q0").alias("median_rounds")
+    # Rounds are whole numbers below the cleaning cap: their distinct values are bounded.
+    med = exact_quantiles(arms, "sum_gamerounds", [0.5], by=[*by, "version"], method="aggregate").select(
+        *by, "version", F.col("q0").alias("median_rounds")
     )
-    return agg.join(med, "version", "left").select(
-        "version", "units", "retention_1_rate", "retention_7_rate", "mean_rounds", "median_rounds"
+    return agg.join(med, [*by, "version"], "left").select(
+        *by, "version", "units", "retention_1_rate", "retention_7_rate", "mean_rounds", "median_rounds"
     )
 
 
 def two_proportion_ztest(counts: DataFrame) -> DataFrame:
     """Pooled two-proportion z-test per outcome; diff = p_c − p_t, lift = (p_t − p_c) / p_c."""
+    keys = _keys(counts)
     r = _with_rates(counts)
     pooled = safe_div(F.col("x_c") + F.col("x_t"), F.col("n_c") + F.col("n_t"))
     se = F.sqrt(pooled * (1 - pooled) * (safe_div(F.lit(1), F.col("n_c")) + safe_div(F.lit(1), F.col("n_t"))))
     z = safe_div(F.col("p_c") - F.col("p_t"), se)
     out = r.select(
-        "outcome_index", "outcome", "n_c", "n_t", "x_c", "x_t", "p_c", "p_t",
+        *keys, "outcome_index", "outcome", "n_c", "n_t", "x_c", "x_t", "p_c", "p_t",
         (F.col("p_c") - F.col("p_t")).alias("diff"),
         safe_div(F.col("p_t") - F.col("p_c"), F.col("p_c")).alias("lift"),
         z.alias("z"),
     )
-    return out.withColumn("p_value", F.lit(2.0) * norm_sf(F.abs(F.col("z")))).orderBy("outcome_index").drop("outcome_index")
+    out = out.withColumn("p_value", F.lit(2.0) * norm_sf(F.abs(F.col("z"))))
+    return out.orderBy(*keys, "outcome_index").drop("outcome_index")
 
 
-def wilson_interval(counts: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alpha: float = 0.05) -> DataFrame:
+def wilson_interval(
+    counts: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alpha: float = 0.05
+) -> DataFrame:
     """Wilson score interval of each arm's rate per outcome (Wilson 1927)."""
+    keys = _keys(counts)
     z = norm_ppf_value(1 - alpha / 2)
     long = counts.selectExpr(
+        *keys,
         "outcome",
         f"stack(2, '{control}', n_c, x_c, '{treatment}', n_t, x_t) as (version, n, successes)",
     )
@@ -120,73 +149,81 @@ def wilson_interval(counts: DataFrame, control: str = CONTROL, treatment: str =
     half = F.lit(z) * F.sqrt(p * (1 - p) / n + F.lit(z * z) / (4 * n * n))
     denom = 1 + F.lit(z * z) / n
     return long.select(
-        "outcome", "version", "n", "successes", p.alias("rate"),
+        *keys, "outcome", "version", "n", "successes", p.alias("rate"),
         ((center - half) / denom).alias("lower"), ((center + half) / denom).alias("upper"),
     )
 
 
 def proportion_diff_interval(counts: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Unpooled Wald interval of p_c − p_t per outcome, and whether it excludes 0."""
+    keys = _keys(counts)
     z = norm_ppf_value(1 - alpha / 2)
     r = _with_rates(counts)
     se = F.sqrt(
-        safe_div(F.col("p_c") * (1 - F.col("p_c")), F.col("n_c")) + safe_div(F.col("p_t") * (1 - F.col("p_t")), F.col("n_t"))
+        safe_div(F.col("p_c") * (1 - F.col("p_c")), F.col("n_c"))
+        + safe_div(F.col("p_t") * (1 - F.col("p_t")), F.col("n_t"))
     )
     diff = F.col("p_c") - F.col("p_t")
-    out = r.select("outcome_index", "outcome", diff.alias("diff"), se.alias("se"))
-    out = out.withColumns({"lower": F.col("diff") - F.lit(z) * F.col("se"), "upper": F.col("diff") + F.lit(z) * F.col("se")})
-    return out.orderBy("outcome_index").select(
-        "outcome", "diff", "se", "lower", "upper", ((F.col("lower") > 0) | (F.col("upper") < 0)).alias("excludes_zero")
+    out = r.select(*keys, "outcome_index", "outcome", diff.alias("diff"), se.alias("se"))
+    out = out.withColumns(
+        {"lower": F.col("diff") - F.lit(z) * F.col("se"), "upper": F.col("diff") + F.lit(z) * F.col("se")}
+    )
+    return out.orderBy(*keys, "outcome_index").select(
+        *keys, "outcome", "diff", "se", "lower", "upper",
+        ((F.col("lower") > 0) | (F.col("upper") < 0)).alias("excludes_zero"),
     )
 
 
-def _harmonic_scale(counts: DataFrame):
+def _harmonic_scale():
     n_c, n_t = F.col("n_c").cast("double"), F.col("n_t").cast("double")
     return F.sqrt(safe_div(n_c * n_t, n_c + n_t))
 
 
 def achieved_power(counts: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Power to detect the observed difference: Cohen's h with a two-sided normal test."""
+    keys = _keys(counts)
     z = norm_ppf_value(1 - alpha / 2)
     r = _with_rates(counts)
     h = F.lit(2.0) * F.asin(F.sqrt(F.col("p_c"))) - F.lit(2.0) * F.asin(F.sqrt(F.col("p_t")))
-    out = r.select("outcome_index", "outcome", h.alias("h"), _harmonic_scale(counts).alias("s"))
+    out = r.select(*keys, "outcome_index", "outcome", h.alias("h"), _harmonic_scale().alias("s"))
     hs = F.abs(F.col("h")) * F.col("s")
-    return out.withColumn("power", norm_cdf(hs - F.lit(z)) + norm_cdf(-hs - F.lit(z))).orderBy("outcome_index").select(
-        "outcome", "h", "power"
-    )
+    out = out.withColumn("power", norm_cdf(hs - F.lit(z)) + norm_cdf(-hs - F.lit(z)))
+    return out.orderBy(*keys, "outcome_index").select(*keys, "outcome", "h", "power")
 
 
 def minimum_detectable_effect(counts: DataFrame, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
     """Smallest drop from the control rate detectable at ``power`` (far tail ignored)."""
+    keys = _keys(counts)
     k = norm_ppf_value(1 - alpha / 2) + norm_ppf_value(power)
     r = _with_rates(counts)
-    h = safe_div(F.lit(k), _harmonic_scale(counts))
-    out = r.select("outcome_index", "outcome", "p_c", h.alias("h"))
+    h = safe_div(F.lit(k), _harmonic_scale())
+    out = r.select(*keys, "outcome_index", "outcome", "p_c", h.alias("h"))
     mde = F.col("p_c") - F.pow(F.sin(F.asin(F.sqrt(F.col("p_c"))) - F.col("h") / 2), 2)
-    return out.orderBy("outcome_index").select("outcome", "h", mde.alias("mde"))
+    return out.orderBy(*keys, "outcome_index").select(*keys, "outcome", "h", mde.alias("mde"))
 
 
 def bootstrap_diff(counts: DataFrame, reps: int = 10_000, seed: int = 42) -> DataFrame:
     """Bootstrap distribution of p_c − p_t per outcome (each arm resampled at its own size)."""
-    out = resample.bootstrap_proportion_diff(counts, reps, seed)
-    order = counts.select("outcome", "outcome_index")
-    return out.join(order, "outcome").orderBy("outcome_index").drop("outcome_index")
+    keys = _keys(counts)
+    out = resample.bootstrap_proportion_diff(counts, keys, reps, seed)
+    order = counts.select(*keys, "outcome", "outcome_index")
+    return out.join(order, [*keys, "outcome"]).orderBy(*keys, "outcome_index").drop("outcome_index")
 
 
-def mann_whitney(df: DataFrame, group_col: str, value_col: str, first, second) -> DataFrame:
+def mann_whitney(df: DataFrame, group_col: str, value_col: str, first, second, by: list[str] | None = None) -> DataFrame:
     """Large-sample Mann–Whitney test of ``first`` against ``second`` (Mann and Whitney 1947).
 
     Ranks come from cumulative counts of distinct values (mid-ranks for ties),
-    so no single task sorts all rows. Returns n1, n2, u, z, p_value.
+    so no single task sorts all rows. Returns by…, n1, n2, u, z, p_value.
     """
+    by = list(by or [])
     rows = df.filter(F.col(group_col).isin(first, second) & F.col(value_col).isNotNull())
     cum = cumulative_counts(
-        rows, value_col, extra={"c1": F.count_if(F.col(group_col) == F.lit(first))}
+        rows, value_col, by=by, extra={"c1": F.count_if(F.col(group_col) == F.lit(first))}
     )
     cnt = F.col("cnt").cast("double")
     mid_rank = F.col("cum_before").cast("double") + (cnt + 1.0) / 2.0
-    agg = cum.agg(
+    agg = cum.groupBy(*by).agg(
         F.coalesce(F.sum("c1"), F.lit(0)).cast("long").alias("n1"),
         (F.coalesce(F.sum("cnt"), F.lit(0)) - F.coalesce(F.sum("c1"), F.lit(0))).cast("long").alias("n2"),
         F.coalesce(F.sum(F.col("c1").cast("double") * mid_rank), F.lit(0.0)).alias("r1"),
@@ -196,13 +233,15 @@ def mann_whitney(df: DataFrame, group_col: str, value_col: str, first, second) -
     big_n = n1 + n2
     u = F.col("r1") - n1 * (n1 + 1.0) / 2.0
     sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1.0) - safe_div(F.col("ties"), big_n * (big_n - 1.0))))
-    out = agg.select("n1", "n2", u.alias("u"), safe_div(F.abs(u - n1 * n2 / 2.0) - 0.5, sigma).alias("z"))
+    out = agg.select(*by, "n1", "n2", u.alias("u"), safe_div(F.abs(u - n1 * n2 / 2.0) - 0.5, sigma).alias("z"))
     return out.withColumn("p_value", F.least(F.lit(1.0), F.lit(2.0) * norm_sf(F.col("z"))))
 
 
-def rounds_rank_test(units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
+def rounds_rank_test(
+    units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, by: list[str] | None = None
+) -> DataFrame:
     """Mann–Whitney test of rounds played, control against treatment."""
-    return mann_whitney(units, "version", "sum_gamerounds", control, treatment)
+    return mann_whitney(units, "version", "sum_gamerounds", control, treatment, by)
 
 
 def rounds_histogram(
@@ -216,22 +255,33 @@ def rounds_histogram(
     )
 
 
-def experiment_readout(units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alpha: float = 0.05) -> DataFrame:
-    """The full readout per outcome: sample-ratio p, rates, z-test, intervals, power and MDE."""
-    counts = arm_counts(units, control, treatment)
-    srm = sample_ratio_check(units, control, treatment).select(F.col("p_value").alias("srm_p_value"))
-    zt = two_proportion_ztest(counts).select("outcome", "p_c", "p_t", "diff", "lift", "z", "p_value")
+def experiment_readout(
+    units: DataFrame,
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    alpha: float = 0.05,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """The full readout per (group, outcome): sample-ratio p, rates, z-test, intervals, power and MDE."""
+    by = list(by or [])
+    counts = arm_counts(units, control, treatment, by=by)
+    keys = [*by, "outcome"]
+    srm = sample_ratio_check(units, control, treatment, by=by).select(*by, F.col("p_value").alias("srm_p_value"))
+    zt = two_proportion_ztest(counts).select(*keys, "p_c", "p_t", "diff", "lift", "z", "p_value")
     w = wilson_interval(counts, control, treatment, alpha)
-    wc = w.filter(F.col("version") == control).select("outcome", F.col("lower").alias("c_lower"), F.col("upper").alias("c_upper"))
-    wt = w.filter(F.col("version") == treatment).select("outcome", F.col("lower").alias("t_lower"), F.col("upper").alias("t_upper"))
-    d = proportion_diff_interval(counts, alpha).select("outcome", F.col("lower").alias("diff_lower"), F.col("upper").alias("diff_upper"))
-    pw = achieved_power(counts, alpha).select("outcome", "power")
-    mde = minimum_detectable_effect(counts, alpha).select("outcome", "mde")
-    order = counts.select("outcome", "outcome_index")
-    out = order.crossJoin(srm)
+    wc = w.filter(F.col("version") == control).select(*keys, F.col("lower").alias("c_lower"), F.col("upper").alias("c_upper"))
+    wt = w.filter(F.col("version") == treatment).select(*keys, F.col("lower").alias("t_lower"), F.col("upper").alias("t_upper"))
+    d = proportion_diff_interval(counts, alpha).select(
+        *keys, F.col("lower").alias("diff_lower"), F.col("upper").alias("diff_upper")
+    )
+    pw = achieved_power(counts, alpha).select(*keys, "power")
+    mde = minimum_detectable_effect(counts, alpha).select(*keys, "mde")
+    out = counts.select(*keys, "outcome_index")
+    out = out.join(srm, by, "left") if by else out.crossJoin(srm)
     for part in (zt, wc, wt, d, pw, mde):
-        out = out.join(part, "outcome", "left")
-    return out.orderBy("outcome_index").select(
-        "outcome", "srm_p_value", "p_c", "p_t", "diff", "lift", "z", "p_value", "c_lower", "c_upper",
-        "t_lower", "t_upper", "diff_lower", "diff_upper", "power", "mde", (F.col("p_value") < alpha).alias("significant"),
+        out = out.join(part, keys, "left")
+    return out.orderBy(*by, "outcome_index").select(
+        *keys, "srm_p_value", "p_c", "p_t", "diff", "lift", "z", "p_value", "c_lower", "c_upper",
+        "t_lower", "t_upper", "diff_lower", "diff_upper", "power", "mde",
+        (F.col("p_value") < alpha).alias("significant"),
     )

@@ -31,38 +31,54 @@ def _binomial_batches(seed: int):
     def draw(batches):
         for pdf in batches:
             diffs = np.empty(len(pdf), dtype="float64")
-            for i, (rep, oi, n_c, x_c, n_t, x_t) in enumerate(
-                pdf[["rep", "outcome_index", "n_c", "x_c", "n_t", "x_t"]].itertuples(index=False)
+            for i, (rep, gid, n_c, x_c, n_t, x_t) in enumerate(
+                pdf[["rep", "_gid", "n_c", "x_c", "n_t", "x_t"]].itertuples(index=False)
             ):
-                rng = np.random.default_rng([int(seed), int(oi), int(rep)])
+                rng = np.random.default_rng([int(seed), int(gid) & 0xFFFFFFFFFFFFFFFF, int(rep)])
                 pc = rng.binomial(int(n_c), x_c / n_c) / n_c if n_c > 0 else np.nan
                 pt = rng.binomial(int(n_t), x_t / n_t) / n_t if n_t > 0 else np.nan
                 diffs[i] = pc - pt
-            yield pd.DataFrame({"outcome": pdf["outcome"], "rep": pdf["rep"], "diff": diffs})
+            yield pd.DataFrame({"_gid": pdf["_gid"], "rep": pdf["rep"], "diff": diffs})
 
     return draw
 
 
-def bootstrap_proportion_diff(counts: DataFrame, reps: int = 10_000, seed: int = 42) -> DataFrame:
-    """Bootstrap of p_c − p_t per outcome from arm counts.
+def bootstrap_proportion_diff(
+    counts: DataFrame, keys: list[str] | None = None, reps: int = 10_000, seed: int = 42
+) -> DataFrame:
+    """Bootstrap of p_c − p_t per (keys…, outcome) from arm counts.
 
-    ``counts`` has one row per outcome: outcome, outcome_index, n_c, x_c, n_t, x_t. Returns
-    outcome, mean_diff, lower (2.5th percentile), upper (97.5th), share_positive.
+    ``counts`` has one row per group and outcome with n_c, x_c, n_t, x_t.
+    Each group's draws are seeded by a hash of its own key values, so adding
+    or removing other groups leaves them unchanged. Returns keys…, outcome,
+    mean_diff, lower (2.5th percentile), upper (97.5th), share_positive.
     """
+    keys = list(keys or [])
     spark = counts.sparkSession
     parts = max(1, min(64, reps // 2000))
-    # One row per outcome: a size fixed by the request, safe to broadcast.
-    grid = spark.range(0, reps, numPartitions=parts).withColumnRenamed("id", "rep").crossJoin(F.broadcast(counts))
-    draws = grid.select(
-        "outcome", "rep", "outcome_index",
-        F.col("n_c").cast("long"), F.col("x_c").cast("long"), F.col("n_t").cast("long"), F.col("x_t").cast("long"),
-    ).mapInPandas(_binomial_batches(seed), "outcome string, rep long, diff double")
-    q = exact_quantiles(draws, "diff", [0.025, 0.975], by=["outcome"], method="aggregate")
-    stats = draws.groupBy("outcome").agg(
+    groups = counts.select(
+        *keys,
+        "outcome",
+        F.xxhash64(*[F.col(k).cast("string") for k in keys], F.col("outcome")).alias("_gid"),
+        F.col("n_c").cast("long"),
+        F.col("x_c").cast("long"),
+        F.col("n_t").cast("long"),
+        F.col("x_t").cast("long"),
+    )
+    # One row per group and outcome: the replicate grid is sized by the request.
+    grid = spark.range(0, reps, numPartitions=parts).withColumnRenamed("id", "rep").crossJoin(
+        F.broadcast(groups.select("_gid", "n_c", "x_c", "n_t", "x_t"))
+    )
+    draws = grid.mapInPandas(_binomial_batches(seed), "_gid long, rep long, diff double")
+    q = exact_quantiles(draws, "diff", [0.025, 0.975], by=["_gid"], method="aggregate")
+    stats = draws.groupBy("_gid").agg(
         F.avg("diff").alias("mean_diff"), F.avg((F.col("diff") > 0).cast("double")).alias("share_positive")
     )
-    return stats.join(q, "outcome").select(
-        "outcome", "mean_diff", F.col("q0").alias("lower"), F.col("q1").alias("upper"), "share_positive"
+    return (
+        groups.select(*keys, "outcome", "_gid")
+        .join(stats, "_gid")
+        .join(q, "_gid")
+        .select(*keys, "outcome", "mean_diff", F.col("q0").alias("lower"), F.col("q1").alias("upper"), "share_positive")
     )
 
 

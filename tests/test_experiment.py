@@ -92,3 +92,24 @@ def test_arm_summary_median_interpolates(spark):
     got = {r["version"]: r for r in experiment.arm_summary(units).collect()}
     assert set(got) == {"gate_30", "gate_40"}
     assert got["gate_30"]["median_rounds"] == 2.5 and got["gate_30"]["retention_1_rate"] == 0.5
+
+
+def test_grouped_readout_equals_separate_runs(spark):
+    a = _units(spark, 3000, 600, 3100, 560).withColumn("experiment", F.lit("a"))
+    b = _units(spark, 1500, 200, 1400, 230).withColumn("experiment", F.lit("b"))
+    both = a.unionByName(b)
+    grouped = {(r["experiment"], r["outcome"]): r for r in experiment.experiment_readout(both, by=["experiment"]).collect()}
+    for name, part in (("a", a), ("b", b)):
+        for r in experiment.experiment_readout(part).collect():
+            g = grouped[(name, r["outcome"])]
+            for k in ("srm_p_value", "p_value", "c_lower", "diff_upper", "power", "mde"):
+                assert math.isclose(g[k], r[k], rel_tol=1e-12)
+    boot_both = {(r["experiment"], r["outcome"]): r for r in
+                 experiment.bootstrap_diff(experiment.arm_counts(both, by=["experiment"]), reps=300).collect()}
+    boot_a = {r["outcome"]: r for r in
+              experiment.bootstrap_diff(experiment.arm_counts(both.filter("experiment = 'a'"), by=["experiment"]), reps=300).collect()}
+    for outcome, r in boot_a.items():
+        assert boot_both[("a", outcome)]["lower"] == r["lower"] and boot_both[("a", outcome)]["upper"] == r["upper"]
+    mw = {r["experiment"]: r for r in experiment.rounds_rank_test(both, by=["experiment"]).collect()}
+    (solo,) = experiment.rounds_rank_test(b).collect()
+    assert math.isclose(mw["b"]["u"], solo["u"]) and math.isclose(mw["b"]["z"], solo["z"])

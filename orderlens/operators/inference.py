@@ -33,22 +33,25 @@ POWER_SETTINGS = [(n, 0.05) for n in range(2, 21)] + [
 ]
 
 
-def mean_t_interval(rated: DataFrame, cols: list[str] | None = None, level: float = 0.95) -> DataFrame:
+def mean_t_interval(
+    rated: DataFrame, cols: list[str] | None = None, level: float = 0.95, by: list[str] | None = None
+) -> DataFrame:
     """Student-t interval of each column's mean: mean ∓ t(1 − α/2, n − 1) × sd / √n."""
     cols = cols or ["payment_value", "review_score"]
+    by = list(by or [])
     stack = ", ".join(f"'{c}', cast({c} as double)" for c in cols)
-    long = rated.selectExpr(f"stack({len(cols)}, {stack}) as (metric, x)").filter(F.col("x").isNotNull())
-    agg = long.groupBy("metric").agg(
+    long = rated.selectExpr(*by, f"stack({len(cols)}, {stack}) as (metric, x)").filter(F.col("x").isNotNull())
+    agg = long.groupBy(*by, "metric").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")
     )
     order = rated.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, metric string")
-    agg = order.join(agg, "metric", "left").withColumns(
+    agg = (agg.join(order, "metric", "inner") if by else order.join(agg, "metric", "left")).withColumns(
         {"p": F.lit(1.0 - (1.0 - level) / 2.0), "dof": (F.col("n") - 1).cast("double")}
     )
     agg = with_t_quantile(agg, "p", "dof", "tq")
     half = F.col("tq") * F.col("sd") / F.sqrt(F.col("n").cast("double"))
-    return agg.orderBy("i").select(
-        "metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd",
+    return agg.orderBy(*by, "i").select(
+        *by, "metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd",
         (F.col("mean") - half).alias("lower"), (F.col("mean") + half).alias("upper"),
     )
 
@@ -59,9 +62,9 @@ def bootstrap_mean(rated: DataFrame, cols: list[str] | None = None, reps: int =
     return resample.poisson_bootstrap_means(rated, "order_id", cols, reps, seed)
 
 
-def _groups(rated: DataFrame, value: str = "review_score") -> DataFrame:
+def _groups(rated: DataFrame, value: str = "review_score", by: list[str] | None = None) -> DataFrame:
     late = F.col("is_late")
-    return rated.agg(
+    return rated.groupBy(*(by or [])).agg(
         F.count_if(late & F.col(value).isNotNull()).alias("n1"),
         F.count_if(~late & F.col(value).isNotNull()).alias("n2"),
         F.avg(F.when(late, F.col(value))).alias("mean1"),
@@ -82,45 +85,51 @@ def welch_from_moments(df: DataFrame) -> DataFrame:
     return out.withColumn("p_value", t_sf_two_sided(F.abs(F.col("t")), F.col("df")))
 
 
-def welch_ttest(rated: DataFrame) -> DataFrame:
-    """Welch's t-test of review score, late against on time."""
-    return welch_from_moments(_groups(rated)).select("n1", "n2", "mean1", "mean2", "var1", "var2", "t", "df", "p_value")
+def welch_ttest(rated: DataFrame, value: str = "review_score", by: list[str] | None = None) -> DataFrame:
+    """Welch's t-test of ``value``, late against on time (per group of ``by``)."""
+    by = list(by or [])
+    return welch_from_moments(_groups(rated, value, by)).select(
+        *by, "n1", "n2", "mean1", "mean2", "var1", "var2", "t", "df", "p_value"
+    )
 
 
-def cohens_d(rated: DataFrame) -> DataFrame:
-    """Standardised effect of lateness on review with a pooled standard deviation."""
-    g = _groups(rated)
+def cohens_d(rated: DataFrame, value: str = "review_score", by: list[str] | None = None) -> DataFrame:
+    """Standardised effect of lateness on ``value`` with a pooled standard deviation."""
+    by = list(by or [])
+    g = _groups(rated, value, by)
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     pooled = F.sqrt(safe_div((n1 - 1) * F.col("var1") + (n2 - 1) * F.col("var2"), n1 + n2 - 2))
-    return g.select(pooled.alias("pooled_sd"), "mean1", "mean2").select(
-        "pooled_sd", safe_div(F.col("mean1") - F.col("mean2"), F.col("pooled_sd")).alias("d")
+    return g.select(*by, pooled.alias("pooled_sd"), "mean1", "mean2").select(
+        *by, "pooled_sd", safe_div(F.col("mean1") - F.col("mean2"), F.col("pooled_sd")).alias("d")
     )
 
 
-def group_distribution(rated: DataFrame) -> DataFrame:
+def group_distribution(rated: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Share of each exact review score within the late and the on-time groups."""
+    by = list(by or [])
     grouped = rated.select(
-        F.when(F.col("is_late"), "late").otherwise("on_time").alias("group"), "review_score"
+        *by, F.when(F.col("is_late"), "late").otherwise("on_time").alias("group"), "review_score"
     )
-    counts = grouped.groupBy("group", "review_score").agg(F.count(F.lit(1)).alias("orders"))
-    totals = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("total"))
-    return counts.join(totals, "group").select(
-        "group", "review_score", "orders", safe_div(F.col("orders"), F.col("total")).alias("share")
+    counts = grouped.groupBy(*by, "group", "review_score").agg(F.count(F.lit(1)).alias("orders"))
+    totals = grouped.groupBy(*by, "group").agg(F.count(F.lit(1)).alias("total"))
+    return counts.join(totals, [*by, "group"]).select(
+        *by, "group", "review_score", "orders", safe_div(F.col("orders"), F.col("total")).alias("share")
     )
 
 
-def bayes_update(rated: DataFrame) -> DataFrame:
+def bayes_update(rated: DataFrame, by: list[str] | None = None) -> DataFrame:
     """P(late | 1-star) from the prior share late and the 1-star shares of each group."""
+    by = list(by or [])
     late = F.col("is_late")
     one = (F.col("review_score") == 1.0).cast("int")
-    agg = rated.agg(
+    agg = rated.groupBy(*by).agg(
         F.avg(late.cast("int")).alias("prior"),
         F.avg(F.when(late, one)).alias("p1_late"),
         F.avg(F.when(~late, one)).alias("p1_on_time"),
         F.avg(one).alias("p1"),
     )
     post = safe_div(F.col("p1_late") * F.col("prior"), F.col("p1"))
-    return agg.select("prior", "p1_late", "p1_on_time", "p1", post.alias("posterior")).withColumn(
+    return agg.select(*by, "prior", "p1_late", "p1_on_time", "p1", post.alias("posterior")).withColumn(
         "lift", safe_div(F.col("posterior"), F.col("prior"))
     )
 

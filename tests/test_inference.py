@@ -116,3 +116,18 @@ def test_empirical_power_close_to_exact(spark):
 
     assert abs(got[(2, 0.05)] - exact(2, 0.05)) < 0.05
     assert abs(got[(3, 0.2)] - exact(3, 0.2)) < 0.05
+
+
+def test_grouped_welch_equals_separate_runs(spark):
+    a = _rated(spark, [1, 2, 2, 5, 1, 3], [5, 4, 5, 5, 3, 4, 5, 2]).withColumn("segment", F.lit("a"))
+    b = _rated(spark, [2, 3, 1], [4, 4, 5, 1]).withColumn("segment", F.lit("b"))
+    both = a.unionByName(b)
+    grouped = {r["segment"]: r for r in inference.welch_ttest(both, by=["segment"]).collect()}
+    for name, part in (("a", a), ("b", b)):
+        (solo,) = inference.welch_ttest(part).collect()
+        assert math.isclose(grouped[name]["t"], solo["t"]) and math.isclose(grouped[name]["p_value"], solo["p_value"])
+    tint = {(r["segment"], r["metric"]): r for r in inference.mean_t_interval(both, by=["segment"]).collect()}
+    (pay, rev) = inference.mean_t_interval(b).collect()
+    assert math.isclose(tint[("b", "review_score")]["upper"], rev["upper"]) and pay["metric"] == "payment_value"
+    bayes = {r["segment"]: r for r in inference.bayes_update(both, by=["segment"]).collect()}
+    assert math.isclose(bayes["a"]["prior"], 6 / 14)

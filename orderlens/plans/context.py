@@ -10,7 +10,8 @@ curated order lines, orders, customers and experiment are persisted
 them and every later query in the session scans the cached copy instead of
 re-running the joins over the raw files. Lost cached blocks are recomputed
 from the deterministic lineage. Call ``OrderData.release`` after the raw
-files change.
+files change; set ``orderlens.cache.curated=false`` on the session to skip
+persisting altogether (a one-off job that runs a single query).
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 from orderlens.operators import curate
 from orderlens.sources.raw import RawTables, read_experiment, read_raw_tables
 
+# Session setting: "false" turns off persisting the shared curated tables (for one-off batch jobs).
+CACHE_CONF = "orderlens.cache.curated"
+
 
 class OrderData:
     """Raw extracts of one data folder and the curated tables derived from them."""
@@ -62,7 +66,8 @@ class OrderData:
         key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), start, end, fmt)
         with cls._lock:
             if key not in cls._shared:
-                cls._shared[key] = cls(spark, data_dir, start, end, fmt, persist=True)
+                persist = spark.conf.get(CACHE_CONF, "true").lower() != "false"
+                cls._shared[key] = cls(spark, data_dir, start, end, fmt, persist=persist)
             return cls._shared[key]
 
     @classmethod

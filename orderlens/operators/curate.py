@@ -235,8 +235,19 @@ def in_window(ts_col: str = "order_purchase_timestamp", start: str = WINDOW_STAR
 
 
 def clip_to_window(orders: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
-    """Orders purchased from ``start`` 00:00 up to, not including, the day after ``end``."""
-    return orders.filter(in_window("order_purchase_timestamp", start, end))
+    """Orders purchased from ``start`` 00:00 up to, not including, the day after ``end``.
+
+    When the table carries ``order_month`` the implied month bounds are stated
+    too: Spark does not derive them from the timestamp predicate, and on a
+    table stored partitioned by month they prune whole partitions.
+    """
+    cond = in_window("order_purchase_timestamp", start, end)
+    if "order_month" in orders.columns:
+        lo, hi = window_bounds(start, end)
+        first = F.lit(lo.date().replace(day=1).isoformat()).cast("date")
+        last = F.lit((hi - _dt.timedelta(microseconds=1)).date().replace(day=1).isoformat()).cast("date")
+        cond = cond & F.col("order_month").between(first, last)
+    return orders.filter(cond)
 
 
 def label_dimensions(orders: DataFrame, state_names: DataFrame) -> DataFrame:

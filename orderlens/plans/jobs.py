@@ -38,10 +38,12 @@ def _out(spark: SparkSession, data_dir: str, kind: str) -> str:
     return f"{output_root(spark)}/{kind}/{source_digest(data_dir)}"
 
 
-def _publish(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+def _publish(
+    spark: SparkSession, data_dir: str, df: DataFrame, name: str, partition_by: list[str] | None = None
+) -> DataFrame:
     folder = _out(spark, data_dir, "curated")
-    write_table(df, folder, name)
-    return read_curated(spark, folder, name)
+    write_table(df, folder, name, partition_by)
+    return read_curated(spark, folder, name, df.columns)
 
 
 # Curation ------------------------------------------------------------------
@@ -77,7 +79,7 @@ def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, OrderData.shared(spark, data_dir).orders, "orders")
+    return _publish(spark, data_dir, OrderData.shared(spark, data_dir).orders, "orders", ["order_month"])
 
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,16 +65,17 @@ def build_curated_tables(
     window = curate.clip_to_window(orders, start, end)
     monthly = metrics.monthly_metrics(window)
     curated_dir = f"{out_root.rstrip('/')}/curated"
-    for name, df in [
-        ("order_items", items),
-        ("orders", orders),
-        ("customers", customers),
-        ("experiment", experiment),
-        ("monthly_metrics", monthly),
+    for name, df, parts in [
+        ("order_items", items, None),
+        ("orders", orders, ["order_month"]),
+        ("customers", customers, None),
+        ("experiment", experiment, None),
+        ("monthly_metrics", monthly, None),
     ]:
-        write_table(df, curated_dir, name)
+        write_table(df, curated_dir, name, partition_by=parts)
 
-    stored_orders = read_curated(spark, curated_dir, "orders")
+    # Orders are stored by purchase month, so window reads prune partitions.
+    stored_orders = read_curated(spark, curated_dir, "orders", curate.ORDER_COLUMNS)
     stored_customers = read_curated(spark, curated_dir, "customers")
     stored_window = curate.clip_to_window(stored_orders, start, end)
     kpis = metrics.kpi_summary(stored_window, stored_customers)

@@ -52,6 +52,24 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
-def read_curated(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a curated table; fails if it has not been built."""
-    return spark.read.parquet(table_location(root, name))
+def read_curated(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Scan a curated table, optionally in a given column order; fails if it has not been built.
+
+    Partition columns of a partitioned table come back in their written type
+    (the partition value types are not inferred from directory names).
+    """
+    reader = spark.read.option("basePath", table_location(root, name))
+    if columns is None:
+        return reader.parquet(table_location(root, name))
+    from orderlens import schemas
+
+    known = {
+        "orders": schemas.ORDERS,
+        "order_items": schemas.ORDER_ITEMS,
+        "customers": schemas.CUSTOMERS,
+        "experiment": schemas.EXPERIMENT,
+        "monthly_metrics": schemas.MONTHLY_METRICS,
+    }
+    if name in known:
+        reader = reader.schema(known[name])
+    return reader.parquet(table_location(root, name)).select(*columns)

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from orderlens.operators import quality
+from orderlens.operators import curate, quality
 from orderlens.plans import jobs
 from orderlens.plans.pipeline import build_curated_tables
+from orderlens.sources.curated import read_curated
 from orderlens.sources.raw import MARKETPLACE_TABLES
 from orderlens.testing import frames_match
 
@@ -33,6 +34,11 @@ def test_build_writes_every_table_and_returns_the_kpis(spark, sf0001):
     assert spark.read.parquet(os.path.join(out, "web", "slim_orders")).count() > 0
     funnel_rows = spark.read.json(os.path.join(out, "web", "funnel.json")).count()
     assert funnel_rows == 6
+    stored = read_curated(spark, os.path.join(out, "curated"), "orders", curate.ORDER_COLUMNS)
+    window = curate.clip_to_window(stored, "2017-01-01", "2017-03-31")
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan
+    assert window.count() == stored.filter("order_month BETWEEN '2017-01-01' AND '2017-03-01'").count()
 
 
 def test_failed_validation_writes_nothing(spark, sf0001):

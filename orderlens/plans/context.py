@@ -5,7 +5,9 @@ states only its own logic. Nothing is computed until a job's result is
 consumed.
 
 ``OrderData.shared`` returns one instance per (session, folder, window) whose
-curated order lines, orders, customers and experiment are persisted
+curated order lines, orders, customers and experiment, and the small shared
+aggregates built on them (monthly metrics, seller scorecard, arm counts), are
+persisted
 (memory, spilling to disk): the first query that needs them materialises
 them and every later query in the session scans the cached copy instead of
 re-running the joins over the raw files. Lost cached blocks are recomputed
@@ -23,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import curate
+from orderlens.operators import curate, experiment, metrics, product
 from orderlens.sources.raw import RawTables, read_experiment, read_raw_tables
 
 # Session setting: "false" turns off persisting the shared curated tables (for one-off batch jobs).
@@ -124,6 +126,21 @@ class OrderData:
         """Delivered window orders with known lateness, a delivery time and a review score."""
         return self.known_lateness.filter(F.col("review_score").isNotNull() & F.col("delivery_days").isNotNull())
 
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """Monthly metrics of the window (feeds the month-level diagnostics)."""
+        return self._keep(metrics.monthly_metrics(self.window_orders))
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        """Seller scorecard over all lines (feeds the seller-quality baselines)."""
+        return self._keep(product.seller_scorecard(self.order_items, self.orders))
+
+    @cached_property
+    def arm_counts(self) -> DataFrame:
+        """Per-outcome arm sizes and successes of the cleaned experiment."""
+        return self._keep(experiment.arm_counts(self.experiment))
+
     @cached_property
     def units(self) -> DataFrame:
         return read_experiment(self.spark, self.data_dir, self.fmt)

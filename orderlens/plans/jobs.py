@@ -111,7 +111,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly metrics of the window, not written anywhere."""
-    return metrics.monthly_metrics(OrderData.shared(spark, data_dir).window_orders)
+    return OrderData.shared(spark, data_dir).monthly
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +189,7 @@ def delivery_promise_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = OrderData.shared(spark, data_dir)
-    return product.seller_scorecard(d.order_items, d.orders)
+    return OrderData.shared(spark, data_dir).sellers
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +254,7 @@ def metric_drop_readout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.arm_counts(OrderData.shared(spark, data_dir).experiment)
+    return OrderData.shared(spark, data_dir).arm_counts
 
 
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def metric_drop_readout(d: OrderData) -> DataFrame:
     """The review-drop investigation in one row."""
-    monthly = metrics.monthly_metrics(d.window_orders)
+    monthly = d.monthly
     drop = diagnose.metric_drop(monthly)
     gap = diagnose.driver_gap(d.rated).select("review_gap", "one_star_gap").limit(1)
     corr = diagnose.driver_correlation(monthly).filter(F.col("driver") == "on_time_rate").select(
@@ -108,7 +108,7 @@ def retention_overview(d: OrderData) -> DataFrame:
 
 def funnel_overview(d: OrderData) -> DataFrame:
     """Status funnel, non-delivered shares, delivery funnel and times, late rates by state, freight and month."""
-    monthly = metrics.monthly_metrics(d.window_orders)
+    monthly = d.monthly
     stats = funnel.delivery_time_stats(d.orders)
     return _union(
         [
@@ -131,7 +131,7 @@ def funnel_overview(d: OrderData) -> DataFrame:
 def metric_baselines_overview(d: OrderData) -> DataFrame:
     """Scorecard, 90-day repeat, cohort repeat, promise baseline, seller quality and trailing active buyers."""
     kpis = metrics.kpi_summary(d.window_orders, d.customers)
-    sellers = product.seller_scorecard(d.order_items, d.orders)
+    sellers = d.sellers
     return _union(
         [
             _long("scorecard", product.baseline_scorecard(kpis), "metric", "score"),

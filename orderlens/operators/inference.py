@@ -138,10 +138,13 @@ def positive_values(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
     return rated.filter(F.col(col) > 0).select(F.col(col).cast("double").alias("x"))
 
 
-def fit_distributions(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
-    """Normal and zero-location lognormal maximum-likelihood fits, median and biased skewness. One row."""
-    x = positive_values(rated, col)
-    agg = x.agg(
+def fit_parameters(x: DataFrame) -> DataFrame:
+    """Maximum-likelihood normal and zero-location lognormal parameters of column ``x``. One row.
+
+    n, mean, sd (population), ln_shape (population sd of ln x), ln_scale (exp of
+    the mean of ln x) and the biased skewness, all from one aggregate.
+    """
+    return x.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("x").alias("mean"),
         F.stddev_pop("x").alias("sd"),
@@ -149,6 +152,12 @@ def fit_distributions(rated: DataFrame, col: str = "delivery_days") -> DataFrame
         F.exp(F.avg(F.log("x"))).alias("ln_scale"),
         F.skewness("x").alias("skewness"),
     )
+
+
+def fit_distributions(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
+    """Normal and zero-location lognormal maximum-likelihood fits, median and biased skewness. One row."""
+    x = positive_values(rated, col)
+    agg = fit_parameters(x)
     med = exact_quantiles(x, "x", [0.5]).select(F.col("q0").alias("median"))
     return agg.crossJoin(med).select("n", "mean", "sd", "ln_shape", "ln_scale", "median", "skewness")
 
@@ -156,7 +165,7 @@ def fit_distributions(rated: DataFrame, col: str = "delivery_days") -> DataFrame
 def ks_statistic(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
     """Kolmogorov–Smirnov distance of the positive values to each fitted distribution (statistic only)."""
     x = positive_values(rated, col)
-    fit = fit_distributions(rated, col).select("mean", "sd", "ln_shape", "ln_scale")
+    fit = fit_parameters(x).select("mean", "sd", "ln_shape", "ln_scale")
     cum = cumulative_counts(x, "x").crossJoin(fit)
     n = F.col("n").cast("double")
     v = F.col("value").cast("double")
@@ -180,7 +189,7 @@ def tail_quantiles(rated: DataFrame, col: str = "delivery_days", q: float = 0.95
     z = norm_ppf_value(q)
     x = positive_values(rated, col)
     emp = exact_quantiles(x, "x", [q]).select(F.col("q0").alias("empirical"))
-    fit = fit_distributions(rated, col)
+    fit = fit_parameters(x)
     return emp.crossJoin(fit).select(
         "empirical",
         (F.col("ln_scale") * F.exp(F.col("ln_shape") * F.lit(z))).alias("lognormal"),
@@ -231,7 +240,7 @@ def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int =
     """Histogram density of the positive values beside each fit's average density over the bin."""
     x = positive_values(rated, col)
     hist = histogram(x, "x", bins)
-    fit = fit_distributions(rated, col).select("mean", "sd", "ln_shape", "ln_scale")
+    fit = fit_parameters(x).select("mean", "sd", "ln_shape", "ln_scale")
     h = hist.crossJoin(fit)
     width = F.col("upper") - F.col("lower")
 

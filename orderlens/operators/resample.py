@@ -5,10 +5,13 @@
   binomial draws from the arm's sufficient statistics. Spark reduces the units
   to those counts; the replicates are a separate table of ``reps`` rows drawn
   in Arrow batches with a generator seeded by (seed, outcome, replicate).
-* Means of continuous values: the Poisson bootstrap. Each (row, replicate)
-  gets a Poisson(1) weight from a hash of (row key, replicate, seed), and the
-  weighted sums are partially aggregated per replicate, so the shuffle holds
-  replicates × partitions rows whatever the input size.
+* Means: the Poisson bootstrap. Each (row, replicate) gets a Poisson(1)
+  weight from a hash of (row key, replicate, seed), and the weighted sums are
+  partially aggregated per replicate, so the shuffle holds replicates ×
+  partitions rows whatever the input size. A column with few distinct values
+  is reduced to (value, count) first and draws one Poisson(count) weight per
+  value and replicate, which is the same distribution at a cost independent
+  of the row count.
 * Power: draws with replacement from each pool are rank positions drawn from
   hashes, looked up in the pool's cumulative value counts.
 
@@ -82,14 +85,54 @@ def bootstrap_proportion_diff(
     )
 
 
-def poisson_bootstrap_means(
-    df: DataFrame, key: str, cols: list[str], reps: int = 2000, seed: int = 42, level: float = 0.95
-) -> DataFrame:
-    """Percentile bootstrap interval of the mean of each column (Poisson weights).
+# Columns with at most this many distinct values are bootstrapped from (value, count) pairs.
+COLLAPSE_MAX_DISTINCT = 2_000
+
+
+def _grouped_poisson_weights(seed: int, reps: int):
+    def draw(batches):
+        for pdf in batches:
+            out = []
+            for metric_hash, value_hash, value, cnt in pdf[["_mh", "_vh", "v", "cnt"]].itertuples(index=False):
+                rng = np.random.default_rng(
+                    [int(seed), int(metric_hash) & 0xFFFFFFFFFFFFFFFF, int(value_hash) & 0xFFFFFFFFFFFFFFFF]
+                )
+                w = rng.poisson(float(cnt), size=reps)
+                out.append(pd.DataFrame({"_mh": metric_hash, "rep": np.arange(reps, dtype="int64"), "sw": w * value, "w": w}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return draw
+
 
-    Returns one row per column: metric, mean (the exact sample mean), lower, upper.
+def _replicate_means_by_value(df: DataFrame, col: str, reps: int, seed: int) -> DataFrame:
+    """Replicate means of one column from its (value, count) pairs: metric, rep, rep_mean.
+
+    The Poisson bootstrap gives each row a Poisson(1) weight, so the rows
+    sharing a value get a Poisson(count) total weight: one draw per distinct
+    value and replicate, seeded by (seed, column, value).
     """
-    spark = df.sparkSession
+    counts = (
+        df.filter(F.col(col).isNotNull())
+        .groupBy(F.col(col).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(
+            F.xxhash64(F.lit(col)).alias("_mh"),
+            F.xxhash64(F.col("v")).alias("_vh"),
+            "v",
+            "cnt",
+        )
+    )
+    weights = counts.mapInPandas(
+        _grouped_poisson_weights(seed, reps), "_mh long, rep long, sw double, w long"
+    )
+    return weights.groupBy("rep").agg((F.sum("sw") / F.sum("w")).alias("rep_mean")).select(
+        F.lit(col).alias("metric"), "rep", "rep_mean"
+    )
+
+
+def _replicate_means_by_row(df: DataFrame, key: str, cols: list[str], reps: int, seed: int) -> DataFrame:
+    """Replicate means with a hashed Poisson(1) weight per (row, replicate): metric, rep, rep_mean."""
     rows = df.select(key_hash(F.col(key)).alias("_kh"), *[F.col(c).cast("double").alias(c) for c in cols])
     exploded = rows.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
     w = poisson1_weight(hashed_uniform(seed, F.col("_kh"), F.col("rep")))
@@ -101,13 +144,35 @@ def poisson_bootstrap_means(
         aggs.append(F.sum(F.when(has, F.col("w"))).alias(f"w{i}"))
     per_rep = weighted.groupBy("rep").agg(*aggs)
     stack = ", ".join(f"'{c}', try_divide(s{i}, w{i})" for i, c in enumerate(cols))
-    long = per_rep.selectExpr(f"stack({len(cols)}, {stack}) as (metric, rep_mean)")
+    return per_rep.selectExpr("rep", f"stack({len(cols)}, {stack}) as (metric, rep_mean)")
+
+
+def poisson_bootstrap_means(
+    df: DataFrame, key: str, cols: list[str], reps: int = 2000, seed: int = 42, level: float = 0.95
+) -> DataFrame:
+    """Percentile bootstrap interval of the mean of each column (Poisson weights).
+
+    Columns with few distinct values (checked with one HyperLogLog pass) are
+    bootstrapped from their (value, count) pairs; the others with a hashed
+    weight per row and replicate. Returns one row per column: metric, mean
+    (the exact sample mean), lower, upper.
+    """
+    spark = df.sparkSession
+    distinct = df.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in cols]).first()
+    by_value = [c for c in cols if distinct[c] <= COLLAPSE_MAX_DISTINCT]
+    by_row = [c for c in cols if c not in by_value]
+    parts = [_replicate_means_by_value(df, c, reps, seed) for c in by_value]
+    if by_row:
+        parts.append(_replicate_means_by_row(df, key, by_row, reps, seed))
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
     alpha = (1.0 - level) / 2.0
     q = exact_quantiles(long, "rep_mean", [alpha, 1.0 - alpha], by=["metric"], method="aggregate")
     means_stack = ", ".join(f"'{c}', m{i}" for i, c in enumerate(cols))
-    means = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).selectExpr(
-        f"stack({len(cols)}, {means_stack}) as (metric, mean)"
-    )
+    means = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
+    ).selectExpr(f"stack({len(cols)}, {means_stack}) as (metric, mean)")
     order = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, metric string")
     return (
         order.join(means, "metric")

@@ -131,3 +131,17 @@ def test_grouped_welch_equals_separate_runs(spark):
     assert math.isclose(tint[("b", "review_score")]["upper"], rev["upper"]) and pay["metric"] == "payment_value"
     bayes = {r["segment"]: r for r in inference.bayes_update(both, by=["segment"]).collect()}
     assert math.isclose(bayes["a"]["prior"], 6 / 14)
+
+
+def test_bootstrap_of_discrete_values_uses_value_counts_and_is_stable(spark):
+    from orderlens.operators import resample
+
+    rng = np.random.default_rng(9)
+    scores = rng.choice([1.0, 2.0, 3.0, 4.0, 5.0, 1.5], size=4000, p=[0.1, 0.05, 0.1, 0.2, 0.5, 0.05])
+    base = spark.createDataFrame([(f"o{i}", float(v)) for i, v in enumerate(scores)], "order_id string, s double")
+    a = resample.poisson_bootstrap_means(base.repartition(1), "order_id", ["s"], reps=1000).first()
+    b = resample.poisson_bootstrap_means(base.repartition(6), "order_id", ["s"], reps=1000).first()
+    assert math.isclose(a["lower"], b["lower"], rel_tol=1e-12) and math.isclose(a["upper"], b["upper"], rel_tol=1e-12)
+    se = scores.std(ddof=1) / math.sqrt(len(scores))
+    assert abs(a["lower"] - (scores.mean() - 1.96 * se)) < 0.25 * se
+    assert abs(a["upper"] - (scores.mean() + 1.96 * se)) < 0.25 * se

@@ -159,6 +159,20 @@ def second_order_gap_histogram(orders: DataFrame, bins: int = 40, cap: float = 3
     return histogram(second_order_gaps(orders), "gap", bins, cap).select("bin", "lower", "upper", "n_in_bin", "density")
 
 
+def repeat_gaps(orders: DataFrame) -> DataFrame:
+    """Per person with two or more orders: whole days from the first to the second order row (0 for same instant)."""
+    firsts = first_two_purchases(orders).filter(F.col("n_orders") >= 2)
+    second = F.when(F.col("n_at_first") >= 2, F.col("first_ts")).otherwise(F.col("next_ts"))
+    return firsts.select("customer_unique_id", F.floor(days_between(second, F.col("first_ts"))).cast("double").alias("gap"))
+
+
+def repeat_gap_histogram(orders: DataFrame, bins: int = 36, cap: float = 365.0) -> DataFrame:
+    """Histogram of whole days between a person's first and second order rows, clipped at ``cap``."""
+    from orderlens.operators.metrics import histogram
+
+    return histogram(repeat_gaps(orders), "gap", bins, cap).select("bin", "lower", "upper", "n_in_bin", "density")
+
+
 def repeat_within_days(orders: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
     """Share of all people whose second order row came within ``days`` whole days of the first.
 

@@ -414,6 +414,10 @@ def second_order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.second_order_gap_histogram(OrderData.shared(spark, data_dir).orders)
 
 
+def repeat_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.repeat_gap_histogram(OrderData.shared(spark, data_dir).orders)
+
+
 def repeat_within_days(spark: SparkSession, data_dir: str) -> DataFrame:
     d = OrderData.shared(spark, data_dir)
     return retention.repeat_within_days(d.orders, d.customers)

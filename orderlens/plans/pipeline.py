@@ -5,9 +5,10 @@ Order of work:
 1. Read every raw table with its declared schema; a missing purchase_orders
    file stops the build before anything runs.
 2. Build order items, orders, customers and the cleaned experiment, and
-   checkpoint them to the cluster's shared checkpoint folder: every later step
-   reads the checkpointed copy instead of recomputing the joins, and a lost
-   executor does not send the build back to the raw files.
+   checkpoint the orders to the cluster's shared checkpoint folder: every
+   later step (customers, validation, writes, exports) reads the checkpointed
+   copy instead of recomputing the joins, and a lost executor does not send
+   the build back to the raw files.
 3. Validate all curated tables. On any failure raise ``ValidationError``
    naming every failing table, column and rule; nothing is written.
 4. Write the curated tables and monthly metrics (replacing earlier copies),
@@ -51,10 +52,12 @@ def build_curated_tables(
     raw = d.raw  # purchase_orders is resolved first: a missing file fails here
     _ = raw.sellers  # read with its schema, used by nothing downstream
     _ensure_checkpoint_dir(spark)
-    items = d.order_items.checkpoint()
+    items = d.order_items
+    # Orders are the expensive table (four joins over the facts); the others are one join,
+    # one aggregate of the checkpointed orders, and a filter, and are cheap to recompute.
     orders = curate.build_orders(raw, items).checkpoint()
-    customers = curate.build_customers(orders).checkpoint()
-    experiment = d.experiment.checkpoint()
+    customers = curate.build_customers(orders)
+    experiment = d.experiment
 
     report = quality.validation_report(orders, customers, experiment)
     failures = quality.failing_rules(report)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.distributions import (
     log_gamma,
     lognorm_cdf,
+    norm_cdf,
     norm_ppf_value,
+    norm_sf,
     normal_cdf,
     t_sf_two_sided,
     with_t_quantile,
@@ -244,19 +246,22 @@ def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int =
     h = hist.crossJoin(fit)
     width = F.col("upper") - F.col("lower")
 
-    def avg_density(cdf_upper, cdf_lower):
-        return safe_div(cdf_upper - cdf_lower, width)
+    def mass(z_lo, z_hi):
+        """P(z_lo < Z ≤ z_hi) for a standard normal Z, from whichever tail keeps precision."""
+        left = norm_cdf(z_hi) - norm_cdf(z_lo)
+        right = norm_sf(z_lo) - norm_sf(z_hi)
+        return F.when(z_lo >= 0, right).otherwise(left)
+
+    def z_ln(v):
+        return F.when(v > 0, (F.log(v) - F.log(F.col("ln_scale"))) / F.col("ln_shape")).otherwise(F.lit(-1e300))
+
+    def z_norm(v):
+        return (v - F.col("mean")) / F.col("sd")
 
     return h.select(
         "bin", "lower", "upper", "n_in_bin", F.col("density").alias("observed"),
-        avg_density(
-            lognorm_cdf(F.col("upper"), F.col("ln_shape"), F.col("ln_scale")),
-            lognorm_cdf(F.col("lower"), F.col("ln_shape"), F.col("ln_scale")),
-        ).alias("lognormal"),
-        avg_density(
-            normal_cdf(F.col("upper"), F.col("mean"), F.col("sd")),
-            normal_cdf(F.col("lower"), F.col("mean"), F.col("sd")),
-        ).alias("normal"),
+        safe_div(mass(z_ln(F.col("lower")), z_ln(F.col("upper"))), width).alias("lognormal"),
+        safe_div(mass(z_norm(F.col("lower")), z_norm(F.col("upper"))), width).alias("normal"),
     ).orderBy("bin")
 
 

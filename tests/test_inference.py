@@ -145,3 +145,24 @@ def test_bootstrap_of_discrete_values_uses_value_counts_and_is_stable(spark):
     se = scores.std(ddof=1) / math.sqrt(len(scores))
     assert abs(a["lower"] - (scores.mean() - 1.96 * se)) < 0.25 * se
     assert abs(a["upper"] - (scores.mean() + 1.96 * se)) < 0.25 * se
+
+
+def test_fitted_densities_keep_precision_in_the_tails(spark):
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.lognormal(2.2, 0.5, 2000), [120.0, 150.0]])
+    df = spark.createDataFrame([(f"o{i}", float(v), True, 3.0) for i, v in enumerate(x)],
+                               "order_id string, delivery_days double, is_late boolean, review_score double")
+    mean, sd = x.mean(), x.std()
+    shape, scale = np.log(x).std(), math.exp(np.log(x).mean())
+
+    def q(z):
+        return 0.5 * math.erfc(z / math.sqrt(2))
+
+    def mass(a, b):
+        return (q(a) - q(b)) if a >= 0 else (q(-b) - q(-a))
+
+    for r in inference.observed_vs_fitted(df).collect():
+        w = r["upper"] - r["lower"]
+        want_n = mass((r["lower"] - mean) / sd, (r["upper"] - mean) / sd) / w
+        want_l = mass(math.log(r["lower"] / scale) / shape, math.log(r["upper"] / scale) / shape) / w
+        assert math.isclose(r["normal"], want_n, rel_tol=1e-9) and math.isclose(r["lognormal"], want_l, rel_tol=1e-9)

@@ -53,12 +53,13 @@ def norm_ppf_value(p: float) -> float:
 
 
 def lognorm_cdf(x: Column, shape: Column, scale: Column) -> Column:
-    """CDF of a lognormal with location 0: Φ((ln x − ln scale) / shape); 0 for x ≤ 0."""
-    return F.when(x <= 0, F.lit(0.0)).otherwise(norm_cdf((F.log(x) - F.log(scale)) / shape))
+    """CDF of a lognormal with location 0: Φ((ln x − ln scale) / shape); 0 for x ≤ 0, NULL for shape 0."""
+    return F.when(x <= 0, F.lit(0.0)).otherwise(norm_cdf(F.try_divide(F.log(x) - F.log(scale), shape)))
 
 
 def normal_cdf(x: Column, mean: Column, sd: Column) -> Column:
-    return norm_cdf((x - mean) / sd)
+    """Normal CDF with the given mean and standard deviation; NULL when sd is 0."""
+    return norm_cdf(F.try_divide(x - mean, sd))
 
 
 def chi2_sf(x: Column, df: Column | float) -> Column:
@@ -69,7 +70,7 @@ def chi2_sf(x: Column, df: Column | float) -> Column:
 
 def t_sf_two_sided(t: Column, df: Column) -> Column:
     """Two-sided Student-t tail P(|T| ≥ |t|) = I_{df/(df+t²)}(df/2, 1/2)."""
-    x = df / (df + t * t)
+    x = F.try_divide(df, df + t * t)
     return _call(_BETA, "regularizedBeta", x, df / F.lit(2.0), F.lit(0.5))
 
 
@@ -85,7 +86,7 @@ def t_cdf(t: Column, df: Column) -> Column:
 
 def t_pdf(t: Column, df: Column) -> Column:
     log_norm = log_gamma((df + F.lit(1.0)) / F.lit(2.0)) - log_gamma(df / F.lit(2.0)) - F.lit(0.5) * F.log(df * F.lit(math.pi))
-    return F.exp(log_norm - (df + F.lit(1.0)) / F.lit(2.0) * F.log1p(t * t / df))
+    return F.exp(log_norm - (df + F.lit(1.0)) / F.lit(2.0) * F.log1p(F.try_divide(t * t, df)))
 
 
 def with_t_quantile(df: DataFrame, p: str, dof: str, out: str, newton_steps: int = 5) -> DataFrame:
@@ -97,13 +98,14 @@ def with_t_quantile(df: DataFrame, p: str, dof: str, out: str, newton_steps: int
     aggregated rows.
     """
     z = norm_ppf(F.col(p))
-    d = F.col(dof).cast("double")
+    # Fewer than one degree of freedom has no quantile: NULL, never a division by zero.
+    d = F.when(F.col(dof).cast("double") >= 1.0, F.col(dof).cast("double"))
     g1 = (z**3 + z) / F.lit(4.0)
     g2 = (F.lit(5.0) * z**5 + F.lit(16.0) * z**3 + F.lit(3.0) * z) / F.lit(96.0)
     g3 = (F.lit(3.0) * z**7 + F.lit(19.0) * z**5 + F.lit(17.0) * z**3 - F.lit(15.0) * z) / F.lit(384.0)
     df = df.withColumn(out, z + g1 / d + g2 / (d * d) + g3 / (d * d * d))
     for _ in range(newton_steps):
         t = F.col(out)
-        step = (t_cdf(t, d) - F.col(p)) / t_pdf(t, d)
+        step = F.try_divide(t_cdf(t, d) - F.col(p), t_pdf(t, d))
         df = df.withColumn(out, F.when(step.isNull() | F.isnan(step), t).otherwise(t - step))
     return df

@@ -145,12 +145,12 @@ def wilson_interval(
     )
     p = safe_div(F.col("successes"), F.col("n"))
     n = F.col("n").cast("double")
-    center = p + F.lit(z * z) / (2 * n)
-    half = F.lit(z) * F.sqrt(p * (1 - p) / n + F.lit(z * z) / (4 * n * n))
-    denom = 1 + F.lit(z * z) / n
+    center = p + safe_div(F.lit(z * z), 2 * n)
+    half = F.lit(z) * F.sqrt(safe_div(p * (1 - p), n) + safe_div(F.lit(z * z), 4 * n * n))
+    denom = 1 + safe_div(F.lit(z * z), n)
     return long.select(
         *keys, "outcome", "version", "n", "successes", p.alias("rate"),
-        ((center - half) / denom).alias("lower"), ((center + half) / denom).alias("upper"),
+        safe_div(center - half, denom).alias("lower"), safe_div(center + half, denom).alias("upper"),
     )
 
 

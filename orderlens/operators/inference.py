@@ -51,7 +51,7 @@ def mean_t_interval(
         {"p": F.lit(1.0 - (1.0 - level) / 2.0), "dof": (F.col("n") - 1).cast("double")}
     )
     agg = with_t_quantile(agg, "p", "dof", "tq")
-    half = F.col("tq") * F.col("sd") / F.sqrt(F.col("n").cast("double"))
+    half = safe_div(F.col("tq") * F.col("sd"), F.sqrt(F.col("n").cast("double")))
     return agg.orderBy(*by, "i").select(
         *by, "metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd",
         (F.col("mean") - half).alias("lower"), (F.col("mean") + half).alias("upper"),
@@ -79,10 +79,10 @@ def _groups(rated: DataFrame, value: str = "review_score", by: list[str] | None
 def welch_from_moments(df: DataFrame) -> DataFrame:
     """Add t, df and two-sided p of Welch's test from columns n1, n2, mean1, mean2, var1, var2 (Welch 1947)."""
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
-    a, b = F.col("var1") / n1, F.col("var2") / n2
+    a, b = safe_div(F.col("var1"), n1), safe_div(F.col("var2"), n2)
     ok = (F.col("n1") >= 2) & (F.col("n2") >= 2)
     t = F.when(ok, safe_div(F.col("mean1") - F.col("mean2"), F.sqrt(a + b)))
-    dof = F.when(ok, safe_div((a + b) ** 2, a * a / (n1 - 1) + b * b / (n2 - 1)))
+    dof = F.when(ok, safe_div((a + b) ** 2, safe_div(a * a, n1 - 1) + safe_div(b * b, n2 - 1)))
     out = df.withColumns({"t": t, "df": dof})
     return out.withColumn("p_value", t_sf_two_sided(F.abs(F.col("t")), F.col("df")))
 
@@ -253,10 +253,10 @@ def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int =
         return F.when(z_lo >= 0, right).otherwise(left)
 
     def z_ln(v):
-        return F.when(v > 0, (F.log(v) - F.log(F.col("ln_scale"))) / F.col("ln_shape")).otherwise(F.lit(-1e300))
+        return F.when(v > 0, safe_div(F.log(v) - F.log(F.col("ln_scale")), F.col("ln_shape"))).otherwise(F.lit(-1e300))
 
     def z_norm(v):
-        return (v - F.col("mean")) / F.col("sd")
+        return safe_div(v - F.col("mean"), F.col("sd"))
 
     return h.select(
         "bin", "lower", "upper", "n_in_bin", F.col("density").alias("observed"),

@@ -126,7 +126,7 @@ def _replicate_means_by_value(df: DataFrame, col: str, reps: int, seed: int) ->
     weights = counts.mapInPandas(
         _grouped_poisson_weights(seed, reps), "_mh long, rep long, sw double, w long"
     )
-    return weights.groupBy("rep").agg((F.sum("sw") / F.sum("w")).alias("rep_mean")).select(
+    return weights.groupBy("rep").agg(F.try_divide(F.sum("sw"), F.sum("w")).alias("rep_mean")).select(
         F.lit(col).alias("metric"), "rep", "rep_mean"
     )
 

@@ -25,17 +25,29 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, read from its calendar fields.
+
+    ``timestamp_diff`` and casts to zoned timestamps consult the session time
+    zone, so a duration across a daylight-saving change would gain or lose an
+    hour; days since the epoch plus the time of day never do.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    micros_of_day = (
+        F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+    return days * F.lit(86_400_000_000) + micros_of_day
+
+
 def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Fractional days from ``earlier`` to ``later`` (microsecond precision)."""
+    """Fractional days from ``earlier`` to ``later`` (microsecond precision, independent of time zones)."""
     later_c = F.col(later) if isinstance(later, str) else later
     earlier_c = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.timestamp_diff("MICROSECOND", earlier_c, later_c).cast("double") / F.lit(MICROS_PER_DAY)
-
-
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 for a zone-less timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return (epoch_micros(later_c) - epoch_micros(earlier_c)).cast("double") / F.lit(MICROS_PER_DAY)
 
 
 def month_start(ts: Column | str) -> Column:

@@ -154,3 +154,20 @@ def test_window_filter_reaches_the_parquet_scan(spark, sf001):
 
     plan = OrderData(spark, sf001).window_orders._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "order_purchase_timestamp" in plan
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    # Made-up order whose delivery spans the 2017-10-15 daylight-saving change in Sao Paulo.
+    orders = frame(spark, "purchase_orders", [
+        order("o1", "c1", purchase="2017-10-10 12:00:00", delivered="2017-10-20 12:00:00.250000",
+              estimate="2017-10-20 00:00:00"),
+    ])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        (r,) = curate.delivery_features(orders).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert r["delivery_days"] == 10.0 + 0.25 / 86400
+    assert r["estimated_days"] == 9.5
+    assert r["order_month"] == dt.date(2017, 10, 1)

@@ -28,9 +28,6 @@ from orderlens.plans.context import OrderData
 from orderlens.sources import export
 from orderlens.sources.curated import read_curated, write_table
 
-CURATED_TABLES = ["order_items", "orders", "customers", "experiment", "monthly_metrics"]
-
-
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -8,11 +8,13 @@ similarity of their sets reaches a threshold, and a group is everything reachabl
    copies, however many, cost nothing afterwards.
 2. Nodes that agree in all minima of a band share a bucket. At the threshold a pair misses every
    bucket with a chance of about 4 in 10 million.
-3. Shingles that only one node has cannot be shared, which bounds the similarity of every pair.
-   In each bucket all nodes are compared with the node that has the smallest share of such
-   shingles; only nodes without a link to it are compared with the others, where the bound leaves
-   room for a link. So a bucket of thousands of near copies costs about one comparison a node.
-4. Pairs whose signatures differ too much are dropped, the others are confirmed on the full sets.
+3. In each bucket all nodes are compared, on their full sets, with the node that lies in the most
+   crowded buckets. What a node shares with that center, and in which classes the differences fall,
+   bounds its similarity to every other node. Only nodes without a link to the center are
+   compared further, where the bound leaves room for a link. So a bucket of thousands of near
+   copies costs about one comparison a node, and no link between groups is lost.
+4. Of those further pairs the ones whose signatures differ too much are dropped; the others are
+   confirmed on the full sets.
 5. Alternating large-star and small-star steps turn links into components.
 """
 
@@ -34,6 +36,8 @@ BANDS = 20
 BAND_ROWS = 4
 #: A pair is dropped unread when its signatures agree in so much less than the threshold: 6 standard deviations.
 SIGNATURE_SLACK = 0.25
+#: Differences from a center are told apart in so many times 64 classes.
+CLASS_WORDS = 4
 #: Up to so many ids (about 50 MB in memory) are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -108,55 +112,69 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(axis=1) if len(a) else [], pa.float64())
 
 
-def _can_link(percent: int, a: str, b: str) -> Column:
-    """False when two sets can't reach the threshold even if they share all that they share with anyone."""
-    common = F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"))
-    return common * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+def _with_both(pairs: DataFrame, of: DataFrame, value: str) -> DataFrame:
+    """The pairs (a, b) of nodes with a value of each end."""
+    for end in ("a", "b"):
+        pairs = pairs.join(of.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}")), end)
+    return pairs
 
 
-def _links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets reach the threshold."""
+def _similar(common: Column, n_a: str, n_b: str, percent: int) -> Column:
+    """Whether sets of these sizes reach the similarity, in whole numbers."""
+    return common * (100 + percent) >= percent * (F.col(n_a) + F.col(n_b))
 
-    def both(frame: DataFrame, of: DataFrame, value: str) -> DataFrame:
-        for end in ("a", "b"):
-            frame = frame.join(of.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}")), end)
-        return frame
 
-    close = both(pairs, signatures, "signature").where(
-        _agreement("signature_a", "signature_b") >= percent / 100 - SIGNATURE_SLACK
+def _classes(shingles: str) -> list[Column]:
+    """Which of CLASS_WORDS * 64 classes hold any of these shingles, as bits."""
+    bit = "shiftleft(1L, CAST(x & 63 AS INT))"
+    return [
+        F.expr(f"aggregate({shingles}, 0L, (seen, x) -> seen | IF(pmod(x >> 6, {CLASS_WORDS}) = {word}, {bit}, 0L))").alias(f"{shingles}{word}")
+        for word in range(CLASS_WORDS)
+    ]
+
+
+def _only(a: str, b: str) -> Column:
+    """The number of classes that ``a`` has and ``b`` lacks: so many shingles, at least, are in a and not in b."""
+    counts = [F.bit_count(F.col(f"{a}{w}").bitwiseAND(F.bitwise_not(F.col(f"{b}{w}")))) for w in range(CLASS_WORDS)]
+    return sum(counts[1:], counts[0])
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair (center a, node b) with the number of common shingles and the classes of the others."""
+    both = _with_both(pairs, sets, "shingles").withColumn("shared", F.array_intersect("shingles_a", "shingles_b"))
+    differences = both.select(
+        "a", "b", F.size("shared").alias("common"),
+        F.array_except("shingles_a", "shared").alias("lacking"), F.array_except("shingles_b", "shared").alias("extra"),
     )
-    read = both(close.select("a", "b"), sets, "shingles")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return read.where(common * (100 + percent) >= percent * (F.size("shingles_a") + F.size("shingles_b"))).select("a", "b")
+    return differences.select("a", "b", "common", *_classes("lacking"), *_classes("extra"))
 
 
-def _all_links(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all nodes that any chain of links within the buckets connects.
+def _links(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all nodes that any chain of links within the buckets connects.
 
-    ``members``: (bucket, m: struct of node, its set size n and the number ``shared`` of its
-    shingles that another node has too).
+    ``members``: (bucket, node, n, weight), with the size of its set and how central the node is.
     """
-    # The node with the least of its own is closest to what the bucket's texts have in common.
-    central = members.groupBy("bucket").agg(
-        F.min(F.struct((-F.col("m.shared") / F.col("m.n")).alias("rank"), F.col("m.node").alias("node"), F.col("m.n").alias("n"), F.col("m.shared").alias("shared"))).alias("c")
+    center = members.groupBy("bucket").agg(F.max(F.struct("weight", "node", "n")).alias("center"))
+    spokes = members.join(center, "bucket").where("node <> center.node").select(
+        "bucket", F.col("center.node").alias("a"), F.col("center.n").alias("n_a"), F.col("node").alias("b"), F.col("n").alias("n_b")
     )
-    spokes = members.join(central, "bucket").where("m.node <> c.node")
-    linked = saved(
-        _links(
-            spokes.where(_can_link(percent, "m", "c")).select(F.col("c.node").alias("a"), F.col("m.node").alias("b")).distinct(),
-            signatures, sets, percent,
-        ).distinct()
-    )
-    apart = spokes.select("bucket", "m", "c", F.col("c.node").alias("a"), F.col("m.node").alias("b")).join(
-        linked, ["a", "b"], "left_anti"
-    ).select("bucket", F.col("m").alias("x"), "c")
+    measured = saved(_measured(spokes.select("a", "b").distinct(), sets))
+    spokes = saved(spokes.join(measured, ["a", "b"]).withColumn("linked", _similar(F.col("common"), "n_a", "n_b", percent)))
+    apart = spokes.where("NOT linked")
+    apart = apart.select("bucket", *[F.col(c).alias(f"x_{c}") for c in apart.columns if c != "bucket"])
+    # Two nodes share at most what both have of the center and what both have besides.
+    of_center = F.least(F.col("common") - _only("x_lacking", "lacking"), F.col("x_common") - _only("lacking", "x_lacking"))
+    besides = F.least(F.col("n_b") - F.col("common") - _only("extra", "x_extra"), F.col("x_n_b") - F.col("x_common") - _only("x_extra", "extra"))
     rest = (
-        apart.join(members, "bucket")
-        .where((F.col("x.node") != F.col("m.node")) & (F.col("m.node") != F.col("c.node")) & _can_link(percent, "x", "m"))
-        .select(F.least("x.node", "m.node").alias("a"), F.greatest("x.node", "m.node").alias("b"))
-        .distinct()
+        apart.join(spokes, "bucket").where((F.col("linked") & (F.col("b") != F.col("x_b")) | (F.col("b") < F.col("x_b"))) & _similar(of_center + besides, "n_b", "x_n_b", percent))
+        .select(F.least("b", "x_b").alias("a"), F.greatest("b", "x_b").alias("b")).distinct()
+    )
+    close = _with_both(rest, signatures, "signature").where(
+        _agreement("signature_a", "signature_b") >= percent / 100 - SIGNATURE_SLACK
     )
-    return linked.union(_links(rest, signatures, sets, percent))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    confirmed = _with_both(_with_both(close.select("a", "b"), sets, "shingles"), signatures, "n").where(_similar(common, "n_a", "n_b", percent))
+    return spokes.where("linked").select("a", "b").union(confirmed.select("a", "b"))
 
 
 def near_duplicates(
@@ -175,7 +193,7 @@ def near_duplicates(
     signed = saved(docs.select("id", _signatures(shingle_words)("text").alias("s")).select("id", "s.*"))
     nodes = signed.where("node IS NOT NULL").dropDuplicates(["node"])
     rows = nodes.select("id", "node", F.explode("buckets").alias("bucket"))
-    crowded = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
+    crowded = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     rows = saved(rows.join(crowded, "bucket"))
 
     wanted = rows.select(F.col("id").alias("wanted")).distinct()
@@ -183,18 +201,11 @@ def near_duplicates(
         wanted = F.broadcast(wanted)
     texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["wanted"]), "left_semi")
     sets = saved(texts.select(_shingle_sets(shingle_words)("text").alias("s")).select("s.*").where("node IS NOT NULL"))
-    private = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-        .where("node = last").groupBy("node").agg(F.count("*").alias("private"))
-    )
     signatures = saved(
-        nodes.join(rows.select("node").distinct(), "node")
-        .join(private, "node", "left")
-        .select("node", "signature", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.coalesce("private", F.lit(0))).alias("shared"))
+        nodes.join(rows.groupBy("node").agg(F.sum("members").alias("weight")), "node")
+        .select("node", "signature", "weight", F.col("n_shingles").alias("n"))
     )
-    able = signatures.where(F.col("shared") * 100 >= percent * F.col("n")).select("node", F.struct("node", "n", "shared").alias("m"))
-    links = _all_links(rows.select("bucket", "node").join(able, "node").select("bucket", "m"), signatures, sets, percent)
+    links = _links(rows.select("bucket", "node").join(signatures.drop("signature"), "node"), signatures, sets, percent)
 
     components = connected_components(links)
     names = (

@@ -4,9 +4,9 @@ All ways to spell a text with pieces form a lattice. A forward Viterbi pass give
 to every position. Those scores are exact heuristics for an A* search backward from the end, which
 yields complete segmentations from best to worst without visiting any that isn't asked for.
 
-Pieces hold spaces only at their start, so the lattice narrows to one point before every run of
-spaces. Each stretch between such points is solved once, and the best segmentations of a whole text
-are put together from those of its stretches.
+Where no piece has the two neighbouring characters side by side, as at most spaces and punctuation,
+the lattice narrows to one point. Each stretch between such points is solved once, and the best
+segmentations of a whole text are put together from those of its stretches.
 """
 
 from __future__ import annotations
@@ -61,10 +61,20 @@ class PieceLattice:
             spelled[i] = vocabulary.id_to_piece(i).replace(_SPACE, " ").encode()
         for byte, i in self.bytes.items():
             spelled[i] = bytes([byte])
+        self.beside = np.zeros((256, 256), bool)
+        for piece, found in self.pieces.items():
+            if found:
+                raw = np.frombuffer(piece.replace(_SPACE, " ").encode(), np.uint8)
+                self.beside[raw[:-1], raw[1:]] = True
+        self.beside[:, 0x80:0xC0] = True  # inside a character
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelled_counts = np.array([len(x) for x in spelled], np.int64)
         self.spelled_firsts = np.cumsum(self.spelled_counts) - self.spelled_counts
 
+    def narrows(self, data: np.ndarray) -> np.ndarray:
+        """The bytes before which no piece of a text can go on."""
+        return np.flatnonzero(~self.beside[data[:-1], data[1:]]) + 1
+
     def best(self, stretch: str, n: int) -> list[tuple[float, list[int]]]:
         """Up to ``n`` segmentations of a stretch with their scores, best first."""
         # A text's own U+2581 is no space: it is spelled in bytes.
@@ -145,16 +155,11 @@ class PieceLattice:
         return texts.cast(pa.string())
 
 
-def _space_runs(data: np.ndarray) -> np.ndarray:
-    """The first space of every run of spaces."""
-    return np.flatnonzero((data[1:] == 0x20) & (data[:-1] != 0x20)) + 1
-
-
 @lru_cache(maxsize=1)
 def piece_lattice(model: str) -> tuple[PieceLattice, StretchIds]:
     """The lattice of a model file and its table of solved stretches, once in each process."""
     lattice = PieceLattice(model)
-    return lattice, StretchIds(lattice.best_and_gap, _space_runs, 2)
+    return lattice, StretchIds(lattice.best_and_gap, lattice.narrows, 2)
 
 
 def encode_documents(documents: DataFrame, model: str, best: int = 3, text_col: str = "text", output: str = "segmentation") -> DataFrame:

@@ -7,8 +7,6 @@ a lost executor.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,34 +17,3 @@ def hashed_uniform(seed: int, *keys: Column) -> Column:
     """A uniform draw in [0, 1) determined by (seed, keys)."""
     h = F.xxhash64(F.lit(int(seed)), *keys)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
-
-
-def _poisson1_cdf(max_k: int = 20) -> list[float]:
-    """Cumulative probabilities P(X ≤ k) of a Poisson(1) variable for k = 0 … max_k."""
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(max_k + 1):
-        if k > 0:
-            term /= k
-        total += term
-        out.append(total)
-    return out
-
-
-POISSON1_CDF = _poisson1_cdf()
-
-
-def poisson1_weight(u: Column) -> Column:
-    """Inverse-CDF Poisson(1) draw from a uniform: the smallest k with P(X ≤ k) > u.
-
-    Written as one CASE chain in order of the cumulative probabilities, so
-    most draws are decided after one to three comparisons.
-    """
-    expr = None
-    for k, c in enumerate(POISSON1_CDF):
-        expr = F.when(u < F.lit(c), F.lit(k)) if expr is None else expr.when(u < F.lit(c), F.lit(k))
-    return expr.otherwise(F.lit(len(POISSON1_CDF)))
-
-
-def key_hash(*keys: Column) -> Column:
-    """A 64-bit hash of a row's stable key, computed once per row before replication."""
-    return F.xxhash64(*keys)

@@ -210,6 +210,19 @@ def bootstrap_diff(counts: DataFrame, reps: int = 10_000, seed: int = 42) -> Dat
     return out.join(order, [*keys, "outcome"]).orderBy(*keys, "outcome_index").drop("outcome_index")
 
 
+def bootstrap_diff_histogram(
+    counts: DataFrame, outcome: str = "retention_7", bins: int = 60, reps: int = 10_000, seed: int = 42
+) -> DataFrame:
+    """Histogram of the bootstrapped p_c − p_t of one outcome, in percentage points; no rows if an arm is empty."""
+    from orderlens.operators.metrics import histogram
+
+    replicates = resample.proportion_diff_replicates(counts.filter(F.col("outcome") == outcome), _keys(counts), reps, seed)
+    points = replicates.select(*_keys(counts), (F.col("diff") * 100.0).alias("points"))
+    return histogram(points, "points", bins, by=_keys(counts)).select(
+        *_keys(counts), "bin", "lower", "upper", F.col("n_in_bin").alias("resamples")
+    )
+
+
 def mann_whitney(df: DataFrame, group_col: str, value_col: str, first, second, by: list[str] | None = None) -> DataFrame:
     """Large-sample Mann–Whitney test of ``first`` against ``second`` (Mann and Whitney 1947).
 
@@ -234,7 +247,8 @@ def mann_whitney(df: DataFrame, group_col: str, value_col: str, first, second, b
     u = F.col("r1") - n1 * (n1 + 1.0) / 2.0
     sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1.0) - safe_div(F.col("ties"), big_n * (big_n - 1.0))))
     out = agg.select(*by, "n1", "n2", u.alias("u"), safe_div(F.abs(u - n1 * n2 / 2.0) - 0.5, sigma).alias("z"))
-    return out.withColumn("p_value", F.least(F.lit(1.0), F.lit(2.0) * norm_sf(F.col("z"))))
+    # ``least`` skips NULLs: without a z there is no p-value either.
+    return out.withColumn("p_value", F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), F.lit(2.0) * norm_sf(F.col("z")))))
 
 
 def rounds_rank_test(

@@ -38,6 +38,13 @@ def category_options(slim: DataFrame, top: int = 25) -> DataFrame:
     )
 
 
+def busiest_slice(slim: DataFrame) -> tuple[str | None, str | None]:
+    """The state and the category with the most orders (ties to the first by name); None without any."""
+    state = slim.filter(F.col("customer_state").isNotNull()).groupBy("customer_state").count().orderBy(F.desc("count"), "customer_state").first()
+    category = category_options(slim, 1).first()
+    return (state[0] if state else None), (category[0] if category else None)
+
+
 def slice_summary(slim: DataFrame, state: str | None = None, category: str | None = None) -> DataFrame:
     """Orders, GMV, mean review and late rate of a slice; every value is 0 when there is none.
 

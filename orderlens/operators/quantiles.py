@@ -1,21 +1,15 @@
 """Exact and approximate quantiles.
 
 ``exact_quantiles`` interpolates linearly between order statistics (the
-definition of NumPy's default ``percentile``). Methods, all exact:
+definition of NumPy's default ``percentile``), by one of two exact methods:
 
-* ``aggregate``: Spark's ``percentile`` aggregate. One pass; each partition
-  keeps a map of distinct value to count and the final merge holds one map
-  per group, so memory per group grows with its number of *distinct* values.
-  Call sites use it directly where that number is bounded by construction
-  (replicates, months, segments, capped integer counts).
-* ``rank``: locates the order statistics through ``ranks.cumulative_counts``,
-  which splits the distinct values into ordered buckets; memory per task
-  stays bounded for any number of distinct values, at the cost of several
-  more shuffle stages and a job that samples bucket boundaries.
-* ``auto`` (default): a size check first. One HyperLogLog pass estimates the
-  largest number of distinct values in any group; up to
-  ``MAX_DISTINCT_FOR_AGGREGATE`` the one-pass aggregate is safe, beyond it
-  the rank method is used.
+* ``bracket`` (default): a mergeable sketch brackets the wanted order
+  statistics, and one more pass counts every distinct value inside the
+  brackets and only the rows between them. A task meets a fixed small share of
+  the distinct values, whatever the size of the data and however many ties.
+* ``aggregate``: Spark's ``percentile`` aggregate, one pass. Memory per group
+  grows with its distinct values, so it is for columns where their number is
+  bounded by construction (replicates, months, segments, capped counts).
 """
 
 from __future__ import annotations
@@ -23,22 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.ranks import cumulative_counts
+# The sketch finds a rank to one part in so many; brackets are twice as wide on either side.
+BRACKET_ACCURACY = 50_000
 
-# Largest number of distinct values per group that the one-pass aggregate may hold in one task.
-MAX_DISTINCT_FOR_AGGREGATE = 1_000_000
 
+def _order_statistic(rank: str) -> str:
+    """SQL for the value with this rank (from 0) in ``runs``, which are sorted (lo, hi, n).
 
-def max_distinct_per_group(df: DataFrame, col: str, by: list[str] | None = None) -> int:
-    """Estimated largest count of distinct non-null values of ``col`` in any group (HyperLogLog, 2% error)."""
-    by = list(by or [])
-    per_group = df.groupBy(*by).agg(F.approx_count_distinct(col, 0.02).alias("d"))
-    row = per_group.agg(F.max("d").alias("m")).first()
-    return int(row["m"] or 0) if row is not None else 0
+    Runs of more than one value lie between the brackets; at most their first
+    or last value is ever asked for.
+    """
+    return f"""aggregate(runs, named_struct('seen', 0L, 'v', CAST(NULL AS double)), (s, r) -> named_struct(
+        'seen', s.seen + r.n,
+        'v', CASE WHEN {rank} >= s.seen AND {rank} < s.seen + r.n THEN IF({rank} = s.seen, r.lo, r.hi) ELSE s.v END), s -> s.v)"""
 
 
 def exact_quantiles(
-    df: DataFrame, col: str, probs: list[float], by: list[str] | None = None, method: str = "auto"
+    df: DataFrame, col: str, probs: list[float], by: list[str] | None = None, method: str = "bracket"
 ) -> DataFrame:
     """One row per group with columns ``q0 … q{k-1}``: the interpolated quantiles of ``col``.
 
@@ -46,48 +41,38 @@ def exact_quantiles(
     empty input).
     """
     by = list(by or [])
-    if method == "auto":
-        safe = max_distinct_per_group(df, col, by) <= MAX_DISTINCT_FOR_AGGREGATE
-        method = "aggregate" if safe else "rank"
     if method == "aggregate":
         agg = df.groupBy(*by).agg(
             F.percentile(F.col(col).cast("double"), [float(p) for p in probs]).alias("_qs")
         )
         return agg.select(*by, *[F.get(F.col("_qs"), i).cast("double").alias(f"q{i}") for i in range(len(probs))])
-    if method != "rank":
+    if method != "bracket":
         raise ValueError(f"unknown method {method!r}")
-    spark = df.sparkSession
-    cum = cumulative_counts(df, col, by)
-    groups = cum.select(*by, "n").distinct() if by else cum.select("n").distinct()
-    probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "qi int, p double")
-    pos = groups.crossJoin(probs_df).withColumn("pos", F.col("p") * (F.col("n") - 1))
-    pos = pos.withColumns(
-        {"lo": F.floor("pos").cast("long"), "hi": F.ceil("pos").cast("long"), "frac": F.col("pos") - F.floor("pos")}
-    )
-    renamed = {b: f"_g{i}" for i, b in enumerate(by)}
-    ranks = pos.select(
-        *[F.col(b).alias(renamed[b]) for b in by], "qi", "frac", F.col("lo").alias("r"), F.lit("lo").alias("side")
-    ).unionByName(
-        pos.select(
-            *[F.col(b).alias(renamed[b]) for b in by], "qi", "frac", F.col("hi").alias("r"), F.lit("hi").alias("side")
-        )
-    )
-    cond = (F.col("r") >= F.col("cum_before")) & (F.col("r") < F.col("cum"))
-    for b in by:
-        cond = cond & (F.col(renamed[b]) == F.col(b))
-    # The rank side has (groups x probs x 2) rows, a size fixed by the request.
-    hits = cum.join(F.broadcast(ranks), cond, "inner").select(
-        *by, "qi", "frac", "side", F.col("value").cast("double").alias("v")
-    )
-    per_q = hits.groupBy(*by, "qi").agg(
-        F.first("frac").alias("frac"),
-        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("v_hi"),
-    ).withColumn("q", F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo")))
-    # Without grouping keys this is a global aggregate: exactly one row, NULLs on empty input.
-    return per_q.groupBy(*by).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("q"))).cast("double").alias(f"q{i}") for i in range(len(probs))]
+    rows = df.select(*by, F.col(col).cast("double").alias("_v"))
+    margin = 2.0 / BRACKET_ACCURACY
+    edges = [min(max(p + side * margin, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketch = rows.groupBy(*by).agg(F.percentile_approx("_v", edges, BRACKET_ACCURACY).alias("_edges"))
+    if by:
+        keys = sketch.select(*[F.col(b).alias(f"_key{i}") for i, b in enumerate(by)], "_edges")
+        same = F.lit(True)
+        for i, b in enumerate(by):
+            same = same & rows[b].eqNullSafe(keys[f"_key{i}"])
+        placed = rows.join(keys, same)
+    else:
+        placed = rows.crossJoin(sketch)
+    inside = " OR ".join(f"_v BETWEEN _edges[{2 * i}] AND _edges[{2 * i + 1}]" for i in range(len(probs)))
+    runs = (
+        placed.filter("_v IS NOT NULL")
+        .groupBy(*by, F.expr("size(filter(_edges, e -> e < _v))").alias("_gap"), F.expr(f"IF({inside}, _v, NULL)").alias("_inside"))
+        .agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.count(F.lit(1)).alias("n"))
     )
+    found = runs.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("lo", "hi", "n"))).alias("runs"), F.sum("n").alias("_n"))
+    out = []
+    for i, p in enumerate(probs):
+        at = f"({float(p)!r}D * (_n - 1))"
+        low, high = (_order_statistic(f"CAST({f}{at} AS bigint)") for f in ("floor", "ceil"))
+        out.append(F.expr(f"{low} + ({at} - floor{at}) * ({high} - {low})").alias(f"q{i}"))
+    return found.select(*by, *out)
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], rank_error: float = 0.001) -> DataFrame:

@@ -3,15 +3,12 @@
 * Proportions (0/1 outcomes): resampling an arm of n units with x successes
   with replacement gives Binomial(n, x/n) successes, so each replicate is two
   binomial draws from the arm's sufficient statistics. Spark reduces the units
-  to those counts; the replicates are a separate table of ``reps`` rows drawn
-  in Arrow batches with a generator seeded by (seed, outcome, replicate).
-* Means: the Poisson bootstrap. Each (row, replicate) gets a Poisson(1)
-  weight from a hash of (row key, replicate, seed), and the weighted sums are
-  partially aggregated per replicate, so the shuffle holds replicates ×
-  partitions rows whatever the input size. A column with few distinct values
-  is reduced to (value, count) first and draws one Poisson(count) weight per
-  value and replicate, which is the same distribution at a cost independent
-  of the row count.
+  to those counts; one generator per group, seeded by (seed, group), draws all
+  of its replicates.
+* Means: rows are dealt by a hash of their key into a fixed number of blocks,
+  each reduced to its sum and count. Every replicate gives each block a
+  Poisson(1) weight. After the one pass over the rows the cost does not depend
+  on how many there are.
 * Power: draws with replacement from each pool are rank positions drawn from
   hashes, looked up in the pool's cumulative value counts.
 
@@ -25,161 +22,97 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.hashing import hashed_uniform, key_hash, poisson1_weight
-from orderlens.operators.quantiles import exact_quantiles
+from orderlens.functions.hashing import hashed_uniform
 from orderlens.operators.ranks import cumulative_counts
 
 
-def _binomial_batches(seed: int):
+def _binomial_replicates(seed: int, reps: int):
     def draw(batches):
         for pdf in batches:
-            diffs = np.empty(len(pdf), dtype="float64")
-            for i, (rep, gid, n_c, x_c, n_t, x_t) in enumerate(
-                pdf[["rep", "_gid", "n_c", "x_c", "n_t", "x_t"]].itertuples(index=False)
-            ):
-                rng = np.random.default_rng([int(seed), int(gid) & 0xFFFFFFFFFFFFFFFF, int(rep)])
-                pc = rng.binomial(int(n_c), x_c / n_c) / n_c if n_c > 0 else np.nan
-                pt = rng.binomial(int(n_t), x_t / n_t) / n_t if n_t > 0 else np.nan
-                diffs[i] = pc - pt
-            yield pd.DataFrame({"_gid": pdf["_gid"], "rep": pdf["rep"], "diff": diffs})
+            for gid, n_c, x_c, n_t, x_t in pdf[["_gid", "n_c", "x_c", "n_t", "x_t"]].itertuples(index=False):
+                rng = np.random.default_rng([int(seed), int(gid) & 0xFFFFFFFFFFFFFFFF])
+                shares = [rng.binomial(int(n), x / n, reps) / n if n > 0 else np.full(reps, np.nan) for n, x in ((n_c, x_c), (n_t, x_t))]
+                yield pd.DataFrame({"_gid": gid, "rep": np.arange(reps), "diff": shares[0] - shares[1]})
 
     return draw
 
 
+def _with_group_id(counts: DataFrame, keys: list[str]) -> DataFrame:
+    group_id = F.xxhash64(*[F.col(k).cast("string") for k in keys], F.col("outcome"))
+    return counts.select(*keys, "outcome", group_id.alias("_gid"), *[F.col(c).cast("long").alias(c) for c in ("n_c", "x_c", "n_t", "x_t")])
+
+
+def proportion_diff_replicates(
+    counts: DataFrame, keys: list[str] | None = None, reps: int = 10_000, seed: int = 42
+) -> DataFrame:
+    """Bootstrap replicates of p_c − p_t per (keys…, outcome): keys…, outcome, rep, diff.
+
+    ``counts`` has one row per group and outcome with n_c, x_c, n_t, x_t. Each
+    group's draws are seeded by a hash of its own key values, so adding or
+    removing other groups leaves them unchanged. An arm without units gives NaN.
+    """
+    keys = list(keys or [])
+    groups = _with_group_id(counts, keys)
+    draws = groups.mapInPandas(_binomial_replicates(seed, reps), "_gid long, rep long, diff double")
+    return groups.select(*keys, "outcome", "_gid").join(draws, "_gid").drop("_gid")
+
+
 def bootstrap_proportion_diff(
     counts: DataFrame, keys: list[str] | None = None, reps: int = 10_000, seed: int = 42
 ) -> DataFrame:
     """Bootstrap of p_c − p_t per (keys…, outcome) from arm counts.
 
-    ``counts`` has one row per group and outcome with n_c, x_c, n_t, x_t.
-    Each group's draws are seeded by a hash of its own key values, so adding
-    or removing other groups leaves them unchanged. Returns keys…, outcome,
-    mean_diff, lower (2.5th percentile), upper (97.5th), share_positive.
+    Returns keys…, outcome, mean_diff, lower (2.5th percentile), upper
+    (97.5th), share_positive.
     """
-    keys = list(keys or [])
-    spark = counts.sparkSession
-    parts = max(1, min(64, reps // 2000))
-    groups = counts.select(
-        *keys,
-        "outcome",
-        F.xxhash64(*[F.col(k).cast("string") for k in keys], F.col("outcome")).alias("_gid"),
-        F.col("n_c").cast("long"),
-        F.col("x_c").cast("long"),
-        F.col("n_t").cast("long"),
-        F.col("x_t").cast("long"),
-    )
-    # One row per group and outcome: the replicate grid is sized by the request.
-    grid = spark.range(0, reps, numPartitions=parts).withColumnRenamed("id", "rep").crossJoin(
-        F.broadcast(groups.select("_gid", "n_c", "x_c", "n_t", "x_t"))
-    )
-    draws = grid.mapInPandas(_binomial_batches(seed), "_gid long, rep long, diff double")
-    q = exact_quantiles(draws, "diff", [0.025, 0.975], by=["_gid"], method="aggregate")
-    stats = draws.groupBy("_gid").agg(
-        F.avg("diff").alias("mean_diff"), F.avg((F.col("diff") > 0).cast("double")).alias("share_positive")
-    )
-    return (
-        groups.select(*keys, "outcome", "_gid")
-        .join(stats, "_gid")
-        .join(q, "_gid")
-        .select(*keys, "outcome", "mean_diff", F.col("q0").alias("lower"), F.col("q1").alias("upper"), "share_positive")
+    groups = [*(keys or []), "outcome"]
+    tails = F.percentile("diff", [0.025, 0.975])
+    return proportion_diff_replicates(counts, keys, reps, seed).groupBy(*groups).agg(
+        F.avg("diff").alias("mean_diff"), F.get(tails, F.lit(0)).alias("lower"), F.get(tails, F.lit(1)).alias("upper"),
+        F.avg((F.col("diff") > 0).cast("double")).alias("share_positive"),
     )
 
 
-# Columns with at most this many distinct values are bootstrapped from (value, count) pairs.
-COLLAPSE_MAX_DISTINCT = 2_000
+# Rows are reduced to so many blocks before their mean is bootstrapped.
+BLOCKS = 16_384
 
 
-def _grouped_poisson_weights(seed: int, reps: int):
+def _weighted_blocks(seed: int, reps: int, k: int):
+    """Sums over the blocks of a batch, with the weights of every replicate."""
+
     def draw(batches):
+        total = np.zeros((reps, 2 * k))
         for pdf in batches:
-            out = []
-            for metric_hash, value_hash, value, cnt in pdf[["_mh", "_vh", "v", "cnt"]].itertuples(index=False):
-                rng = np.random.default_rng(
-                    [int(seed), int(metric_hash) & 0xFFFFFFFFFFFFFFFF, int(value_hash) & 0xFFFFFFFFFFFFFFFF]
-                )
-                w = rng.poisson(float(cnt), size=reps)
-                out.append(pd.DataFrame({"_mh": metric_hash, "rep": np.arange(reps, dtype="int64"), "sw": w * value, "w": w}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            sums = pdf.drop(columns="block").to_numpy(dtype="float64")
+            for block, row in zip(pdf["block"], sums):
+                weights = np.random.default_rng([int(seed), int(block)]).poisson(1.0, reps)
+                total += weights[:, None] * row
+        yield pd.DataFrame(total, columns=[f"{x}{i}" for i in range(k) for x in "sw"]).assign(rep=np.arange(reps))
 
     return draw
 
 
-def _replicate_means_by_value(df: DataFrame, col: str, reps: int, seed: int) -> DataFrame:
-    """Replicate means of one column from its (value, count) pairs: metric, rep, rep_mean.
-
-    The Poisson bootstrap gives each row a Poisson(1) weight, so the rows
-    sharing a value get a Poisson(count) total weight: one draw per distinct
-    value and replicate, seeded by (seed, column, value).
-    """
-    counts = (
-        df.filter(F.col(col).isNotNull())
-        .groupBy(F.col(col).cast("double").alias("v"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(
-            F.xxhash64(F.lit(col)).alias("_mh"),
-            F.xxhash64(F.col("v")).alias("_vh"),
-            "v",
-            "cnt",
-        )
-    )
-    weights = counts.mapInPandas(
-        _grouped_poisson_weights(seed, reps), "_mh long, rep long, sw double, w long"
-    )
-    return weights.groupBy("rep").agg(F.try_divide(F.sum("sw"), F.sum("w")).alias("rep_mean")).select(
-        F.lit(col).alias("metric"), "rep", "rep_mean"
-    )
-
-
-def _replicate_means_by_row(df: DataFrame, key: str, cols: list[str], reps: int, seed: int) -> DataFrame:
-    """Replicate means with a hashed Poisson(1) weight per (row, replicate): metric, rep, rep_mean."""
-    rows = df.select(key_hash(F.col(key)).alias("_kh"), *[F.col(c).cast("double").alias(c) for c in cols])
-    exploded = rows.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
-    w = poisson1_weight(hashed_uniform(seed, F.col("_kh"), F.col("rep")))
-    weighted = exploded.withColumn("w", w)
-    aggs = []
-    for i, c in enumerate(cols):
-        has = F.col(c).isNotNull()
-        aggs.append(F.sum(F.when(has, F.col("w") * F.col(c))).alias(f"s{i}"))
-        aggs.append(F.sum(F.when(has, F.col("w"))).alias(f"w{i}"))
-    per_rep = weighted.groupBy("rep").agg(*aggs)
-    stack = ", ".join(f"'{c}', try_divide(s{i}, w{i})" for i, c in enumerate(cols))
-    return per_rep.selectExpr("rep", f"stack({len(cols)}, {stack}) as (metric, rep_mean)")
-
-
 def poisson_bootstrap_means(
     df: DataFrame, key: str, cols: list[str], reps: int = 2000, seed: int = 42, level: float = 0.95
 ) -> DataFrame:
-    """Percentile bootstrap interval of the mean of each column (Poisson weights).
+    """Percentile bootstrap interval of the mean of each column (Poisson-weighted blocks).
 
-    Columns with few distinct values (checked with one HyperLogLog pass) are
-    bootstrapped from their (value, count) pairs; the others with a hashed
-    weight per row and replicate. Returns one row per column: metric, mean
-    (the exact sample mean), lower, upper.
+    Returns one row per column: metric, mean (the exact sample mean), lower, upper.
     """
-    spark = df.sparkSession
-    distinct = df.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in cols]).first()
-    by_value = [c for c in cols if distinct[c] <= COLLAPSE_MAX_DISTINCT]
-    by_row = [c for c in cols if c not in by_value]
-    parts = [_replicate_means_by_value(df, c, reps, seed) for c in by_value]
-    if by_row:
-        parts.append(_replicate_means_by_row(df, key, by_row, reps, seed))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    alpha = (1.0 - level) / 2.0
-    q = exact_quantiles(long, "rep_mean", [alpha, 1.0 - alpha], by=["metric"], method="aggregate")
-    means_stack = ", ".join(f"'{c}', m{i}" for i, c in enumerate(cols))
-    means = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    ).selectExpr(f"stack({len(cols)}, {means_stack}) as (metric, mean)")
-    order = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, metric string")
-    return (
-        order.join(means, "metric")
-        .join(q, "metric", "left")
-        .orderBy("i")
-        .select("metric", "mean", F.col("q0").alias("lower"), F.col("q1").alias("upper"))
+    k = len(cols)
+    values = [F.col(c).cast("double") for c in cols]
+    sums = [x for i, v in enumerate(values) for x in (F.coalesce(F.sum(v), F.lit(0.0)).alias(f"s{i}"), F.count(v).cast("double").alias(f"w{i}"))]
+    blocks = df.groupBy(F.pmod(F.xxhash64(F.col(key)), F.lit(BLOCKS)).alias("block")).agg(*sums)
+    fields = ", ".join(f"{x}{i} double" for i in range(k) for x in "sw")
+    replicates = (
+        blocks.mapInPandas(_weighted_blocks(seed, reps, k), f"{fields}, rep long")
+        .groupBy("rep").agg(*[F.try_divide(F.sum(f"s{i}"), F.sum(f"w{i}")).alias(f"m{i}") for i in range(k)])
     )
+    alpha = (1.0 - level) / 2.0
+    tails = replicates.agg(*[F.percentile(f"m{i}", [alpha, 1.0 - alpha]).alias(f"t{i}") for i in range(k)])
+    means = df.agg(*[F.avg(v).alias(f"mean{i}") for i, v in enumerate(values)])
+    stack = ", ".join(f"'{c}', mean{i}, get(t{i}, 0), get(t{i}, 1)" for i, c in enumerate(cols))
+    return means.crossJoin(tails).selectExpr(f"stack({k}, {stack}) as (metric, mean, lower, upper)")
 
 
 LOOKUP_CHUNK = 64

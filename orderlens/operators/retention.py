@@ -9,7 +9,7 @@ splits the partitions of hot persons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import days_between, round_half_even, safe_div
@@ -84,48 +84,41 @@ def order_frequency(customers: DataFrame) -> DataFrame:
     )
 
 
-def first_order_ids(orders: DataFrame) -> DataFrame:
-    """Each person's first order (earliest purchase, ties by smallest order_id) as (customer_unique_id, first_order_id)."""
-    return _people_orders(orders).groupBy("customer_unique_id").agg(
-        F.min_by("order_id", F.struct("order_purchase_timestamp", "order_id")).alias("first_order_id")
-    )
-
-
 def new_vs_returning(window_orders: DataFrame) -> DataFrame:
     """Monthly window orders split into each person's first window order (new) and the rest (returning).
 
-    The first order is found with a grouped ``min_by`` and matched back on the
-    unique order id, so no per-person window has to hold a person's orders.
+    A person is new in the month of their first order, so counting people by
+    that month gives the new orders, and all other orders are returning ones.
     """
     people = _people_orders(window_orders)
-    firsts = first_order_ids(people).select(F.col("first_order_id").alias("order_id"), F.lit(True).alias("is_new"))
-    tagged = people.select("order_id", "order_month").join(firsts, "order_id", "left")
-    monthly = tagged.groupBy("order_month").agg(
-        F.count_if(F.col("is_new").isNotNull()).alias("new_orders"),
-        F.count_if(F.col("is_new").isNull()).alias("returning_orders"),
+    new = people.groupBy("customer_unique_id").agg(F.min("order_month").alias("order_month")).groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("new_orders")
     )
-    total = tagged.agg(safe_div(F.count_if(F.col("is_new").isNull()), F.count(F.lit(1))).alias("returning_share"))
+    monthly = people.groupBy("order_month").agg(F.count(F.lit(1)).alias("orders")).join(new, "order_month", "left").select(
+        "order_month", F.coalesce("new_orders", F.lit(0)).alias("new_orders"),
+        (F.col("orders") - F.coalesce("new_orders", F.lit(0))).alias("returning_orders"),
+    )
+    total = monthly.agg(safe_div(F.sum("returning_orders"), F.sum(F.col("new_orders") + F.col("returning_orders"))).alias("returning_share"))
     return monthly.crossJoin(total)
 
 
 def first_two_purchases(orders: DataFrame) -> DataFrame:
-    """Per person: first purchase time, rows at that instant, the next strictly later purchase, order count."""
-    # Same-instant orders of a person collapse to one row with a count before the join.
+    """Per person: first purchase time, rows at that instant, and the next strictly later purchase.
+
+    Same-instant orders collapse to one row with a count; then only each
+    person's two earliest instants are kept. Spark applies that limit in every
+    task before it moves rows to their person.
+    """
     instants = (
         _people_orders(orders)
         .groupBy("customer_unique_id", "order_purchase_timestamp")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    firsts = instants.groupBy("customer_unique_id").agg(
-        F.min("order_purchase_timestamp").alias("first_ts"), F.sum("n").alias("n_orders")
-    )
-    ts = F.col("order_purchase_timestamp")
+    place = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp"))
+    first, ts = F.col("place") == 1, F.col("order_purchase_timestamp")
     return (
-        instants.join(firsts, "customer_unique_id", "inner")
-        .groupBy("customer_unique_id", "first_ts", "n_orders")
-        .agg(
-            F.coalesce(F.sum(F.when(ts == F.col("first_ts"), F.col("n"))), F.lit(0)).alias("n_at_first"),
-            F.min(F.when(ts > F.col("first_ts"), ts)).alias("next_ts"),
+        instants.withColumn("place", place).filter("place <= 2").groupBy("customer_unique_id").agg(
+            F.min(ts).alias("first_ts"), F.max(F.when(first, F.col("n"))).alias("n_at_first"), F.max(F.when(~first, ts)).alias("next_ts")
         )
     )
 
@@ -161,7 +154,7 @@ def second_order_gap_histogram(orders: DataFrame, bins: int = 40, cap: float = 3
 
 def repeat_gaps(orders: DataFrame) -> DataFrame:
     """Per person with two or more orders: whole days from the first to the second order row (0 for same instant)."""
-    firsts = first_two_purchases(orders).filter(F.col("n_orders") >= 2)
+    firsts = first_two_purchases(orders).filter((F.col("n_at_first") >= 2) | F.col("next_ts").isNotNull())
     second = F.when(F.col("n_at_first") >= 2, F.col("first_ts")).otherwise(F.col("next_ts"))
     return firsts.select("customer_unique_id", F.floor(days_between(second, F.col("first_ts"))).cast("double").alias("gap"))
 

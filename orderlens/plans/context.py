@@ -4,16 +4,12 @@
 states only its own logic. Nothing is computed until a job's result is
 consumed.
 
-``OrderData.shared`` returns one instance per (session, folder, window) whose
-curated order lines, orders, customers and experiment, and the small shared
-aggregates built on them (monthly metrics, seller scorecard, arm counts), are
-persisted
-(memory, spilling to disk): the first query that needs them materialises
-them and every later query in the session scans the cached copy instead of
-re-running the joins over the raw files. Lost cached blocks are recomputed
-from the deterministic lineage. Call ``OrderData.release`` after the raw
-files change; set ``orderlens.cache.curated=false`` on the session to skip
-persisting altogether (a one-off job that runs a single query).
+By default every query reads the files anew and plans its own joins, so it
+scans only the columns and rows it needs and sees files that have changed.
+With ``orderlens.cache.curated=true`` on the session, ``OrderData.shared``
+returns one instance per (session, folder, window) whose curated tables are
+persisted (memory, spilling to disk): worthwhile for many queries over a small
+folder that does not change. Call ``OrderData.release`` after the files change.
 """
 
 from __future__ import annotations
@@ -28,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import curate, experiment, metrics, product
 from orderlens.sources.raw import RawTables, read_experiment, read_raw_tables
 
-# Session setting: "false" turns off persisting the shared curated tables (for one-off batch jobs).
+# Session setting: "true" keeps the curated tables of a folder for all queries of the session.
 CACHE_CONF = "orderlens.cache.curated"
 
 
@@ -64,12 +60,13 @@ class OrderData:
         end: str = curate.WINDOW_END,
         fmt: str = "parquet",
     ) -> "OrderData":
-        """The session-wide instance for this folder and window, with persisted curated tables."""
+        """A new instance for this folder and window, or the session's persisted one where caching is on."""
+        if spark.conf.get(CACHE_CONF, "false").lower() != "true":
+            return cls(spark, data_dir, start, end, fmt)
         key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), start, end, fmt)
         with cls._lock:
             if key not in cls._shared:
-                persist = spark.conf.get(CACHE_CONF, "true").lower() != "false"
-                cls._shared[key] = cls(spark, data_dir, start, end, fmt, persist=persist)
+                cls._shared[key] = cls(spark, data_dir, start, end, fmt, persist=True)
             return cls._shared[key]
 
     @classmethod

@@ -11,6 +11,7 @@ and return the table as read back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators import (
@@ -281,6 +282,10 @@ def bootstrap_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.bootstrap_diff(_counts(spark, data_dir))
 
 
+def bootstrap_diff_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.bootstrap_diff_histogram(_counts(spark, data_dir))
+
+
 def achieved_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.achieved_power(_counts(spark, data_dir))
 
@@ -487,6 +492,34 @@ def slice_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.slice_breakdown(_slim(spark, data_dir))
 
 
+def slice_summary_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slice figures of the busiest state and category together."""
+    slim = _slim(spark, data_dir)
+    state, category = explore.busiest_slice(slim)
+    chosen = [F.lit(state).cast("string").alias("customer_state"), F.lit(category).cast("string").alias("category")]
+    return explore.slice_summary(slim, state, category).select(*chosen, "*")
+
+
+def slice_breakdown_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states that order the busiest category most."""
+    slim = _slim(spark, data_dir)
+    return explore.slice_breakdown(slim, category=explore.busiest_slice(slim)[1])
+
+
+MONTHLY_SLICE_SQL = """
+SELECT order_month, count(*) AS orders, sum(payment_value) AS gmv, avg(review_score) AS avg_review,
+       avg(delivery_days) AS avg_delivery_days, avg(CAST(is_late AS double)) AS late_rate
+FROM orders WHERE customer_state = :state AND category = :category GROUP BY order_month
+"""
+
+
+def query_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the busiest state and category moved by month, asked in SQL with bound values."""
+    slim = _slim(spark, data_dir)
+    state, category = explore.busiest_slice(slim)
+    return explore.query_orders(spark, slim, MONTHLY_SLICE_SQL, {"state": state, "category": category})
+
+
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = OrderData.shared(spark, data_dir).delivered_orders
     return quantiles.approx_quantiles(delivered, "delivery_days", [0.5, 0.9, 0.99], rank_error=0.001)

@@ -79,7 +79,7 @@ def eda_overview(d: OrderData) -> DataFrame:
 def retention_overview(d: OrderData) -> DataFrame:
     """Cohort, frequency, new-vs-returning, second-order timing, repeat rates and realised LTV."""
     ret = retention.cohort_retention(d.orders, d.customers)
-    tri = retention.retention_triangle(ret, min_size=1)
+    tri = retention.retention_triangle(ret)
     return _union(
         [
             _wide("retention_summary", retention.retention_summary(tri), ["peak_retention", "month1_mean"]),
@@ -94,10 +94,10 @@ def retention_overview(d: OrderData) -> DataFrame:
                 retention.time_to_second_order(d.orders),
                 ["people", "median_days", "mean_days", "share_30", "share_90"],
             ),
-            _long("repeat_rate_by_state", retention.repeat_rate_by_state(d.customers, min_n=1), "state", "repeat_rate"),
+            _long("repeat_rate_by_state", retention.repeat_rate_by_state(d.customers), "state", "repeat_rate"),
             _long(
                 "repeat_rate_by_first_category",
-                retention.repeat_rate_by_first_category(d.orders, d.customers, min_n=1),
+                retention.repeat_rate_by_first_category(d.orders, d.customers),
                 "first_category",
                 "repeat_rate",
             ),
@@ -118,12 +118,12 @@ def funnel_overview(d: OrderData) -> DataFrame:
             _wide("delivery_time", stats, ["median_days", "mean_days", "p90_days", "max_days", "median_promised_days"]),
             _long(
                 "late_rate_by_state",
-                funnel.late_rate_by_state(d.orders, min_n=1),
+                funnel.late_rate_by_state(d.orders),
                 F.concat_ws(":", "list", "customer_state"),
                 "late_rate",
             ),
             _long("late_pct_by_freight_bin", funnel.late_rate_by_freight_quantile(d.orders), "bin", "late_pct"),
-            _long("worst_months", funnel.worst_months(monthly, min_orders=1), "order_month", "on_time_pct"),
+            _long("worst_months", funnel.worst_months(monthly), "order_month", "on_time_pct"),
         ]
     )
 
@@ -151,7 +151,7 @@ def metric_baselines_overview(d: OrderData) -> DataFrame:
 
 
 def inference_overview(d: OrderData) -> DataFrame:
-    """Intervals, tests, effect size, Bayes, fits, dispersion, Simpson reversals and regression to the mean."""
+    """Intervals, tests, effect size, Bayes, fits, dispersion, power, Simpson reversals and regression to the mean."""
     r = d.rated
     t_int = inference.mean_t_interval(r)
     simpson = inference.simpson_comparison(r).agg(
@@ -168,6 +168,7 @@ def inference_overview(d: OrderData) -> DataFrame:
             _long("ks", inference.ks_statistic(r), "family", "d"),
             _wide("tail_p95", inference.tail_quantiles(r), ["empirical", "lognormal", "normal"]),
             _wide("daily_dispersion", inference.daily_dispersion(d.window_orders), ["days", "mean", "variance", "ratio"]),
+            _long("power", inference.empirical_power(r), F.concat_ws(":", "n", "alpha"), "power"),
             _wide("simpson", simpson, ["pairs", "reversals"]),
             _long("regression_to_mean_p2", inference.regression_to_mean(d.window_orders), "quintile", "p2"),
         ]

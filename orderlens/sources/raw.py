@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from orderlens import schemas
 
@@ -32,11 +33,20 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def _typed(table: str, field: StructField) -> Column:
+    """A text column in its declared type; a value that does not fit is an error, never a silent NULL."""
+    text = F.col(field.name)
+    value = text.try_cast(field.dataType)
+    unreadable = F.raise_error(F.concat(F.lit(f"{table}.{field.name} has an unreadable value: "), text))
+    return F.when(text.isNotNull() & value.isNull(), unreadable.cast(field.dataType)).otherwise(value).alias(field.name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract with its declared schema.
 
     Fails at once (``AnalysisException``) when the file does not exist. In CSV
-    extracts an empty field, quoted or not, reads as NULL.
+    extracts an empty field, quoted or not, reads as NULL; a value that does not
+    fit its column's type stops the query that reads it and is named in the error.
     """
     schema = schemas.RAW_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
@@ -51,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
             .option("multiLine", name == "order_reviews")
             .csv(path)
         )
-        return text.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        return text.select([_typed(name, f) for f in schema.fields])
     raise ValueError(f"unsupported format {fmt!r}")
 
 

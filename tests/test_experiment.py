@@ -113,3 +113,20 @@ def test_grouped_readout_equals_separate_runs(spark):
     mw = {r["experiment"]: r for r in experiment.rounds_rank_test(both, by=["experiment"]).collect()}
     (solo,) = experiment.rounds_rank_test(b).collect()
     assert math.isclose(mw["b"]["u"], solo["u"]) and math.isclose(mw["b"]["z"], solo["z"])
+
+
+def test_rank_test_without_a_group_has_no_p_value(spark):
+    from orderlens.operators.experiment import mann_whitney
+
+    row = mann_whitney(spark.createDataFrame([("a", 1.0), ("a", 2.0)], "g string, v double"), "g", "v", "a", "b").first()
+    assert (row["n1"], row["n2"], row["z"], row["p_value"]) == (2, 0, None, None)
+
+
+def test_bootstrap_histogram_holds_every_replicate(spark):
+    from orderlens.operators.experiment import bootstrap_diff_histogram
+
+    counts = spark.createDataFrame([("retention_7", 1, 1000, 200, 1000, 150)], "outcome string, outcome_index int, n_c long, x_c long, n_t long, x_t long")
+    rows = bootstrap_diff_histogram(counts).collect()
+    assert [r["bin"] for r in sorted(rows)] == list(range(1, 61)) and sum(r["resamples"] for r in rows) == 10_000
+    above = sum(r["resamples"] for r in rows if r["lower"] >= 0)
+    assert above > 9_900

@@ -17,7 +17,7 @@ from orderlens.testing import frames_match
 def _copy_tables(src_dir: str) -> str:
     dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in (*MARKETPLACE_TABLES, "game_units"):
-        shutil.copy(os.path.join(src_dir, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src_dir, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     return dst
 
 
@@ -60,7 +60,7 @@ def test_missing_orders_file_stops_at_once(spark, sf0001):
     empty = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in os.listdir(data):
         if name != "purchase_orders.parquet":
-            shutil.copy(os.path.join(data, name), os.path.join(empty, name))
+            shutil.copyfile(os.path.join(data, name), os.path.join(empty, name))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
         build_curated_tables(spark, empty, out)

@@ -27,3 +27,19 @@ def test_query_matches_reference_sql(spark, folder, duck, name):
     got = getattr(jobs, name)(spark, folder).toPandas()
     ok, msg = frames_match(got, want)
     assert ok, f"{name}: {msg}"
+
+
+# These keep only large groups, so small folders give no rows to compare.
+LARGE_GROUPS = [
+    "retention_triangle", "retention_summary", "repeat_rate_by_state", "repeat_rate_by_first_category",
+    "segment_delta", "segment_delta_by_category", "segment_delta_by_payment_type", "late_rate_by_state",
+]
+
+
+@pytest.mark.parametrize("name", LARGE_GROUPS)
+def test_queries_on_large_groups_match_reference_sql(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.1")
+    want = duckdb_connection(folder).execute(reference_sql.load(name)).df()
+    got = getattr(jobs, name)(spark, folder).toPandas()
+    ok, msg = frames_match(got, want)
+    assert len(want) and want.notna().any(axis=None) and ok, f"{name}: {msg}"

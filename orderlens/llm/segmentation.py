@@ -28,6 +28,8 @@ from orderlens.llm.stretches import StretchIds, TextIds
 _SPACE = "▁"
 #: A byte that no piece covers costs so much more than the rarest piece.
 BYTE_PENALTY = 4.0
+#: Ids turned back into text at once.
+DECODED_IDS = 500_000
 
 
 class PieceLattice:
@@ -137,22 +139,28 @@ class PieceLattice:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text that each list of ids spells, without the space that encoding puts first."""
         offsets = ids.offsets.to_numpy()
-        values = ids.values.fill_null(0).to_numpy()[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
+        values = ids.values.fill_null(0).to_numpy()
+        texts, row = [pa.array([], pa.large_string())], 0
+        while row < len(ids):  # in runs of whole lists, so that memory stays small beside the texts
+            stop = min(max(row + 1, int(np.searchsorted(offsets, offsets[row] + DECODED_IDS, "right")) - 1), len(ids))
+            texts.append(self._spell(values[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]))
+            row = stop
+        return pa.concat_arrays(texts).cast(pa.string())
+
+    def _spell(self, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         counts, firsts = self.spelled_counts[values], self.spelled_firsts[values]
         leading = offsets[:-1][np.diff(offsets) > 0]
         leading = leading[(counts[leading] > 0) & (self.spelled[np.minimum(firsts[leading], len(self.spelled) - 1)] == 0x20)]
         counts[leading] -= 1
-        firsts = firsts.copy()
         firsts[leading] += 1
         stops = np.concatenate(([0], np.cumsum(counts)))
         spelled = self.spelled[np.repeat(firsts - stops[:-1], counts) + np.arange(stops[-1])]
-        texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(stops[offsets].astype(np.int64)), pa.py_buffer(spelled))
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(stops[offsets].astype(np.int64)), pa.py_buffer(spelled))
         try:
             texts.validate(full=True)
         except pa.ArrowInvalid:  # ids that don't come from a text can spell broken characters
-            texts = pa.array([x.decode("utf-8", "replace") for x in texts.cast(pa.large_binary()).to_pylist()])
-        return texts.cast(pa.string())
+            texts = pa.array([x.decode("utf-8", "replace") for x in texts.cast(pa.large_binary()).to_pylist()], pa.large_string())
+        return texts
 
 
 @lru_cache(maxsize=1)

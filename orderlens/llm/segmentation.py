@@ -192,7 +192,7 @@ def encode_documents(documents: DataFrame, model: str, best: int = 3, text_col:
             ids.append(text.ids)
             alternatives.append(lattice.text_alternatives(text, best))
         offsets = np.cumsum([len(x) for x in ids]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).view(np.int32)))
         return pa.StructArray.from_arrays([lists, pa.array(alternatives, ways)], ["ids", "best"])
 
     return documents.withColumn(output, encode(F.col(text_col)))

@@ -14,8 +14,8 @@ import pyarrow as pa
 
 from orderlens.llm.words import chunks, hash_spans
 
-#: Stretches are forgotten beyond this number (about 50 to 100 MB in each Python worker).
-KNOWN_STRETCHES = 1_500_000
+#: Stretches are forgotten beyond this number (about 40 MB in each Python worker).
+KNOWN_STRETCHES = 750_000
 
 
 class TextIds(NamedTuple):

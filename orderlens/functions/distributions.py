@@ -1,15 +1,16 @@
 """Distribution functions as JVM-side column expressions.
 
-Spark SQL has no error function, so the normal, chi-square and Student-t
-distributions are evaluated with Apache Commons Math (shipped with Spark)
-through ``reflect``. ``reflect`` is non-deterministic in Catalyst's eyes and
-cannot appear inside an aggregate, so these helpers are applied to already
-aggregated rows (a handful per query), never to unit-level rows.
+The normal distribution is column arithmetic, fit for any number of rows. The
+chi-square and Student-t distributions are evaluated with Apache Commons Math
+(shipped with Spark) through ``reflect``, which is non-deterministic in
+Catalyst's eyes and cannot appear inside an aggregate; those helpers are
+applied to already aggregated rows (a handful per query).
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,42 @@ def _call(cls: str, method: str, *args: Column) -> Column:
     return F.when(guard, call)
 
 
+# Numerators and denominators of W. J. Cody's rational approximations of the error function (1969),
+# highest power first: for |x| up to 0.5, up to 4, and beyond.
+_SMALL = (
+    [1.85777706184603153e-1, 3.16112374387056560e0, 1.13864154151050156e2, 3.77485237685302021e2, 3.20937758913846947e3],
+    [1.0, 2.36012909523441209e1, 2.44024637934444173e2, 1.28261652607737228e3, 2.84423683343917062e3],
+)
+_MIDDLE = (
+    [2.15311535474403846e-8, 5.64188496988670089e-1, 8.88314979438837594e0, 6.61191906371416295e1, 2.98635138197400131e2,
+     8.81952221241769090e2, 1.71204761263407058e3, 2.05107837782607147e3, 1.23033935479799725e3],
+    [1.0, 1.57449261107098347e1, 1.17693950891312499e2, 5.37181101862009858e2, 1.62138957456669019e3,
+     3.29079923573345963e3, 4.36261909014324716e3, 3.43936767414372164e3, 1.23033935480374942e3],
+)
+_LARGE = (
+    [1.63153871373020978e-2, 3.05326634961232344e-1, 3.60344899949804439e-1, 1.25781726111229246e-1,
+     1.60837851487422766e-2, 6.58749161529837803e-4],
+    [1.0, 2.56852019228982242e0, 1.87295284992346725e0, 5.27905102951428412e-1, 6.05183413124413191e-2,
+     2.33520497626869185e-3],
+)
+
+
+def _ratio(x: Column, polynomials: tuple[list[float], list[float]]) -> Column:
+    top, bottom = (reduce(lambda value, c: value * x + F.lit(c), rest, F.lit(first)) for first, *rest in polynomials)
+    return top / bottom
+
+
 def erfc(x: Column) -> Column:
-    return _call(_ERF, "erfc", x)
+    """Complementary error function to about 15 digits, also far into the tail; NULL for NULL."""
+    size = F.abs(x)
+    far = F.lit(1.0) / F.pow(F.greatest(size, F.lit(4.0)), F.lit(2.0))
+    tail = F.exp(-size * size) * F.when(size <= 4.0, _ratio(size, _MIDDLE)).otherwise(
+        (F.lit(1.0 / math.sqrt(math.pi)) - far * _ratio(far, _LARGE)) / F.greatest(size, F.lit(4.0))
+    )
+    return (
+        F.when(size <= 0.5, F.lit(1.0) - x * _ratio(x * x, _SMALL))
+        .when(x > 0, tail).when(x < 0, F.lit(2.0) - tail).otherwise(x)
+    )
 
 
 def norm_cdf(x: Column) -> Column:

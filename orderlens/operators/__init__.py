@@ -11,6 +11,7 @@
     experiment  two-arm tests: sample ratio, z-test, intervals, bootstrap, power, rank test
     inference   t-interval, bootstrap, Welch, effect size, Bayes, fits, KS, power simulation,
                 Simpson pairs and regression to the mean
+    review_model  expected review score of newly delivered orders
     explore     slicing of the slim window orders
     ranks       cumulative counts of distinct values (global ranks without a one-task window)
     quantiles   exact and approximate quantiles

@@ -253,19 +253,12 @@ def clip_to_window(orders: DataFrame, start: str = WINDOW_START, end: str = WIND
 def label_dimensions(orders: DataFrame, state_names: DataFrame) -> DataFrame:
     """Display labels for each order's state and category.
 
-    Labels depend only on the state code and the category, so they are
-    computed once per distinct value and joined back; the per-character
-    title-casing never runs per order row.
+    The category's label is computed on each row, so orders are never shuffled
+    by a key with few values; only the small table of state names is joined.
     """
     names = state_names.groupBy("state_code").agg(F.min("state_name").alias("state_name"))
-    category = F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY))
-    base = orders.select("order_id", "customer_state", category.alias("_category"))
-    categories = base.select("_category").distinct()
-    category_labels = categories.select("_category", category_label(F.col("_category")).alias("category_label"))
-    joined = (
-        base.join(names, F.col("customer_state") == F.col("state_code"), "left")
-        .join(category_labels, "_category", "left")
-    )
+    labelled = orders.select("order_id", "customer_state", category_label(F.col("category")).alias("category_label"))
+    joined = labelled.join(names, F.col("customer_state") == F.col("state_code"), "left")
     state = F.col("customer_state")
     return joined.select(
         "order_id",

@@ -88,7 +88,7 @@ def segment_delta(
     baseline_year: int = 2017,
     incident: list[str] | None = None,
     min_n: int = 100,
-    delta_digits: int | None = None,
+    delta_digits: int = 9,
 ) -> DataFrame:
     """Per segment: mean review in the incident months against the baseline year, worst first.
 
@@ -111,8 +111,8 @@ def segment_delta(
         .filter(F.col("baseline_mean").isNotNull() & F.col("incident_mean").isNotNull() & (F.col("n") >= min_n))
         .withColumn("delta", F.col("incident_mean") - F.col("baseline_mean"))
     )
-    if delta_digits is not None:
-        seg = seg.withColumn("delta", round_half_even(F.col("delta"), delta_digits))
+    # Means summed in another order can differ in the last digit; rounded, a delta equals itself in both uses.
+    seg = seg.withColumn("delta", round_half_even(F.col("delta"), delta_digits))
     med = exact_quantiles(seg, "delta", [0.5], method="aggregate").select(F.col("q0").alias("median_delta"))
     return (
         seg.crossJoin(med)

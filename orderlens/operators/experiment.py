@@ -10,12 +10,13 @@ control, t is treatment; z* is the normal quantile at 1 − α/2.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.distributions import chi2_sf, norm_cdf, norm_ppf_value, norm_sf
 from orderlens.functions.numeric import safe_div
 from orderlens.operators import resample
+from orderlens.operators.funnel import quantile_bin
 from orderlens.operators.quantiles import exact_quantiles
 from orderlens.operators.ranks import cumulative_counts
 
@@ -299,3 +300,35 @@ def experiment_readout(
         "t_lower", "t_upper", "diff_lower", "diff_upper", "power", "mde",
         (F.col("p_value") < alpha).alias("significant"),
     )
+
+
+def experiment_by_engagement(
+    units: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, bands: int = 4, level: float = 0.95
+) -> DataFrame:
+    """Retention difference between the arms per band of rounds played, and a test for equal differences.
+
+    Bands cut the rounds of both arms together at their quantiles; equal values share a band. The test is
+    Cochran's Q over the bands whose difference has a standard error above 0.
+    """
+    arms = _arms(units, control, treatment)
+    edges = exact_quantiles(arms, "sum_gamerounds", [i / bands for i in range(1, bands)])
+    band = quantile_bin(F.col("sum_gamerounds"), [F.col(f"q{i}") for i in range(bands - 1)])
+    counts = arm_counts(arms.crossJoin(edges).withColumn("band", band), control, treatment, by=["band"])
+    p_c, p_t = safe_div(F.col("x_c"), F.col("n_c")), safe_div(F.col("x_t"), F.col("n_t"))
+    rates = counts.select("outcome", "band", "n_c", "n_t", p_c.alias("p_c"), p_t.alias("p_t")).withColumns({
+        "diff": F.col("p_c") - F.col("p_t"),
+        "se": F.sqrt(safe_div(F.col("p_c") * (1 - F.col("p_c")), F.col("n_c")) + safe_div(F.col("p_t") * (1 - F.col("p_t")), F.col("n_t"))),
+    })
+    per_outcome = Window.partitionBy("outcome")  # one row per band
+    w = F.when(F.col("se") > 0, 1 / (F.col("se") * F.col("se")))
+    pooled = rates.withColumn("w", w).withColumn(
+        "pooled", F.try_divide(F.sum(F.col("w") * F.col("diff")).over(per_outcome), F.sum("w").over(per_outcome))
+    )
+    spread = F.col("w") * F.pow(F.col("diff") - F.col("pooled"), F.lit(2.0))
+    tested = pooled.withColumns({"q": F.sum(spread).over(per_outcome), "k": F.count("w").over(per_outcome)})
+    half = F.lit(norm_ppf_value(1 - (1 - level) / 2)) * F.col("se")
+    return tested.select(
+        "outcome", "band", "n_c", "n_t", "p_c", "p_t", "diff",
+        (F.col("diff") - half).alias("lower"), (F.col("diff") + half).alias("upper"),
+        F.when(F.col("k") >= 2, chi2_sf(F.col("q"), (F.col("k") - 1).cast("double"))).alias("heterogeneity_p"),
+    )

@@ -21,7 +21,7 @@ from orderlens.functions.distributions import (
     t_sf_two_sided,
     with_t_quantile,
 )
-from orderlens.functions.numeric import safe_div
+from orderlens.functions.numeric import round_half_even, safe_div
 from orderlens.operators import resample
 from orderlens.operators.diagnose import pearson
 from orderlens.operators.funnel import quantile_bin
@@ -34,6 +34,9 @@ POWER_SETTINGS = [(n, 0.05) for n in range(2, 21)] + [
     (3, a) for a in (0.001, 0.005, 0.01, 0.10, 0.20)
 ]
 
+# Blocks of each group's bootstrap where many groups are resampled at once.
+GROUP_BLOCKS = 2_048
+
 
 def mean_t_interval(
     rated: DataFrame, cols: list[str] | None = None, level: float = 0.95, by: list[str] | None = None
@@ -58,10 +61,13 @@ def mean_t_interval(
     )
 
 
-def bootstrap_mean(rated: DataFrame, cols: list[str] | None = None, reps: int = 2000, seed: int = 42) -> DataFrame:
+def bootstrap_mean(
+    rated: DataFrame, cols: list[str] | None = None, reps: int = 2000, seed: int = 42,
+    by: list[str] | None = None, blocks: int = resample.BLOCKS,
+) -> DataFrame:
     """Percentile bootstrap 95% interval of each column's mean (Efron 1979), Poisson-weighted."""
     cols = cols or ["payment_value", "review_score"]
-    return resample.poisson_bootstrap_means(rated, "order_id", cols, reps, seed)
+    return resample.poisson_bootstrap_means(rated, "order_id", cols, reps, seed, by=by, blocks=blocks)
 
 
 def _groups(rated: DataFrame, value: str = "review_score", by: list[str] | None = None) -> DataFrame:
@@ -136,17 +142,24 @@ def bayes_update(rated: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def positive_values(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
-    return rated.filter(F.col(col) > 0).select(F.col(col).cast("double").alias("x"))
+def positive_values(rated: DataFrame, col: str = "delivery_days", by: list[str] | None = None) -> DataFrame:
+    """The positive values as ``x`` beside their group; rows without a group are left out."""
+    rows = rated.filter(F.col(col) > 0).select(*(by or []), F.col(col).cast("double").alias("x"))
+    return rows.dropna(subset=by) if by else rows
+
 
+def _beside(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """Join two tables of one row per group, or of one row each."""
+    return left.join(right, by) if by else left.crossJoin(right)
 
-def fit_parameters(x: DataFrame) -> DataFrame:
-    """Maximum-likelihood normal and zero-location lognormal parameters of column ``x``. One row.
+
+def fit_parameters(x: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Maximum-likelihood normal and zero-location lognormal parameters of column ``x``. One row per group.
 
     n, mean, sd (population), ln_shape (population sd of ln x), ln_scale (exp of
     the mean of ln x) and the biased skewness, all from one aggregate.
     """
-    return x.agg(
+    return x.groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("x").alias("mean"),
         F.stddev_pop("x").alias("sd"),
@@ -156,23 +169,24 @@ def fit_parameters(x: DataFrame) -> DataFrame:
     )
 
 
-def fit_distributions(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
-    """Normal and zero-location lognormal maximum-likelihood fits, median and biased skewness. One row."""
-    x = positive_values(rated, col)
-    agg = fit_parameters(x)
-    med = exact_quantiles(x, "x", [0.5]).select(F.col("q0").alias("median"))
-    return agg.crossJoin(med).select("n", "mean", "sd", "ln_shape", "ln_scale", "median", "skewness")
+def fit_distributions(rated: DataFrame, col: str = "delivery_days", by: list[str] | None = None) -> DataFrame:
+    """Normal and zero-location lognormal maximum-likelihood fits, median and biased skewness. One row per group."""
+    by = list(by or [])
+    x = positive_values(rated, col, by)
+    med = exact_quantiles(x, "x", [0.5], by).withColumnRenamed("q0", "median")
+    return _beside(fit_parameters(x, by), med, by).select(*by, "n", "mean", "sd", "ln_shape", "ln_scale", "median", "skewness")
 
 
-def ks_statistic(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
+def ks_statistic(rated: DataFrame, col: str = "delivery_days", by: list[str] | None = None) -> DataFrame:
     """Kolmogorov–Smirnov distance of the positive values to each fitted distribution (statistic only)."""
-    x = positive_values(rated, col)
-    fit = fit_parameters(x).select("mean", "sd", "ln_shape", "ln_scale")
-    cum = cumulative_counts(x, "x").crossJoin(fit)
+    by = list(by or [])
+    x = positive_values(rated, col, by)
+    fit = fit_parameters(x, by).select(*by, "mean", "sd", "ln_shape", "ln_scale")
+    cum = _beside(cumulative_counts(x, "x", by), fit, by)
     n = F.col("n").cast("double")
     v = F.col("value").cast("double")
     with_cdf = cum.select(
-        "cum_before", "cum", "n",
+        *by, "cum_before", "cum", "n",
         lognorm_cdf(v, F.col("ln_shape"), F.col("ln_scale")).alias("f_ln"),
         normal_cdf(v, F.col("mean"), F.col("sd")).alias("f_norm"),
     )
@@ -180,31 +194,32 @@ def ks_statistic(rated: DataFrame, col: str = "delivery_days") -> DataFrame:
     def gap(f):
         return F.greatest(F.col("cum") / n - F.col(f), F.col(f) - F.col("cum_before") / n)
 
-    d = with_cdf.select(gap("f_ln").alias("d_ln"), gap("f_norm").alias("d_norm")).agg(
-        F.max("d_ln").alias("d_ln"), F.max("d_norm").alias("d_norm")
-    )
-    return d.selectExpr("stack(2, 'lognormal', d_ln, 'normal', d_norm) as (family, d)")
+    d = with_cdf.groupBy(*by).agg(F.max(gap("f_ln")).alias("d_ln"), F.max(gap("f_norm")).alias("d_norm"))
+    return d.selectExpr(*by, "stack(2, 'lognormal', d_ln, 'normal', d_norm) as (family, d)")
 
 
-def tail_quantiles(rated: DataFrame, col: str = "delivery_days", q: float = 0.95) -> DataFrame:
+def tail_quantiles(
+    rated: DataFrame, col: str = "delivery_days", q: float = 0.95, by: list[str] | None = None
+) -> DataFrame:
     """The q-quantile of the positive values: empirical, lognormal fit and normal fit."""
+    by = list(by or [])
     z = norm_ppf_value(q)
-    x = positive_values(rated, col)
-    emp = exact_quantiles(x, "x", [q]).select(F.col("q0").alias("empirical"))
-    fit = fit_parameters(x)
-    return emp.crossJoin(fit).select(
-        "empirical",
+    x = positive_values(rated, col, by)
+    emp = exact_quantiles(x, "x", [q], by).withColumnRenamed("q0", "empirical")
+    return _beside(emp, fit_parameters(x, by), by).select(
+        *by, "empirical",
         (F.col("ln_scale") * F.exp(F.col("ln_shape") * F.lit(z))).alias("lognormal"),
         (F.col("mean") + F.col("sd") * F.lit(z)).alias("normal"),
     )
 
 
-def daily_dispersion(window_orders: DataFrame) -> DataFrame:
+def daily_dispersion(window_orders: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Orders per calendar day (empty days dropped): days, mean, sample variance and their ratio."""
-    per_day = window_orders.groupBy(F.to_date("order_purchase_timestamp").alias("day")).agg(
+    by = list(by or [])
+    per_day = window_orders.groupBy(*by, F.to_date("order_purchase_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("orders")
     )
-    agg = per_day.agg(
+    agg = per_day.groupBy(*by).agg(
         F.count(F.lit(1)).alias("days"), F.avg("orders").alias("mean"), F.var_samp("orders").alias("variance")
     )
     return agg.withColumn("ratio", safe_div(F.col("variance"), F.col("mean")))
@@ -238,6 +253,34 @@ def daily_orders_vs_poisson(window_orders: DataFrame) -> DataFrame:
     )
 
 
+def inference_by_group(rated: DataFrame, window_orders: DataFrame, group: str = "customer_state") -> DataFrame:
+    """One row per group with rated orders: review interval, delivery-time fits, distances, tails, dispersion.
+
+    Every value is what the operator of that name gives for the group's orders alone. A group without
+    positive delivery times has n_fit 0 and NULL fits, distances and tails.
+    """
+    by = [group]
+    reviews = bootstrap_mean(rated, ["review_score"], by=by, blocks=GROUP_BLOCKS).select(
+        group, F.col("mean").alias("review_mean"), F.col("lower").alias("review_lower"), F.col("upper").alias("review_upper")
+    )
+    x = positive_values(rated, by=by)
+    fits = fit_parameters(x, by).select(group, F.col("n").alias("n_fit"), "ln_shape", "ln_scale")
+    distances = ks_statistic(rated, by=by).groupBy(group).agg(
+        *[F.max(F.when(F.col("family") == f, F.col("d"))).alias(f"ks_{f}") for f in ("lognormal", "normal")]
+    )
+    tails = tail_quantiles(rated, by=by).select(
+        group, F.col("empirical").alias("p95"), F.col("lognormal").alias("p95_lognormal"), F.col("normal").alias("p95_normal")
+    )
+    days = daily_dispersion(window_orders, by).select(group, F.col("ratio").alias("daily_ratio"))
+    out = rated.filter(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("n_rated"))
+    for part in (reviews, fits, distances, tails, days):
+        out = out.join(part, group, "left")
+    return out.select(
+        group, "n_rated", "review_mean", "review_lower", "review_upper", F.coalesce("n_fit", F.lit(0)).alias("n_fit"),
+        "ln_shape", "ln_scale", "ks_lognormal", "ks_normal", "p95", "p95_lognormal", "p95_normal", "daily_ratio",
+    )
+
+
 def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int = 60) -> DataFrame:
     """Histogram density of the positive values beside each fit's average density over the bin."""
     x = positive_values(rated, col)
@@ -369,6 +412,8 @@ def regression_to_mean(
         )
         .filter((F.col("n1") >= min_n) & F.col("p2").isNotNull())
     )
+    # Means summed in another order can differ in the last digit; rounded, a city's mean equals itself in both uses.
+    cities = cities.withColumn("p1", round_half_even(F.col("p1"), 9))
     edges = exact_quantiles(cities, "p1", [k / q for k in range(q + 1)], method="aggregate")
     inner = [F.col(f"q{k}") for k in range(1, q)]
     binned = cities.crossJoin(edges).withColumn("quintile", quantile_bin(F.col("p1"), inner))

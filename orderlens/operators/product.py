@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.numeric import safe_div
+from orderlens.functions.numeric import round_half_even, safe_div
 from orderlens.operators.quantiles import exact_quantiles
 
 # Seller rating bands: right-closed on these edges, with their labels.
@@ -62,6 +62,8 @@ def high_rated_share(sellers: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 def gmv_concentration(sellers: DataFrame, q: float = 0.99) -> DataFrame:
     """Share of GMV held by sellers at or above the interpolated ``q``-quantile of seller GMV."""
+    # Sums taken in another order can differ in the last digit; in whole cents a seller's GMV equals itself.
+    sellers = sellers.withColumn("gmv", round_half_even(F.col("gmv"), 2))
     cut = exact_quantiles(sellers, "gmv", [q]).select(F.col("q0").alias("cut"))
     at_top = F.col("gmv") >= F.col("cut")
     return (

@@ -77,45 +77,56 @@ def bootstrap_proportion_diff(
 BLOCKS = 16_384
 
 
-def _weighted_blocks(seed: int, reps: int, k: int):
-    """Sums over the blocks of a batch, with the weights of every replicate."""
+def _weighted_blocks(seed: int, reps: int, k: int, by: list[str]):
+    """Sums over the blocks of each batch and group, with the weights of every replicate."""
+    names = [f"{x}{i}" for i in range(k) for x in "sw"]
 
-    def draw(batches):
+    def totals(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros((reps, 2 * k))
+        for block, row in zip(rows["block"], rows[names].to_numpy(dtype="float64")):
+            weights = np.random.default_rng([int(seed), int(block)]).poisson(1.0, reps)
+            total += weights[:, None] * row
+        return pd.DataFrame(total, columns=names).assign(rep=np.arange(reps))
+
+    def draw(batches):
         for pdf in batches:
-            sums = pdf.drop(columns="block").to_numpy(dtype="float64")
-            for block, row in zip(pdf["block"], sums):
-                weights = np.random.default_rng([int(seed), int(block)]).poisson(1.0, reps)
-                total += weights[:, None] * row
-        yield pd.DataFrame(total, columns=[f"{x}{i}" for i in range(k) for x in "sw"]).assign(rep=np.arange(reps))
+            for key, rows in pdf.groupby(by, dropna=False) if by else [((), pdf)]:
+                yield totals(rows).assign(**dict(zip(by, key)))
 
     return draw
 
 
 def poisson_bootstrap_means(
-    df: DataFrame, key: str, cols: list[str], reps: int = 2000, seed: int = 42, level: float = 0.95
+    df: DataFrame, key: str, cols: list[str], reps: int = 2000, seed: int = 42, level: float = 0.95,
+    by: list[str] | None = None, blocks: int = BLOCKS,
 ) -> DataFrame:
     """Percentile bootstrap interval of the mean of each column (Poisson-weighted blocks).
 
-    Returns one row per column: metric, mean (the exact sample mean), lower, upper.
+    Returns one row per group and column: by…, metric, mean (the exact sample mean), lower, upper. A
+    group's rows depend on no other group. Rows with a NULL in ``by`` are left out.
     """
+    by = list(by or [])
+    for b in by:
+        df = df.filter(F.col(b).isNotNull())
     k = len(cols)
     values = [F.col(c).cast("double") for c in cols]
     sums = [x for i, v in enumerate(values) for x in (F.coalesce(F.sum(v), F.lit(0.0)).alias(f"s{i}"), F.count(v).cast("double").alias(f"w{i}"))]
-    blocks = df.groupBy(F.pmod(F.xxhash64(F.col(key)), F.lit(BLOCKS)).alias("block")).agg(*sums)
-    fields = ", ".join(f"{x}{i} double" for i in range(k) for x in "sw")
+    blocked = df.groupBy(*by, F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).alias("block")).agg(*sums)
+    fields = ", ".join([*(f"{x}{i} double" for i in range(k) for x in "sw"), "rep long", *(f"{b} {df.schema[b].dataType.simpleString()}" for b in by)])
     replicates = (
-        blocks.mapInPandas(_weighted_blocks(seed, reps, k), f"{fields}, rep long")
-        .groupBy("rep").agg(*[F.try_divide(F.sum(f"s{i}"), F.sum(f"w{i}")).alias(f"m{i}") for i in range(k)])
+        blocked.mapInPandas(_weighted_blocks(seed, reps, k, by), fields)
+        .groupBy(*by, "rep").agg(*[F.try_divide(F.sum(f"s{i}"), F.sum(f"w{i}")).alias(f"m{i}") for i in range(k)])
     )
     alpha = (1.0 - level) / 2.0
-    tails = replicates.agg(*[F.percentile(f"m{i}", [alpha, 1.0 - alpha]).alias(f"t{i}") for i in range(k)])
-    means = df.agg(*[F.avg(v).alias(f"mean{i}") for i, v in enumerate(values)])
+    tails = replicates.groupBy(*by).agg(*[F.percentile(f"m{i}", [alpha, 1.0 - alpha]).alias(f"t{i}") for i in range(k)])
+    means = df.groupBy(*by).agg(*[F.avg(v).alias(f"mean{i}") for i, v in enumerate(values)])
     stack = ", ".join(f"'{c}', mean{i}, get(t{i}, 0), get(t{i}, 1)" for i, c in enumerate(cols))
-    return means.crossJoin(tails).selectExpr(f"stack({k}, {stack}) as (metric, mean, lower, upper)")
+    both = means.join(tails, by) if by else means.crossJoin(tails)
+    return both.selectExpr(*by, f"stack({k}, {stack}) as (metric, mean, lower, upper)")
 
 
-LOOKUP_CHUNK = 64
+# A pool's rank positions are looked up by so many equal cells.
+LOOKUP_CELLS = 1_024
 
 
 def draw_with_replacement(
@@ -125,9 +136,9 @@ def draw_with_replacement(
 
     Returns n, rep, group, j, value. A draw picks a uniform rank position k in
     [0, N_group) from a hash and takes the value whose cumulative-count
-    interval holds k. Intervals are cut into chunks of ``LOOKUP_CHUNK``
-    positions so the lookup is an equi-join on (group, chunk) plus a range
-    filter, with at most ``LOOKUP_CHUNK`` candidates per draw.
+    interval holds k. The pool's positions are cut into ``LOOKUP_CELLS`` equal
+    cells, so the lookup is an equi-join on (group, cell) plus a range filter,
+    and its table has one row per distinct value and at most one more per cell.
     """
     spark = pools.sparkSession
     dist = cumulative_counts(pools, value_col, by=[group_col])
@@ -142,24 +153,21 @@ def draw_with_replacement(
     )
     u = hashed_uniform(seed, F.col("n"), F.col("rep"), F.col(group_col).cast("string"), F.col("j"))
     grid = grid.withColumn("k", F.floor(u * F.col("pool_size")).cast("long")).withColumn(
-        "chunk", F.floor(F.col("k") / LOOKUP_CHUNK).cast("long")
+        "cell", F.expr(f"k * {LOOKUP_CELLS} div pool_size")
     )
-    chunks = dist.select(
+    cells = dist.select(
         F.col(group_col).alias("_g"),
         "value",
         "cum_before",
         "cum",
         F.explode(
-            F.sequence(
-                F.floor(F.col("cum_before") / LOOKUP_CHUNK).cast("long"),
-                F.floor((F.col("cum") - 1) / LOOKUP_CHUNK).cast("long"),
-            )
-        ).alias("_chunk"),
+            F.expr(f"sequence(cum_before * {LOOKUP_CELLS} div n, (cum - 1) * {LOOKUP_CELLS} div n)")
+        ).alias("_cell"),
     )
     joined = grid.join(
-        chunks,
-        (grid[group_col] == chunks["_g"]) & (grid["chunk"] == chunks["_chunk"])
-        & (grid["k"] >= chunks["cum_before"]) & (grid["k"] < chunks["cum"]),
+        cells,
+        (grid[group_col] == cells["_g"]) & (grid["cell"] == cells["_cell"])
+        & (grid["k"] >= cells["cum_before"]) & (grid["k"] < cells["cum"]),
         "inner",
     )
     return joined.select("n", "rep", F.col(group_col), "j", F.col("value").cast("double").alias("value"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numeric import days_between, round_half_even, safe_div
+from orderlens.functions.numeric import days_between, month_start, round_half_even, safe_div
 from orderlens.operators.quantiles import exact_quantiles
 
 
@@ -278,3 +278,47 @@ def trailing_active_buyers(window_orders: DataFrame, days: int = 90, true_window
     return spine.join(active, "month", "left").select(
         "month", F.coalesce("active_buyers", F.lit(0)).cast("long").alias("active_buyers")
     )
+
+
+def seller_cohorts(order_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Sellers by the month of their first sale: how many sell in later months, and for how much.
+
+    A sale is a line of a known order, whatever its status. Lines are summed per seller and month before
+    anything meets on the seller, so a seller with a large share of all lines is a few dozen rows there.
+    """
+    months = purchase_orders.groupBy("order_id").agg(F.min(month_start("order_purchase_timestamp")).alias("month"))
+    sales = (
+        order_lines.join(months, "order_id").groupBy("seller_id", "month").agg(F.sum("price").alias("gmv"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("seller_id")))
+    )
+    index = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cells = sales.groupBy("cohort_month", index.cast("int").alias("month_index")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("gmv").alias("gmv")
+    )
+    size = F.max(F.when(F.col("month_index") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "month_index", "active", "cohort_size",
+        safe_div(F.col("active"), F.col("cohort_size")).alias("retention"), "gmv",
+    )
+
+
+def late_first_order_leak(orders: DataFrame) -> DataFrame:
+    """Repeat rate and later spend of people by whether their first order came late.
+
+    A person's first order is the earliest purchase, ties to the smallest order id; it must be delivered
+    with known lateness. gmv_leak is what the group would have spent more at the on-time group's later spend.
+    """
+    spend = F.coalesce("payment_value", F.lit(0.0))
+    first = F.min_by(
+        F.struct((F.col("is_delivered") & F.col("is_late").isNotNull()).alias("known"), "is_late", spend.alias("spend")),
+        F.struct("order_purchase_timestamp", "order_id"),
+    )
+    people = _people_orders(orders).groupBy("customer_unique_id").agg(
+        first.alias("first"), F.count(F.lit(1)).alias("n"), F.sum(spend).alias("spend")
+    )
+    groups = people.filter("first.known").groupBy(F.col("first.is_late").alias("first_late")).agg(
+        F.count(F.lit(1)).alias("people"), F.avg((F.col("n") > 1).cast("int")).alias("repeat_rate"),
+        F.avg(F.when(F.col("n") > 1, F.col("spend") - F.col("first.spend")).otherwise(0.0)).alias("later_spend"),
+    )
+    on_time = F.max(F.when(~F.col("first_late"), F.col("later_spend"))).over(Window.partitionBy())  # two rows at most
+    return groups.withColumn("gmv_leak", F.col("people") * (on_time - F.col("later_spend")))

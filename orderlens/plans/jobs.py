@@ -26,9 +26,11 @@ from orderlens.operators import (
     quality,
     quantiles,
     retention,
+    review_model,
 )
 from orderlens.plans import pipeline, readouts
 from orderlens.sources import export
+from orderlens.streaming import guardrail
 from orderlens.streaming import monthly as monthly_stream
 from orderlens.plans.context import OrderData
 from orderlens.sources.curated import output_root, read_curated, source_digest, write_table
@@ -579,3 +581,32 @@ def export_slim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = monthly_stream.state_root_for(output_root(spark), data_dir)
     return monthly_stream.monthly_metrics_stream(spark, data_dir, root)
+
+
+def on_time_guardrail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guardrail.on_time_guardrail_stream(spark, data_dir, guardrail.guardrail_root_for(output_root(spark), data_dir))
+
+
+# Sellers, first impressions and predictions ------------------------------------
+
+
+def seller_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = OrderData.shared(spark, data_dir).raw
+    return retention.seller_cohorts(raw.order_lines, raw.purchase_orders)
+
+
+def late_first_order_leak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.late_first_order_leak(OrderData.shared(spark, data_dir).orders)
+
+
+def experiment_by_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.experiment_by_engagement(OrderData.shared(spark, data_dir).experiment)
+
+
+def inference_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData.shared(spark, data_dir)
+    return inference.inference_by_group(d.rated, d.window_orders)
+
+
+def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_model.predict_review_scores(OrderData.shared(spark, data_dir).window_orders)

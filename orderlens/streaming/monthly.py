@@ -26,6 +26,9 @@ Product and category lookups are read as batch tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +48,16 @@ def stream_pattern(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+def landed_or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` finds, or None where its folder does not exist yet; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class MonthlyMetricsStream:
     """Bronze copies, checkpoints and the month-partitioned result under ``state_root``."""
 
@@ -73,14 +86,10 @@ class MonthlyMetricsStream:
 
     def _bronze(self, name: str) -> DataFrame | None:
         """The landed rows of one table, with its partition columns batch and order_month."""
-        try:
-            return (
-                self.spark.read.schema(self._landed_schema(name, True))
-                .option("basePath", self.bronze_path(name))
-                .parquet(self.bronze_path(name))
-            )
-        except Exception:  # nothing landed yet for this table
-            return None
+        path = self.bronze_path(name)
+        return landed_or_none(
+            lambda: self.spark.read.schema(self._landed_schema(name, True)).option("basePath", path).parquet(path)
+        )
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
@@ -179,9 +188,9 @@ class MonthlyMetricsStream:
 
     def result(self) -> DataFrame:
         """The current monthly result table, in the batch table's column order."""
-        try:
-            df = self.spark.read.parquet(self.result_path)
-        except Exception:  # no month computed yet
+        schema = T.StructType([*schemas.MONTHLY_METRICS.fields[1:], schemas.MONTHLY_METRICS.fields[0]])
+        df = landed_or_none(lambda: self.spark.read.schema(schema).parquet(self.result_path))
+        if df is None:
             return self.spark.createDataFrame([], schemas.MONTHLY_METRICS)
         return df.select(
             F.col("order_month").cast("date").alias("order_month"),

@@ -71,6 +71,11 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     return out
 
 
+def _slices(rows: np.ndarray, size: int = 1_000) -> Iterator[np.ndarray]:
+    """Runs of rows short enough that their kernel features take little memory."""
+    return (rows[i : i + size] for i in range(0, len(rows), size))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Standardisation, Fourier features, ridge weights and the calibration's steps."""
@@ -89,7 +94,8 @@ class QualityModel:
         return np.hstack([np.cos(standard @ directions + phases), np.ones((len(standard), 1))])
 
     def raw_scores(self, statistics: np.ndarray) -> np.ndarray:
-        return np.clip(self.features(statistics) @ self.weights, -1, 2)
+        parts = [self.features(rows) @ self.weights for rows in _slices(statistics)]
+        return np.clip(np.concatenate([np.zeros(0), *parts]), -1, 2)
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         raw = self.raw_scores(statistics)
@@ -143,9 +149,9 @@ def fit_quality(
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, size + 1))
         for batch in batches:
-            if len(batch):
-                x = start.features(np.stack(batch["s"].to_numpy()))
-                total += x.T @ np.column_stack((x, batch["label"]))
+            for rows in _slices(batch):
+                x = start.features(np.stack(rows["s"].to_numpy()))
+                total += x.T @ np.column_stack((x, rows["label"]))
         yield pd.DataFrame(total, columns=names).assign(row=np.arange(size))
 
     fitted = rows.where(~F.col("calibrates")).select("s", "label")

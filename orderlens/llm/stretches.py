@@ -16,6 +16,8 @@ from orderlens.llm.words import chunks, hash_spans
 
 #: Stretches are forgotten beyond this number (about 40 MB in each Python worker).
 KNOWN_STRETCHES = 750_000
+#: Bytes of text looked up at once: new stretches are sorted into the known ones once for each run.
+RUN_BYTES = 2_000_000
 
 
 class TextIds(NamedTuple):
@@ -56,7 +58,7 @@ class StretchIds:
 
     def __call__(self, texts: pa.Array) -> Iterator[TextIds]:
         """The ids of each text, in order; null and empty texts have none."""
-        for _, data, offsets in chunks(texts):
+        for _, data, offsets in chunks(texts, RUN_BYTES):
             starts = np.unique(np.concatenate((offsets[:-1][np.diff(offsets) > 0], self.cuts(data))))
             ends = np.append(starts[1:], len(data))[: len(starts)]
             distinct, first, inverse = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)

@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; a longer single text is handled alone.
-CHUNK_BYTES = 2_000_000
+#: Bytes of text handled at once (each takes about 60 bytes of memory); a longer single text is handled alone.
+CHUNK_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

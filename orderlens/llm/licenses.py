@@ -1,9 +1,10 @@
 """Licence notices in texts: known phrases, and an exact set-similarity join with notice templates.
 
-A line of a text matches a template when it holds at least a given share of the template's words.
-The join is exact and looks at few lines: with the words of all templates ordered by how rare they
-are in the whole corpus, a line that reaches the share must hold one of a template's first (rarest)
-words, have enough words, and have enough of them left after the first one in common.
+A stretch of a text matches a template when it holds at least a given share of the template's words
+and is not much longer than the template. Line ends don't matter, so wrapped notices match too.
+The join is exact and looks at few stretches: with the words of all templates ordered by how rare
+they are in the whole corpus, a stretch that reaches the share must hold one of a template's first
+(rarest) words, have enough words, and have enough of them left after the first one in common.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ TEMPLATES = [
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 CONTAINMENT = 0.9
+#: A notice may be longer than its template by this share of the template's words, and by so many words at least.
+SLACK_SHARE, SLACK_WORDS = 0.5, 8
 
 
 def _hashes(phrase: str) -> np.ndarray:
@@ -79,23 +82,26 @@ class TemplateIndex:
         self.vocabulary = vocabulary
         self.order = np.argsort(np.argsort(frequencies, kind="stable"))
         self.templates = []
+        self.widths: list[int] = []
         self.by_word: dict[int, list[int]] = {}
         for label, text in templates:
-            words = sorted({int(self.order[i]) for i in np.searchsorted(vocabulary, _hashes(text))})
+            hashes = _hashes(text)
+            words = sorted({int(self.order[i]) for i in np.searchsorted(vocabulary, hashes)})
             needed = math.ceil(containment * len(words) - 1e-9)
             for word in words[: len(words) - needed + 1]:
                 self.by_word.setdefault(word, []).append(len(self.templates))
             self.templates.append((label, {w: i for i, w in enumerate(words)}, needed))
+            self.widths.append(len(hashes) + max(SLACK_WORDS, math.ceil(SLACK_SHARE * len(hashes))))
         self.prefix = np.zeros(len(vocabulary), bool)
         self.prefix[[i for i, o in enumerate(self.order) if int(o) in self.by_word]] = True
 
-    def matches(self, line: list[int]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of the templates that a line with these known words reaches."""
+    def _reached(self, line: list[int]) -> Iterator[tuple[int, int]]:
+        """(template, number of its words) for the templates that these known words reach, wherever they stand."""
         words = sorted(set(line))
         tried = set()
         for position, word in enumerate(words):
             for k in self.by_word.get(word, ()):
-                label, places, needed = self.templates[k]
+                _, places, needed = self.templates[k]
                 if k in tried or len(words) < needed:
                     continue
                 tried.add(k)
@@ -103,7 +109,43 @@ class TemplateIndex:
                     continue
                 common = sum(w in places for w in words)
                 if common >= needed:
-                    yield label, common / len(places)
+                    yield k, common
+
+    def matches(self, line: list[int]) -> Iterator[tuple[str, float]]:
+        """(label, containment) of the templates that a line with these known words reaches."""
+        for k, common in self._reached(line):
+            label, places, _ = self.templates[k]
+            yield label, common / len(places)
+
+    def notices(self, known: list[int], at: list[int]) -> Iterator[tuple[int, str, float]]:
+        """(place, label, containment) of the notices among known words that stand at the places ``at``.
+
+        Of stretches that overlap and match the same template, the best one counts.
+        """
+        for k, _ in self._reached(known):
+            label, words, needed = self.templates[k]
+            own = [(place, word) for place, word in zip(at, known) if word in words]
+            inside: dict[int, int] = {}
+            first = 0
+            best = (0, 0, -1)  # words in common, first and last place
+            for place, word in own:
+                inside[word] = inside.get(word, 0) + 1
+                while place - own[first][0] >= self.widths[k] or inside[own[first][1]] > 1:
+                    left = own[first][1]
+                    inside[left] -= 1
+                    if not inside[left]:
+                        del inside[left]
+                    first += 1
+                if len(inside) < needed:
+                    continue
+                start = own[first][0]
+                if best[0] and start > best[2]:
+                    yield best[1], label, best[0] / len(words)
+                    best = (0, 0, -1)
+                if len(inside) > best[0]:
+                    best = (len(inside), start, place)
+            if best[0]:
+                yield best[1], label, best[0] / len(words)
 
 
 def _scan(index: TemplateIndex, phrases: dict[str, str]):
@@ -136,14 +178,18 @@ def _scan(index: TemplateIndex, phrases: dict[str, str]):
             rare = np.flatnonzero(hits & index.prefix[at])
             if not len(rare):
                 continue
-            ends = np.unique(np.concatenate((np.flatnonzero(words.data == 10), words.text_offsets)))
-            lines = np.unique(np.searchsorted(ends, words.starts[rare], "right"))
-            firsts = np.searchsorted(words.starts, ends[lines - 1])
-            lasts = np.searchsorted(words.starts, ends[lines])
-            for first, last in zip(firsts, lasts):
-                inside = first + np.flatnonzero(hits[first:last])
-                for label, score in index.matches(index.order[at[inside]].tolist()):
-                    add(first, label, False, score)
+            # Every notice lies within reach of a rare word; what overlaps is looked at once.
+            reach = max(index.widths)
+            row = np.searchsorted(words.offsets, rare, "right") - 1
+            apart = np.flatnonzero((np.diff(rare) >= 2 * reach) | (np.diff(row) > 0))
+            opening, closing = np.append(0, apart + 1), np.append(apart, len(rare) - 1)
+            firsts = np.maximum(rare[opening] - reach + 1, words.offsets[row[opening]])
+            lasts = np.minimum(rare[closing] + reach, words.offsets[row[closing] + 1])
+            places = np.flatnonzero(hits)
+            for first, last in zip(np.searchsorted(places, firsts), np.searchsorted(places, lasts)):
+                inside = places[first:last]
+                for word, label, score in index.notices(index.order[at[inside]].tolist(), inside.tolist()):
+                    add(word, label, False, score)
         return pa.StructArray.from_arrays([pa.array(counts), pa.array(notices, pa.list_(notice))], ["n_words", "notices"])
 
     return scan
@@ -155,8 +201,8 @@ def find_licenses(
 ) -> DataFrame:
     """``documents`` with a struct column of the number of words and the licence notices of each text.
 
-    Each notice has its label, the word it starts at (from 0; for a template the first word of the
-    line), whether a phrase or a template found it, and the share of the words found. Words are
+    Each notice has its label, the word it starts at (from 0; for a template the first of its words
+    there), whether a phrase or a template found it, and the share of the words found. Words are
     ASCII letters and digits, A-Z counting as a-z, and all characters beyond ASCII. Null and empty
     texts have no words and no notices. Templates are a small list that every task holds.
     """

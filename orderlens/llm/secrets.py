@@ -1,20 +1,20 @@
 """Secrets in texts, also where they hide under layers of encoding.
 
 A worklist starts with the text itself. Each layer is scanned for secrets and then unwrapped:
-percent escapes and Unicode escapes over the whole layer, base64 runs one by one, and compressed
-data inside them. What comes out is a new layer, scanned in turn, until nothing new appears. Every
+percent escapes and Unicode escapes over the whole layer, base64 runs one by one and joined where
+they are wrapped over several lines, and compressed data inside them. What comes out is a new layer, scanned in turn, until nothing new appears. Every
 span found is mapped back through its layers to the place in the original text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,9 @@ _HEX_BYTES = bytes(120 if x in b"0123456789abcdef" else 32 for x in range(256))
 
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_BYTES = bytes(120 if x in b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-" else 32 for x in range(256))
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: Runs that go on from the end of a line at the start of the next one, indented or quoted or not.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+(?:\r\n?|\n)[ \t>]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f�]")
 #: Compressed data is read in windows of so many bytes, which overlap by the second number.
@@ -104,17 +107,42 @@ def _inflated(data: bytes) -> Iterator[bytes]:
             return
 
 
+def _joined(text: str) -> Iterator[tuple[str, int, int]]:
+    """(characters, start, end) of base64 runs wrapped over several lines.
+
+    Wrapped lines are equally long, but the first may begin later and the last may end sooner.
+    Words on lines around them look like base64 too, so each such stretch is tried by itself,
+    besides all lines together for those wrapped unevenly.
+    """
+    for m in _WRAPPED.finditer(text):
+        lines = [x.span() for x in _BASE64_LINE.finditer(text, *m.span())]
+        widths = [end - start for start, end in lines]
+        if max(widths) < 16:
+            continue
+        stretches = {(0, len(lines))}
+        first = 0
+        while first < len(lines):
+            last = first + 1
+            while last < len(lines) and widths[last] == widths[first]:
+                last += 1
+            stop = last + (last < len(lines) and widths[last] < widths[first])
+            stretches.update((a, stop) for a in (first, first - 1) if a >= 0 and stop - a > 1)
+            first = last
+        for a, b in sorted(stretches):
+            if max(widths[a:b]) >= 16:
+                yield "".join(text[x:y] for x, y in lines[a:b]), lines[a][0], m.end() if b == len(lines) else lines[b - 1][1]
+
+
 def _unpacked(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
     """The texts inside base64 runs, compressed or not."""
     if b"x" * 16 not in text.encode("utf-8", "replace").translate(_BASE64_BYTES):
         return
-    for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        span = locate(*m.span())
+    for run, start, end in chain(((m[0], *m.span()) for m in _BASE64.finditer(text)), _joined(text)):
+        run = run.rstrip("=").replace("-", "+").replace("_", "/")
+        if len(run) % 4 == 1:  # the last character belongs to what follows
+            run = run[:-1]
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+        span = locate(start, end)
         compressed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
         for part in _inflated(data) if compressed else [data]:
             inner = part.decode("utf-8", "replace")

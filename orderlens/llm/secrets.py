@@ -36,7 +36,6 @@ _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 #: Runs that go on from the end of a line at the start of the next one, indented or quoted or not.
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+(?:\r\n?|\n)[ \t>]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f�]")
 #: Compressed data is read in windows of so many bytes, which overlap by the second number.
 WINDOW_BYTES, OVERLAP_BYTES = 1 << 20, 1 << 12
 
@@ -145,9 +144,7 @@ def _unpacked(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
         span = locate(start, end)
         compressed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
         for part in _inflated(data) if compressed else [data]:
-            inner = part.decode("utf-8", "replace")
-            if compressed or not _CONTROL.search(inner):
-                yield inner, lambda start, end, span=span: span
+            yield part.decode("utf-8", "replace"), lambda start, end, span=span: span
 
 
 def layered_secrets(text: str) -> set[tuple[str, int, int]]:

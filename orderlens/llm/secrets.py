@@ -36,7 +36,9 @@ _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 #: Runs that go on from the end of a line at the start of the next one, indented or quoted or not.
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+(?:\r\n?|\n)[ \t>]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-#: Compressed data is read in windows of so many bytes, which overlap by the second number.
+#: Read backwards from the end of a window: the encoded run, wrapped or not, that may go on after it.
+_OPEN_RUN = re.compile(rb"[ \t]*+[A-Za-z0-9+/_=%\\-]*+(?:[ \t>]*+[\r\n]++[ \t]*+[A-Za-z0-9+/_=%\\-]++)*+")
+#: Compressed data is read in windows of so many bytes, which overlap by the second number at least.
 WINDOW_BYTES, OVERLAP_BYTES = 1 << 20, 1 << 12
 
 Locate = Callable[[int, int], tuple[int, int]]
@@ -91,17 +93,22 @@ def _unescaped(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
 
 
 def _inflated(data: bytes) -> Iterator[bytes]:
-    """The content of zlib or gzip data in overlapping windows, so that memory stays bounded."""
+    """The content of zlib or gzip data in overlapping windows.
+
+    An encoded run that a window's end cuts is in the next window from its start. So memory is
+    bounded by the longest such run. Windows grow with it, which keeps the time linear.
+    """
     stream, before = zlib.decompressobj(47), b""
     while not stream.eof:
         try:
-            window = stream.decompress(data, WINDOW_BYTES)
+            window = stream.decompress(data, max(WINDOW_BYTES, len(before)))
         except zlib.error:
             return
         data = stream.unconsumed_tail
         if window:
-            yield before + window
-            before = window[-OVERLAP_BYTES:]
+            window = before + window
+            yield window
+            before = window[-max(OVERLAP_BYTES, _OPEN_RUN.match(window[::-1]).end()) :]
         elif not data:
             return
 

@@ -13,7 +13,9 @@ nothing by being put there for good. Best fit, longest pieces first, places the
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -41,13 +43,35 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def token_ids(vocabulary: str) -> StretchIds:
-    """The tokenizer of a byte-level BPE rank file, once in each process."""
+    """The tokenizer of a byte-level BPE rank file, once in each process.
+
+    Tokens added to the vocabulary, such as an end of text, are in the JSON file of the same name.
+    Where a text holds one literally, it is one id.
+    """
     import tiktoken
 
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return StretchIds(lambda stretch: (encode(stretch), ()), _word_starts)
+    with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as description:
+        added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
+    encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    literal = re.compile(b"|".join(re.escape(token.encode()) for token in sorted(added, key=len, reverse=True)) or b"(?!)")
+
+    def encode(stretch: str) -> tuple[list[int], tuple]:
+        if any(token in stretch for token in added):
+            return encoding.encode(stretch, allowed_special="all"), ()
+        return encoding.encode_ordinary(stretch), ()
+
+    def cuts(data: np.ndarray) -> np.ndarray:
+        """Word starts, but none in an added token or at the space before it, which belongs to the spaces ahead."""
+        starts = _word_starts(data)
+        keep = np.ones(len(starts), bool)
+        for m in literal.finditer(data.tobytes()):
+            first, last = np.searchsorted(starts, (m.start() - 1, m.end()))
+            keep[first:last] = False
+        return starts[keep]
+
+    return StretchIds(encode, cuts)
 
 
 def _pieces(vocabulary: str, capacity: int, end_id: int):
@@ -168,7 +192,7 @@ def pack_documents(
     """Pack the token ids of all documents, each followed by ``end_id``, into sequences of ``capacity`` ids.
 
     ``vocabulary`` is the path of a rank file of a byte-level BPE tokenizer that every worker can
-    read. Only documents longer than a sequence are cut: into full pieces, of which the first may
+    read, with its JSON file beside it. Only documents longer than a sequence are cut: into full pieces, of which the first may
     be shorter. Returns one row per piece: the id as ``doc_id``, ``piece`` (from 0), ``start`` (ids
     of the document before it), ``length``, ``ids_crc32`` (of its ids as little-endian unsigned
     32-bit numbers), ``sequence_id`` and ``offset``. Pieces fill a sequence from 0 without gaps.

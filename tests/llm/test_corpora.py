@@ -107,6 +107,19 @@ def test_packing_loses_nothing_and_fills_sequences(spark):
     assert rows["sequence_id"].nunique() <= 1.02 * -(-rows["length"].sum() // 64) + 1
 
 
+def test_added_tokens_in_a_text_are_one_id():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    random.seed(4)
+    parts = ["<|endoftext|>", "<|endoftext|>", " ", "  ", "\n", "a", " b", "<|endof", "text|>", "é", "<|", "12"]
+    texts = ["a <|endoftext|> b", "a  <|endoftext|>  b", *("".join(random.choices(parts, k=random.randint(1, 12))) for _ in range(3000))]
+    for text, got in zip(texts, packing.token_ids(packing.vocabulary_path())(pa.array(texts)), strict=True):
+        assert got.ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 50256 in tokenizer.encode(texts[0], add_special_tokens=False).ids
+
+
 def test_stretches_may_be_forgotten_at_any_time(monkeypatch):
     import pyarrow as pa
 

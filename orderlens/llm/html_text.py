@@ -4,7 +4,8 @@ The standard library's parser streams over a page and cuts it into blocks: what
 start on a new line. Every block has a ratio of text to tags. Smoothed with a Gaussian, high ratios
 cluster where the article is; the element that holds that cluster is the article, and all of its
 blocks stay, short ones too. Parts that say what they are (menus, forms, adverts, comments and the
-like) never count.
+like) don't count. Where only a class or id says so, an element with most of the page's dense text
+counts nevertheless: it is the article, and the name tells of something beside it.
 """
 
 from __future__ import annotations
@@ -39,25 +40,39 @@ _SKIPPED_NAMES = frozenset(
     "banner cookie cookies consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login share sharing social "
     "breadcrumb breadcrumbs pagination pager related recommended comment comments disqus respond replies widget toolbar search".split()
 )
+#: Those of parts that are often dense text themselves.
+_WORDY_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notification alert "
+    "popup modal overlay newsletter subscribe subscription comment comments disqus respond replies".split()
+)
 _WHOLE_PAGE = frozenset(("html", "body", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A named element with more than the first share of the dense text counts. A wordy one also needs the second
+#: share of its own and all unnamed text, unless it holds the page's heading.
+NAMED_SHARE, WORDY_SHARE = 0.5, 0.9
 
 
 class _PageBlocks(HTMLParser):
-    """Blocks of a page: (text, number of tags, containers from outside in), skipped parts with empty text."""
+    """Blocks of a page: (parts of text, number of tags, containers from outside in), skipped parts without text.
+
+    Each part of text comes with the elements around it whose class or id names a part around the
+    article, as indices of ``wordy``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, container
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, skipped, container, named
         self.containers: list[int] = []
         self.names: list[str] = []
-        self.skipping = self.tags = 0
-        self.parts: list[str] = []
+        self.skipping = self.tags = self.headings = 0
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
+        self.named: tuple[int, ...] = ()
+        self.wordy: list[bool] = []
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text or self.tags:
-            self.blocks.append((text, self.tags, tuple(self.containers)))
+        if self.parts or self.tags:
+            self.blocks.append((self.parts, self.tags, tuple(self.containers)))
         self.parts, self.tags = [], 0
 
     @staticmethod
@@ -69,22 +84,35 @@ class _PageBlocks(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         if "hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in _SKIPPED_ROLES:
             return True
-        if re.search(r"display\s*:\s*none", values.get("style", ""), re.IGNORECASE):
-            return True
+        return bool(re.search(r"display\s*:\s*none", values.get("style", ""), re.IGNORECASE))
+
+    def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """The words in class and id that name a part around the article; headings and paragraphs are none."""
+        if not attrs or tag in _WHOLE_PAGE or tag in _HEADINGS or tag == "p" or self.headings:
+            return frozenset()
+        values = {name: value or "" for name, value in attrs}
         names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{values.get('class', '')} {values.get('id', '')}").lower()
-        return not _SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
+        return _SKIPPED_NAMES.intersection(re.split(r"[^a-z0-9]+", names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in _SKIPPED:
             self._end_block()
         self.tags += 1
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", ()))
         if tag in _VOID:
             return
         skips, container = self._skips(tag, attrs), tag in _CONTAINERS
-        self.open.append((tag, skips, container))
+        names = self._names(tag, attrs)
+        self.open.append((tag, skips, container, bool(names)))
         self.skipping += skips
+        self.headings += tag in _HEADINGS
+        if tag in ("h1", "main"):
+            for k in self.named:
+                self.wordy[k] = False
+        if names:
+            self.named += (len(self.wordy),)
+            self.wordy.append(not _WORDY_NAMES.isdisjoint(names))
         if container:
             self.containers.append(len(self.names))
             self.names.append(tag)
@@ -102,17 +130,49 @@ class _PageBlocks(HTMLParser):
         if at is None:
             return
         # An inline element left open doesn't end the block elements around it.
-        if tag not in _BLOCKS and tag not in _SKIPPED and any(t in _BLOCKS for t, _, _ in self.open[at + 1 :]):
+        if tag not in _BLOCKS and tag not in _SKIPPED and any(t in _BLOCKS for t, *_ in self.open[at + 1 :]):
             return
-        for _, skips, container in self.open[at:]:
+        for opened, skips, container, named in self.open[at:]:
             self.skipping -= skips
+            self.headings -= opened in _HEADINGS
+            if named:
+                self.named = self.named[:-1]
             if container:
                 self.containers.pop()
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
-            self.parts.append(data)
+            self.parts.append((data, self.named))
+
+
+def _dense(texts: list[str], tags: list[int]) -> np.ndarray:
+    """Which blocks belong to a text region."""
+    ratios = np.array([len(text) / max(n, 1) for text, n in zip(texts, tags)])
+    reach = np.arange(-3, 4)
+    kernel = np.exp(-((reach / SMOOTHING) ** 2) / 2)
+    smooth = np.convolve(np.pad(ratios, 3), kernel / kernel.sum(), "valid")
+    return smooth >= min(REGION_SHARE * ratios.std(), smooth.max())
+
+
+def _around(page: _PageBlocks) -> set[int]:
+    """The named elements that are indeed parts around the article."""
+    around = set(range(len(page.wordy)))
+    if not any(named for parts, _, _ in page.blocks for _, named in parts):
+        return around
+    texts = [" ".join("".join(part for part, _ in parts).split()) for parts, _, _ in page.blocks]
+    inside, total, unnamed = dict.fromkeys(around, 0), 0, 0
+    for (parts, _, _), dense in zip(page.blocks, _dense(texts, [tags for _, tags, _ in page.blocks])):
+        for part, named in parts:
+            size = len(part.strip())
+            unnamed += 0 if named else size
+            total += size if dense else 0
+            for k in named if dense else ():
+                inside[k] += size
+    return {
+        k for k in around
+        if inside[k] <= NAMED_SHARE * total or page.wordy[k] and inside[k] < WORDY_SHARE * (inside[k] + unnamed)
+    }
 
 
 def main_text(html: str | None) -> str:
@@ -121,19 +181,21 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page._end_block()
-    if not any(text for text, _, _ in page.blocks):
+    around = _around(page)
+    blocks = [
+        (" ".join("".join(part for part, named in parts if around.isdisjoint(named)).split()), tags, containers)
+        for parts, tags, containers in page.blocks
+    ]
+    blocks = [block for block in blocks if block[0] or block[1]]
+    if not any(text for text, _, _ in blocks):
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in page.blocks])
-    reach = np.arange(-3, 4)
-    kernel = np.exp(-((reach / SMOOTHING) ** 2) / 2)
-    smooth = np.convolve(np.pad(ratios, 3), kernel / kernel.sum(), "valid")
-    region = smooth >= min(REGION_SHARE * ratios.std(), smooth.max())
+    region = _dense([text for text, _, _ in blocks], [tags for _, tags, _ in blocks])
 
     inside: dict[int, int] = {}
-    for (text, _, containers), dense in zip(page.blocks, region):
+    for (text, _, containers), dense in zip(blocks, region):
         for c in containers if dense else ():
             inside[c] = inside.get(c, 0) + len(text)
-    total = sum(len(text) for (text, _, _), dense in zip(page.blocks, region) if dense)
+    total = sum(len(text) for (text, _, _), dense in zip(blocks, region) if dense)
     # Containers are numbered from outside in; an article or main element ends the descent.
     article = None
     for c in sorted(inside):
@@ -141,7 +203,7 @@ def main_text(html: str | None) -> str:
             article = c
             if page.names[c] in ("article", "main"):
                 break
-    return "\n".join(text for text, _, containers in page.blocks if text and (article is None or article in containers))
+    return "\n".join(text for text, _, containers in blocks if text and (article is None or article in containers))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", output: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ from orderlens.llm.storage import table
 
 #: Width of the smoothing in blocks; blocks above this share of the standard deviation belong to a text region.
 SMOOTHING, REGION_SHARE = 1.0, 0.5
-#: The article is the innermost container with this share of all text in text regions.
+#: An article or main element with this share of all text in text regions is the article.
 ARTICLE_SHARE = 0.9
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,7 +53,9 @@ NAMED_SHARE, WORDY_SHARE = 0.5, 0.9
 
 
 class _PageBlocks(HTMLParser):
-    """Blocks of a page: (parts of text, number of tags, containers from outside in), skipped parts without text.
+    """Blocks of a page: (parts of text, number of tags, containers from outside in, kind), skipped parts without text.
+
+    The kind is title, plain (other headings and text without links) or linked.
 
     Each part of text comes with the elements around it whose class or id names a part around the
     article, as indices of ``wordy``.
@@ -61,7 +63,7 @@ class _PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...], str]] = []
         self.open: list[tuple[str, bool, bool, bool]] = []  # tag, skipped, container, named
         self.containers: list[int] = []
         self.names: list[str] = []
@@ -69,11 +71,15 @@ class _PageBlocks(HTMLParser):
         self.parts: list[tuple[str, tuple[int, ...]]] = []
         self.named: tuple[int, ...] = ()
         self.wordy: list[bool] = []
+        self.linked = False
 
     def _end_block(self) -> None:
         if self.parts or self.tags:
-            self.blocks.append((self.parts, self.tags, tuple(self.containers)))
-        self.parts, self.tags = [], 0
+            kind = "linked" if self.linked and not self.headings else "plain"
+            if self.headings and any(tag == "h1" for tag, *_ in self.open):
+                kind = "title"
+            self.blocks.append((self.parts, self.tags, tuple(self.containers), kind))
+        self.parts, self.tags, self.linked = [], 0, False
 
     @staticmethod
     def _skips(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -98,6 +104,7 @@ class _PageBlocks(HTMLParser):
         if tag in _BLOCKS or tag in _SKIPPED:
             self._end_block()
         self.tags += 1
+        self.linked |= tag == "a"
         if tag == "br":
             self.parts.append((" ", ()))
         if tag in _VOID:
@@ -158,11 +165,11 @@ def _dense(texts: list[str], tags: list[int]) -> np.ndarray:
 def _around(page: _PageBlocks) -> set[int]:
     """The named elements that are indeed parts around the article."""
     around = set(range(len(page.wordy)))
-    if not any(named for parts, _, _ in page.blocks for _, named in parts):
+    if not any(named for parts, *_ in page.blocks for _, named in parts):
         return around
-    texts = [" ".join("".join(part for part, _ in parts).split()) for parts, _, _ in page.blocks]
+    texts = [" ".join("".join(part for part, _ in parts).split()) for parts, *_ in page.blocks]
     inside, total, unnamed = dict.fromkeys(around, 0), 0, 0
-    for (parts, _, _), dense in zip(page.blocks, _dense(texts, [tags for _, tags, _ in page.blocks])):
+    for (parts, *_), dense in zip(page.blocks, _dense(texts, [tags for _, tags, *_ in page.blocks])):
         for part, named in parts:
             size = len(part.strip())
             unnamed += 0 if named else size
@@ -175,6 +182,27 @@ def _around(page: _PageBlocks) -> set[int]:
     }
 
 
+def _inside(blocks: list[tuple[str, int, tuple[int, ...], str]], region: np.ndarray) -> tuple[dict[int, int], int]:
+    """The length of the region's text in each container, and of all of it."""
+    inside: dict[int, int] = {}
+    total = 0
+    for (text, _, containers, _), within in zip(blocks, region):
+        total += len(text) if within else 0
+        for c in containers if within else ():
+            inside[c] = inside.get(c, 0) + len(text)
+    return inside, total
+
+
+def _with_neighbours(blocks: list[tuple[str, int, tuple[int, ...], str]], region: np.ndarray) -> np.ndarray:
+    """The region with the page's title and the plain blocks next to it: short leads, dates, captions."""
+    texts = [k for k, (text, *_) in enumerate(blocks) if text]
+    grown = region | np.array([kind == "title" for *_, kind in blocks])
+    for order in (texts, texts[::-1]):
+        for before, k in zip(order, order[1:]):
+            grown[k] |= grown[before] and blocks[k][3] == "plain"
+    return grown
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by line ends; empty for pages without text."""
     page = _PageBlocks()
@@ -183,27 +211,22 @@ def main_text(html: str | None) -> str:
     page._end_block()
     around = _around(page)
     blocks = [
-        (" ".join("".join(part for part, named in parts if around.isdisjoint(named)).split()), tags, containers)
-        for parts, tags, containers in page.blocks
+        (" ".join("".join(part for part, named in parts if around.isdisjoint(named)).split()), *rest)
+        for parts, *rest in page.blocks
     ]
     blocks = [block for block in blocks if block[0] or block[1]]
-    if not any(text for text, _, _ in blocks):
+    if not any(text for text, *_ in blocks):
         return ""
-    region = _dense([text for text, _, _ in blocks], [tags for _, tags, _ in blocks])
-
-    inside: dict[int, int] = {}
-    for (text, _, containers), dense in zip(blocks, region):
-        for c in containers if dense else ():
-            inside[c] = inside.get(c, 0) + len(text)
-    total = sum(len(text) for (text, _, _), dense in zip(blocks, region) if dense)
-    # Containers are numbered from outside in; an article or main element ends the descent.
-    article = None
-    for c in sorted(inside):
-        if inside[c] >= ARTICLE_SHARE * total:
-            article = c
-            if page.names[c] in ("article", "main"):
-                break
-    return "\n".join(text for text, _, containers in blocks if text and (article is None or article in containers))
+    region = _dense([text for text, *_ in blocks], [tags for _, tags, *_ in blocks])
+
+    # Containers are numbered from outside in.
+    inside, total = _inside(blocks, region)
+    article = next((c for c in sorted(inside) if page.names[c] in ("article", "main") and inside[c] >= ARTICLE_SHARE * total), None)
+    if article is None:
+        # Without such an element it's the innermost container that leaves none of the article's text outside.
+        inside, total = _inside(blocks, _with_neighbours(blocks, region))
+        article = max((c for c in inside if inside[c] == total), default=None)
+    return "\n".join(text for text, _, containers, _ in blocks if text and (article is None or article in containers))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", output: str = "text") -> DataFrame:

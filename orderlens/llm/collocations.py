@@ -29,8 +29,8 @@ from orderlens.llm.words import LOWER, byte_table, chunks, hash_spans, mix
 SAMPLE, SAMPLE_SHARE = 8, 0.5
 #: The filter has this many bits for each proposal, and 2**28 (32 MB) at most.
 BITS_EACH, MAX_BITS = 16, 1 << 28
-#: Bytes of text whose phrases are added up before they leave a task.
-RUN_BYTES = 2_000_000
+#: Bytes of text whose phrases are found together, and phrases spelled out together; both bound a task's memory.
+RUN_BYTES, SPELLED = 500_000, 20_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = byte_table((0x09, 0x0D), (0x20, 0x20), *[(ord(c), ord(c)) for c in ".,;:!?"])
@@ -135,11 +135,10 @@ def _counted(docs: DataFrame, longest: int, proposed: np.ndarray, before: np.nda
                 at = np.flatnonzero(chosen)
                 if len(at):
                     _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                    first = at[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(phrases.text[first])), pa.array(np.full(len(first), k, np.int32)), phrases.spelled(first, k), pa.array(counts)],
-                        ["lang", "words", "phrase", "n"],
-                    )
+                    for start in range(0, len(first), SPELLED):
+                        some = at[first[start : start + SPELLED]]
+                        columns = [langs.take(pa.array(phrases.text[some])), pa.array(np.full(len(some), k, np.int32)), phrases.spelled(some, k)]
+                        yield pa.RecordBatch.from_arrays([*columns, pa.array(counts[start : start + SPELLED])], ["lang", "words", "phrase", "n"])
 
     return docs.mapInArrow(count, "lang string, words int, phrase string, n bigint").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 

@@ -25,16 +25,16 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import saved, table
-from orderlens.llm.words import SPACED, mix, split_words
+from orderlens.llm.storage import packed, saved, table, unpacked
+from orderlens.llm.words import SPACED, Words, mix, split_words
 
 #: Words of a key phrase: eight symbols of a byte fill one 64-bit number.
 PHRASE = 8
-#: Bytes of text that share an automaton.
-RUN_BYTES = 4_000_000
+#: Bytes of compressed text that share an automaton.
+RUN_BYTES = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,31 +58,39 @@ def _symbols(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(56)).astype(np.uint8)
 
 
-def _key_phrases(window: int):
+def _lowest(phrases: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of the phrases in each window."""
     span = window - PHRASE + 1
+    n = max(len(phrases) - span + 1, 0)
+    out = phrases[:n].copy()
+    for k in range(1, span):
+        np.minimum(out, phrases[k : k + n], out=out)
+    return out
+
+
+def _whole(words: Words, window: int) -> np.ndarray:
+    """Whether the window from each word on ends in the same text."""
+    text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    return text[: max(len(text) - window + 1, 0)] == text[window - 1 :]
+
 
+def _key_phrases(window: int):
     @F.arrow_udf("array<bigint>")
     def key_phrases(texts: pa.Array) -> pa.Array:
         """The key phrases of all windows of each text, as the eight bytes that spell them."""
-        counts, found = [], []
+        counts, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
         for words in split_words(texts, SPACED, fold=None):
             phrases = _runs(words.hashes, PHRASE)
-            n = len(phrases) - span + 1
-            picked = np.zeros(0, np.int64)
-            if n > 0:
-                lowest = np.minimum.reduce([phrases[k : k + n] for k in range(span)])
-                # Windows that would reach into the next text have no key phrase.
-                document = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-                whole = document[:n] == document[window - 1 :]
-                chosen = np.zeros(len(phrases), bool)
-                for k in range(span):
-                    chosen[k : k + n] |= whole & (phrases[k : k + n] == lowest)
-                picked = np.flatnonzero(chosen)
-            spelled = np.lib.stride_tricks.sliding_window_view(_symbols(words.hashes), PHRASE)[picked] if len(picked) else np.zeros((0, 8), np.uint8)
+            lowest, whole = _lowest(phrases, window), _whole(words, window)
+            chosen = np.zeros(len(phrases), bool)
+            for k in range(window - PHRASE + 1):
+                chosen[k : k + len(whole)] |= whole & (phrases[k : k + len(whole)] == lowest)
+            picked = np.flatnonzero(chosen)
+            spelled = _symbols(words.hashes)[picked[:, None] + np.arange(PHRASE)]
             found.append(np.ascontiguousarray(spelled).view(np.int64).ravel())
             counts.append(np.diff(np.searchsorted(picked, words.offsets)))
-        offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts)))) if counts else np.zeros(len(texts) + 1)
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
 
     return key_phrases
 
@@ -101,23 +109,22 @@ _LOCATED = "id bigint, content bigint, starts array<int>, windows array<bigint>,
 def _locate(window: int, run_bytes: int):
     def run_rows(ids: list, contents: list, texts: pa.Array, phrases: np.ndarray) -> pa.RecordBatch:
         automaton = _automaton(phrases)
-        at, rows, starts, hashes = 0, [], [], []
+        rows, starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for words in split_words(texts, SPACED, fold=None):
             spelled = _symbols(words.hashes).tobytes().decode("latin-1")
-            windows = _runs(words.hashes, window)
-            for a, b in zip(words.offsets[:-1], words.offsets[1:]):
-                ends = np.fromiter((end for end, _ in automaton.iter(spelled[a:b])), np.int64) if b - a >= window else np.zeros(0, np.int64)
-                if len(ends):
-                    # A window holds the phrase when it starts up to so many words before the phrase does.
-                    edge = np.zeros(b - a + 1, np.int64)
-                    np.add.at(edge, np.maximum(ends - window + 1, 0), 1)
-                    np.add.at(edge, ends - PHRASE + 2, -1)
-                    places = np.flatnonzero(np.cumsum(edge)[: b - a - window + 1])
-                    rows.append(np.full(len(places), at))
-                    starts.append(places)
-                    hashes.append(windows[a + places])
-                at += 1
-        row, start, value = (np.concatenate([np.zeros(0, t), *x]) for x, t in ((rows, np.int64), (starts, np.int64), (hashes, np.uint64)))
+            ends = np.fromiter((end for end, _ in automaton.iter(spelled)), np.int64)
+            if not len(ends):
+                continue
+            # A window can recur only if the automaton found its key phrase.
+            phrases = _runs(words.hashes, PHRASE)
+            found = np.full(len(phrases), np.uint64(2**64 - 1))
+            found[ends - PHRASE + 1] = phrases[ends - PHRASE + 1]
+            places = np.flatnonzero(_whole(words, window) & (_lowest(found, window) == _lowest(phrases, window)))
+            row = np.searchsorted(words.offsets, places, "right") - 1
+            rows.append(words.first_row + row)
+            starts.append(places - words.offsets[row])
+            hashes.append(_runs(words.hashes, window)[places])
+        row, start, value = map(np.concatenate, (rows, starts, hashes))
         # By window, then document (those without an id last), then place: the first of each window may be its first anywhere.
         keys = np.array([(i is None, i or 0) for i in ids], np.int64).reshape(-1, 2)
         rank = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
@@ -139,7 +146,7 @@ def _locate(window: int, run_bytes: int):
         for batch in batches:
             for i in range(len(batch)):
                 held.append(batch.slice(i, 1))
-                size += held[-1].column("text").nbytes
+                size += len(held[-1]["packed"][0].as_buffer())
                 if size >= run_bytes:
                     yield run_of(held)
                     held, size = [], 0
@@ -147,10 +154,9 @@ def _locate(window: int, run_bytes: int):
             yield run_of(held)
 
     def run_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks()
-        columns = {name: rows[name].combine_chunks() for name in rows.column_names}
-        phrases = columns["phrases"].flatten().to_numpy(zero_copy_only=False)
-        return run_rows(columns["id"].to_pylist(), columns["content"].to_pylist(), columns["text"], phrases)
+        rows = pa.concat_batches(held)
+        phrases = rows["phrases"].flatten().to_numpy(zero_copy_only=False)
+        return run_rows(rows["id"].to_pylist(), rows["content"].to_pylist(), unpacked(rows["packed"]), phrases)
 
     return locate
 
@@ -175,7 +181,7 @@ def _without(window: int):
         firsts, copied = pc.fill_null(pc.list_value_length(starts), 0).to_numpy(), copies.to_numpy(zero_copy_only=False)
         begins = np.concatenate(([0], np.cumsum(firsts)))
         flat = starts.flatten().to_numpy()
-        for words in split_words(texts, SPACED, fold=None):
+        for words in split_words(unpacked(texts), SPACED, fold=None):
             n = np.diff(words.offsets)
             rows = slice(words.first_row, words.first_row + len(n))
             # Every removed window, as the number of the word in this run of texts at which it begins.
@@ -213,7 +219,7 @@ def remove_repeated_passages(
     row of ``documents``: the id as ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the words that stay,
     joined by single spaces. Words end at white space and count as they are written. Null and empty texts
     have no words; texts shorter than a window stay whole. Rows without an id come after all others. Rows
-    that share an id, and rows without one, take no words from each other. Other columns are ignored. About ``run_bytes`` of text share an automaton.
+    that share an id, and rows without one, take no words from each other. Other columns are ignored. About ``run_bytes`` of compressed text share an automaton.
     """
     if window < PHRASE:
         raise ValueError(f"a window needs at least {PHRASE} words")
@@ -223,25 +229,27 @@ def remove_repeated_passages(
     first = texts.groupBy("content", "check").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = saved(texts.join(first, ["content", "check"]).where("id > first OR (id IS NULL AND first IS NOT NULL)").select("id", "content").distinct())
 
-    keys = saved(docs.select("id", "content", _key_phrases(window)("text").alias("phrases")).where("size(phrases) > 0"))
-    phrases = keys.select("id", "content", F.explode("phrases").alias("phrase"))
+    # One number is enough to lead phrases back to their document; if two share it, more is searched for.
+    owner = F.coalesce("id", "content").alias("owner")
+    phrases = docs.select(owner, F.explode(_key_phrases(window)("text")).alias("phrase"))
     recurring = phrases.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
-    wanted = phrases.join(recurring, "phrase").groupBy("id", "content").agg(F.collect_set("phrase").alias("phrases"))
-    same = lambda a, b: a["id"].eqNullSafe(b["id"]) & (a["content"] == b["content"])
-    wanted = wanted.join(copies, same(wanted, copies), "left_anti")
+    wanted = phrases.join(recurring, "phrase").groupBy("owner").agg(F.collect_set("phrase").alias("phrases"))
+    wanted = wanted.join(copies.groupBy(owner).agg(F.collect_set("content").alias("copies")), "owner", "left")
 
-    searched = docs.join(wanted, same(docs, wanted)).select(docs["id"], docs["content"], "text", "phrases")
+    same = lambda a, b: a["id"].eqNullSafe(b["id"]) & (a["content"] == b["content"])
+    sent = docs.select("id", "content", packed("text").alias("packed"))
+    searched = sent.withColumn("owner", owner).join(wanted, "owner").where("copies IS NULL OR NOT array_contains(copies, content)").select("id", "content", "packed", "phrases")
     located = saved(searched.mapInArrow(_locate(window, run_bytes), _LOCATED))
     places = located.select("id", "content", F.explode(F.arrays_zip("starts", "windows")).alias("p")).select("id", "content", "p.starts", "p.windows")
-    earliest = places.groupBy("windows").agg(F.min("id").alias("earliest"), F.count("*").alias("n")).where("n > 1").select("windows", "earliest")
+    earliest = F.min("id").over(Window.partitionBy("windows"))
     later = (
-        places.join(earliest, "windows").where("id > earliest OR (id IS NULL AND earliest IS NOT NULL)")
+        places.withColumn("earliest", earliest).where("id > earliest OR (id IS NULL AND earliest IS NOT NULL)")
         .select("id", "content", F.col("starts").alias("start"))
         .union(located.select("id", "content", F.explode("repeated")))
         .groupBy("id", "content").agg(F.collect_list("start").alias("starts"), F.lit(False).alias("copy"))
     )
     found = later.union(copies.select("id", "content", F.array().cast("array<int>"), F.lit(True)))
-    rows = docs.join(found, same(docs, found), "left").select(docs["id"], _without(window)("text", "starts", F.coalesce("copy", F.lit(False))).alias("kept"))
+    rows = sent.join(found, same(sent, found), "left").select(sent["id"], _without(window)("packed", "starts", F.coalesce("copy", F.lit(False))).alias("kept"))
     return rows.select(F.col("id").alias("doc_id"), "kept.*")
 
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +44,16 @@ def written(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(frame.sparkSession)}/{uuid.uuid4()}.parquet"
     frame.write.parquet(path)
     return frame.sparkSession.read.parquet(path)
+
+
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed for a shuffle, to less than half their size; null stays null."""
+    codec = zstandard.ZstdCompressor(level=1)
+    return pa.array([None if t is None else codec.compress(t.encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def unpacked(texts: pa.Array) -> pa.Array:
+    """The texts that ``packed`` compressed."""
+    codec = zstandard.ZstdDecompressor()
+    return pa.array([None if t is None else codec.decompress(t).decode() for t in texts.to_pylist()], pa.string())

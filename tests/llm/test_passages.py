@@ -44,7 +44,7 @@ def _made_up(seed):
 
 
 def test_windows_that_start_earlier_are_removed(spark):
-    for seed, run_bytes in ((1, passages.RUN_BYTES), (2, 3000)):
+    for seed, run_bytes in ((1, passages.RUN_BYTES), (2, 1500)):
         docs = _made_up(seed)
         frame = spark.createDataFrame([(i, t, "x", 0) for i, t in docs], SCHEMA).repartition(5)
         got = {}

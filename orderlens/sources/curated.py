@@ -10,11 +10,8 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "orderlens.output.dir"
-# Files in each partition of a partitioned table, at most.
-FILES_PER_PARTITION = 8
 
 
 def source_digest(data_dir: str) -> str:
@@ -49,9 +46,9 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     """
     path = table_location(root, name)
     if partition_by:
-        # Rows of a partition meet in a few tasks first; otherwise every task writes a file for every partition.
-        share = F.pmod(F.xxhash64(F.col(df.columns[0])), F.lit(FILES_PER_PARTITION))
-        df = df.repartition(*[F.col(c) for c in partition_by], share)
+        # Rows of a partition meet first; otherwise every task writes a file for every partition. Adaptive
+        # execution splits large partitions over more tasks, so a month's tasks grow with its rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,14 +2,16 @@
 
 Every table is read with its declared schema (see ``orderlens.schemas``), so
 nothing is inferred and columns are matched by name. Parquet is the default
-format; CSV extracts with a header row are read as text and cast by name.
+format; CSV extracts with a header row are read as text and cast by name, and a
+quoted field may hold line breaks. Spark reads such a file in one task, so large
+CSV extracts should come as folders of many files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -33,6 +35,13 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of CSV with a header that keeps every field as it is written, line breaks and outer spaces included."""
+    return spark.read.options(
+        header=True, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def _typed(table: str, field: StructField) -> Column:
     """A text column in its declared type; a value that does not fit is an error, never a silent NULL."""
     text = F.col(field.name)
@@ -53,15 +62,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        text = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", name == "order_reviews")
-            .csv(path)
-        )
-        return text.select([_typed(name, f) for f in schema.fields])
+        return csv_reader(spark).csv(path).select([_typed(name, f) for f in schema.fields])
     raise ValueError(f"unsupported format {fmt!r}")
 
 

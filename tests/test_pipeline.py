@@ -9,8 +9,10 @@ import pytest
 from orderlens.operators import curate, quality
 from orderlens.plans import jobs
 from orderlens.plans.pipeline import build_curated_tables
-from orderlens.sources.curated import read_curated
+from orderlens.sources import export
+from orderlens.sources.curated import read_curated, write_table
 from orderlens.sources.raw import MARKETPLACE_TABLES
+from orderlens.sources.releases import current_release, scratch_root
 from orderlens.testing import frames_match
 
 
@@ -27,6 +29,7 @@ def test_build_writes_every_table_and_returns_the_kpis(spark, sf0001):
     want = jobs.kpi_summary(spark, sf0001).toPandas()
     ok, msg = frames_match(kpis, want)
     assert ok, msg
+    out = current_release(spark, out)
     for name in ("order_items", "orders", "customers", "experiment", "monthly_metrics"):
         assert os.path.exists(os.path.join(out, "curated", name, "_SUCCESS"))
     for name in ("kpis", "outcomes", "monthly", "funnel", "categories", "states"):
@@ -41,6 +44,38 @@ def test_build_writes_every_table_and_returns_the_kpis(spark, sf0001):
     assert window.count() == stored.filter("order_month BETWEEN '2017-01-01' AND '2017-03-01'").count()
 
 
+def test_a_build_that_stops_halfway_leaves_the_old_tables(spark, sf0001, monkeypatch):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    build_curated_tables(spark, sf0001, out)
+    before = current_release(spark, out)
+    orders = read_curated(spark, os.path.join(before, "curated"), "orders").count()
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(export, "export_metrics_json", stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        build_curated_tables(spark, sf0001, out)
+    assert current_release(spark, out) == before
+    assert read_curated(spark, os.path.join(before, "curated"), "orders").count() == orders
+    assert not [name for name in os.listdir(scratch_root(spark).removeprefix("file:")) if name.startswith("stored-")]
+    monkeypatch.undo()
+    build_curated_tables(spark, sf0001, out)
+    assert current_release(spark, out) != before
+
+
+def test_large_months_are_written_by_several_tasks(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(300_000).selectExpr("uuid() AS order_id", "IF(id % 100 = 0, 'b', 'a') AS order_month")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2MB")
+    try:
+        path = write_table(rows, out, "orders", ["order_month"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {m: len([f for f in os.listdir(os.path.join(path, f"order_month={m}")) if f.endswith(".parquet")]) for m in "ab"}
+    assert files["a"] > 3 and files["b"] == 1
+
+
 def test_failed_validation_writes_nothing(spark, sf0001):
     data = _copy_tables(sf0001)
     units = pq.read_table(os.path.join(data, "game_units.parquet"))

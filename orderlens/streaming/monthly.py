@@ -16,22 +16,30 @@ from the bronze data, overwriting those month partitions of the result table:
   has arrived for it, so a late line, payment, review or buyer row corrects
   its month the next time that month is touched.
 * Bounded work per batch: every bronze table is partitioned by the purchase
-  month of the row's order (lines, payments, reviews and buyers take it from
-  the landed orders; rows whose order has not arrived yet land in the NULL
-  month, "pending"). A recompute reads only the touched months plus pending
-  and narrows them to those months' orders with semi-joins.
+  month of the row's order. Lines, payments, reviews and buyers learn that month
+  from the stream's state, which holds one date for each order and is looked up
+  by key, so a micro-batch costs what it brings, however many orders have landed.
+  A row that comes before its order waits in the state and is filed under its
+  month when the order arrives. A recompute reads only the touched months.
+
+The state is partitioned by key and never expires. For histories that outgrow the
+executors' memory, set ``spark.sql.streaming.stateStore.providerClass`` to the
+RocksDB provider before the first run.
 
 Product and category lookups are read as batch tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens import schemas
 from orderlens.functions.numeric import month_start
@@ -39,9 +47,29 @@ from orderlens.operators import curate, metrics
 from orderlens.sources.curated import source_digest
 from orderlens.sources.raw import RawTables, read_table
 
-# Orders first: rows of the other tables in the same micro-batch then find their order month.
 STREAMED = ["purchase_orders", "buyers", "order_lines", "order_payments", "order_reviews"]
 
+# Rows travel through the state as JSON, with all digits of their timestamps.
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_FILED = "table_name string, order_month date, payload string"
+_STATE = "order_month date, tables array<string>, payloads array<string>"
+
+
+def _file_rows(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give the rows of one key the purchase month of its order, or let them wait for it."""
+    month, tables, payloads = state.get if state.exists else (None, [], [])
+    tables, payloads = list(tables or []), list(payloads or [])
+    for part in parts:
+        known = part["order_month"].dropna()
+        month = known.iloc[0] if len(known) else month
+        rows = part[part["payload"].notna()]
+        tables += rows["table_name"].tolist()
+        payloads += rows["payload"].tolist()
+    if month is not None and payloads:
+        yield pd.DataFrame({"table_name": tables, "order_month": month, "payload": payloads})
+        tables, payloads = [], []
+    state.update((month, tables, payloads))
+
 
 def stream_pattern(data_dir: str, name: str) -> str:
     """Source path of one raw stream: the table's file or folder, written as a glob so both work."""
@@ -76,60 +104,26 @@ class MonthlyMetricsStream:
     def result_path(self) -> str:
         return f"{self.root}/monthly_metrics"
 
-    @staticmethod
-    def _landed_schema(name: str, with_batch: bool) -> T.StructType:
-        fields = list(schemas.RAW_SCHEMAS[name].fields)
-        if with_batch:
-            fields.append(T.StructField("batch", T.LongType(), True))
-        fields.append(T.StructField("order_month", T.DateType(), True))
-        return T.StructType(fields)
-
     def _bronze(self, name: str) -> DataFrame | None:
         """The landed rows of one table, with its partition columns batch and order_month."""
         path = self.bronze_path(name)
-        return landed_or_none(
-            lambda: self.spark.read.schema(self._landed_schema(name, True)).option("basePath", path).parquet(path)
-        )
+        fields = [*schemas.RAW_SCHEMAS[name].fields, T.StructField("batch", T.LongType()), T.StructField("order_month", T.DateType())]
+        return landed_or_none(lambda: self.spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path))
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
 
-    def _table(self, name: str, months: list | None = None) -> DataFrame:
-        """Bronze rows of one table in its raw schema; for orders, only ``months`` partitions when given."""
+    def _table(self, name: str, months: list) -> DataFrame:
+        """Rows of one table whose orders were purchased in ``months``, in its raw schema."""
         df = self._bronze(name)
         if df is None:
             return self._empty(name)
-        if months is not None and "order_month" in df.columns:
-            wanted = F.col("order_month").isin(months)
-            df = df.filter(wanted if name == "purchase_orders" else (wanted | F.col("order_month").isNull()))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_SCHEMAS[name].fields])
-
-    def _with_order_month(self, name: str, rows: DataFrame) -> DataFrame:
-        """Attach the purchase month of each row's order (NULL while the order has not arrived)."""
-        if name == "purchase_orders":
-            return rows.withColumn("order_month", month_start("order_purchase_timestamp"))
-        orders = self._bronze("purchase_orders")
-        if orders is None:
-            return rows.withColumn("order_month", F.lit(None).cast("date"))
-        key = "customer_id" if name == "buyers" else "order_id"
-        index = orders.select(key, F.col("order_month").cast("date").alias("order_month")).dropDuplicates([key])
-        return rows.join(index, key, "left")
-
-    def _touched_months(self, landed: DataFrame) -> DataFrame:
-        return landed.filter(F.col("order_month").isNotNull()).select(
-            F.col("order_month").cast("date").alias("order_month")
-        ).distinct()
+        return df.where(F.col("order_month").isin(months)).select(*[f.name for f in schemas.RAW_SCHEMAS[name].fields])
 
     def _recompute(self, months: list) -> None:
-        # Partition pruning: only the touched months (and pending rows) of each landed table are read.
-        in_months = self._table("purchase_orders", months)
-        ids = in_months.select("order_id")
+        # Partition pruning: only the touched months of each landed table are read.
         raw = RawTables(
-            purchase_orders=in_months,
-            order_lines=self._table("order_lines", months).join(ids, "order_id", "left_semi"),
-            order_payments=self._table("order_payments", months).join(ids, "order_id", "left_semi"),
-            order_reviews=self._table("order_reviews", months).join(ids, "order_id", "left_semi"),
-            buyers=self._table("buyers", months).join(in_months.select("customer_id"), "customer_id", "left_semi"),
+            **{name: self._table(name, months) for name in STREAMED},
             products=read_table(self.spark, self.data_dir, "products"),
             sellers=self._empty("sellers"),
             category_names=read_table(self.spark, self.data_dir, "category_names"),
@@ -144,41 +138,35 @@ class MonthlyMetricsStream:
             .parquet(self.result_path)
         )
 
-    def _unioned_stream(self) -> DataFrame:
+    def _filed_stream(self) -> DataFrame:
+        """All rows that have found their order, with its purchase month."""
         parts = []
         for name in STREAMED:
             source = self.spark.readStream.schema(schemas.RAW_SCHEMAS[name]).parquet(stream_pattern(self.data_dir, name))
-            cols = [
-                F.struct(*[F.col(f.name) for f in schemas.RAW_SCHEMAS[n].fields]).alias(n)
-                if n == name
-                else F.lit(None).cast(schemas.RAW_SCHEMAS[n]).alias(n)
-                for n in STREAMED
-            ]
-            parts.append(source.select(F.lit(name).alias("table_name"), *cols))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            month = month_start("order_purchase_timestamp") if name == "purchase_orders" else F.lit(None).cast("date")
+            row = F.to_json(F.struct(*source.columns), _JSON)
+            keys = [F.struct(F.col("customer_id" if name == "buyers" else "order_id").alias("key"), row.alias("payload"))]
+            if name == "purchase_orders":  # buyers know their order by the customer id alone
+                keys.append(F.struct(F.col("customer_id").alias("key"), F.lit(None).cast("string").alias("payload")))
+            parts.append(source.select(F.lit(name).alias("table_name"), month.alias("order_month"), F.explode(F.array(*keys)).alias("k")))
+        rows = reduce(DataFrame.unionByName, parts).select("k.key", "table_name", "order_month", "k.payload")
+        return rows.groupBy("key").applyInPandasWithState(_file_rows, _FILED, _STATE, "append", GroupStateTimeout.NoTimeout)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched = None
         for name in STREAMED:
-            rows = batch.filter(F.col("table_name") == name).select(f"{name}.*")
+            rows = batch.where(F.col("table_name") == name).withColumn("row", F.from_json("payload", schemas.RAW_SCHEMAS[name], _JSON))
             target = f"{self.bronze_path(name)}/batch={batch_id}"
-            self._with_order_month(name, rows).write.mode("overwrite").partitionBy("order_month").parquet(target)
-            landed = self.spark.read.schema(self._landed_schema(name, False)).option("basePath", target).parquet(target)
-            months = self._touched_months(landed)
-            touched = months if touched is None else touched.unionByName(months)
+            rows.select("row.*", "order_month").hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(target)
+        months = [r["order_month"] for r in batch.select("order_month").distinct().collect()]  # at most one per calendar month
         batch.unpersist()
-        months = [r["order_month"] for r in touched.distinct().collect()]  # at most one per calendar month
         if months:
             self._recompute(months)
 
     def run_available(self) -> None:
         """Consume everything that has arrived on every stream, then stop (restartable)."""
         query = (
-            self._unioned_stream()
+            self._filed_stream()
             .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.root}/checkpoints/raw")
             .trigger(availableNow=True)
@@ -199,7 +187,7 @@ class MonthlyMetricsStream:
 
 
 # Version of the state layout (checkpoints, bronze folders, result); a new layout starts afresh.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def state_root_for(output_root: str, data_dir: str) -> str:

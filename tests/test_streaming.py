@@ -60,3 +60,28 @@ def test_fact_rows_before_their_orders_are_kept_pending(spark, sf0001):
     want = jobs.monthly_metrics_frame(spark, sf0001).toPandas()
     ok, msg = frames_match(job.result().toPandas(), want)
     assert ok, msg
+
+
+def test_a_small_batch_reads_only_the_months_it_touches(spark, sf0001):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("products", "category_names"):
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), os.path.join(src, f"{name}.parquet"))
+    tables = {name: pq.read_table(os.path.join(sf0001, f"{name}.parquet")) for name in STREAMED}
+    for name, t in tables.items():
+        _land(src, name, t if name != "order_reviews" else t.slice(1), "part-0")
+    job = MonthlyMetricsStream(spark, src, state)
+    job.run_available()
+    read = []
+    table = job._table
+    job._table = lambda name, months: read.append((name, months)) or table(name, months)
+    _land(src, "order_reviews", tables["order_reviews"].slice(0, 1), "part-1")
+    job.run_available()
+    (order,) = tables["order_reviews"].column("order_id").to_pylist()[:1]
+    orders = dict(zip(tables["purchase_orders"].column("order_id").to_pylist(), tables["purchase_orders"].column("order_purchase_timestamp").to_pylist()))
+    assert sorted(read) == sorted((name, [orders[order].date().replace(day=1)]) for name in STREAMED)
+    # The one row is filed under its order's month, and every read of a landed table is pruned to that month.
+    plan = job._table("purchase_orders", read[0][1])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan
+    ok, msg = frames_match(job.result().toPandas(), jobs.monthly_metrics_frame(spark, sf0001).toPandas())
+    assert ok, msg

@@ -11,6 +11,8 @@ A phrase is frequent only if the two phrases one word shorter inside it are freq
 
 What was proposed is kept as one bit a phrase in a filter of bounded size, which goes to every task.
 If two phrases share a bit, more is counted than needed; the counts themselves are always exact.
+Phrases are counted by 61-bit hashes, which say how many words they have; a last pass spells out the
+frequent ones. Two phrases are taken for one with a chance of 2**-61 a pair.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from orderlens.llm.storage import saved, table
 from orderlens.llm.words import LOWER, byte_table, chunks, hash_spans, mix
@@ -29,8 +32,11 @@ from orderlens.llm.words import LOWER, byte_table, chunks, hash_spans, mix
 SAMPLE, SAMPLE_SHARE = 8, 0.5
 #: The filter has this many bits for each proposal, and 2**28 (32 MB) at most.
 BITS_EACH, MAX_BITS = 16, 1 << 28
-#: Bytes of text whose phrases are found together, and phrases spelled out together; both bound a task's memory.
-RUN_BYTES, SPELLED = 500_000, 20_000
+#: Bytes of text whose phrases are found together, phrases spelled out together, and phrases that a task remembers
+#: to have spelled out; all bound a task's memory.
+RUN_BYTES, SPELLED, REMEMBERED = 500_000, 20_000, 2_000_000
+#: The lowest bits of a hash are the phrase's number of words, or 0 for the number of all words of a language.
+LONGEST, _TAG = 7, np.uint64(7)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = byte_table((0x09, 0x0D), (0x20, 0x20), *[(ord(c), ord(c)) for c in ".,;:!?"])
@@ -55,10 +61,10 @@ class _Phrases:
         self.data, self.starts, self.ends = data, np.flatnonzero(first), np.flatnonzero(last) + 1
         self.text = np.searchsorted(offsets, self.starts, "right") - 1
         piece = np.cumsum(_END[data], dtype=np.int64)[self.starts] + self.text
-        one = mix(hash_spans(data, self.starts, self.ends, LOWER) ^ seeds[self.text])
+        one = mix(hash_spans(data, self.starts, self.ends, LOWER) ^ seeds[self.text]) & ~_TAG | np.uint64(1)
         self.hashes, self.whole = [one], [np.ones(len(one), bool)]
         for k in range(1, min(longest, len(one))):
-            self.hashes.append(mix(self.hashes[-1][:-1] * _BASE + one[k:]))
+            self.hashes.append(mix(self.hashes[-1][:-1] * _BASE + one[k:]) & ~_TAG | np.uint64(k + 1))
             self.whole.append(piece[:-k] == piece[k:])
 
     def spelled(self, first: np.ndarray, words: int) -> pa.StringArray:
@@ -75,83 +81,95 @@ class _Phrases:
         return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(out))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[pa.Array, _Phrases]]:
+def _runs(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[np.ndarray, _Phrases]]:
+    """The phrases of runs of texts, with the seed of each text's language."""
     for batch in batches:
-        langs = batch["lang"]
-        raw, at = batch["seed"].to_numpy().view(np.uint64), 0
+        every = batch["seed"].to_numpy().view(np.uint64)
         for row, data, offsets in chunks(batch["text"], RUN_BYTES):
-            rows = slice(row, row + len(offsets) - 1)
-            yield langs.slice(row, len(offsets) - 1), _Phrases(data, offsets, raw[rows], longest)
+            seeds = every[row : row + len(offsets) - 1]
+            yield seeds, _Phrases(data, offsets, seeds, longest)
+
+
+def _filter_size(hashes: DataFrame) -> int:
+    return 1 << int(np.clip(np.ceil(np.log2(BITS_EACH * max(hashes.count(), 1))), 16, np.log2(MAX_BITS)))
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(8 * len(bits) - 1)
+    at = (hashes >> np.uint64(3)) & np.uint64(8 * len(bits) - 1)
     return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
 def _bits(hashes: DataFrame, size: int) -> np.ndarray:
     """A filter of ``size`` bits with a bit for each ``hash``."""
-    at = F.col("hash").bitwiseAND(F.lit(size - 1))
-    words = hashes.groupBy(F.shiftright(at, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST(hash & 63 AS INT)))").alias("bits")).toArrow()
+    at = F.shiftright("hash", 3).bitwiseAND(F.lit(size - 1))
+    words = hashes.groupBy(F.shiftright(at, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(shiftright(hash, 3) & 63 AS INT)))").alias("bits")).toArrow()
     out = np.zeros(size // 64, np.int64)
     out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out.view(np.uint8)
 
 
+_COUNTS = "hash bigint, n bigint"
+
+
+def _counts(hashes: np.ndarray) -> pa.RecordBatch:
+    distinct, counts = np.unique(hashes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["hash", "n"])
+
+
 def _proposals(sample: DataFrame, longest: int, at_least: int) -> DataFrame:
     """Hashes of all phrases of the sample that occur often enough."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, phrases in _runs(batches, longest):
-            every = np.concatenate([h[w] for h, w in zip(phrases.hashes, phrases.whole)])
-            hashes, counts = np.unique(every, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+            yield _counts(np.concatenate([h[w] for h, w in zip(phrases.hashes, phrases.whole)]))
 
-    return sample.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least).select("hash")
+    return sample.mapInArrow(count, _COUNTS).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least).select("hash")
 
 
 def _counted(docs: DataFrame, longest: int, proposed: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """Exact counts of phrases whose inner phrases are all ``proposed``, without those that ``before`` had counted.
 
-    Phrases of one word are counted in the first pass; a row with 0 words has the number of all words.
+    Single words and the number of all words of each language are counted in the first pass.
     """
-    sent, earlier = docs.sparkSession.sparkContext.broadcast(proposed), before is not None and docs.sparkSession.sparkContext.broadcast(before)
+    context = docs.sparkSession.sparkContext
+    sent, earlier = context.broadcast(proposed), before is not None and context.broadcast(before)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, phrases in _runs(batches, longest):
+        for seeds, phrases in _runs(batches, longest):
+            chosen = [] if earlier else [phrases.hashes[0], seeds[phrases.text] & ~_TAG]
+            for hashes, shorter, whole in zip(phrases.hashes[1:], phrases.hashes, phrases.whole[1:]):
+                inner = _has(sent.value, shorter)
+                wanted = whole & inner[:-1] & inner[1:]
+                if earlier:
+                    seen = _has(earlier.value, shorter)
+                    wanted &= ~(seen[:-1] & seen[1:])
+                chosen.append(hashes[wanted])
+            yield _counts(np.concatenate([np.zeros(0, np.uint64), *chosen]))
+
+    return docs.mapInArrow(count, _COUNTS).groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _spelled_out(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+    """(hash, phrase, seed of its language) of all phrases in the filter ``frequent``, each about once for each task."""
+    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = np.zeros(0, np.uint64)
+        for seeds, phrases in _runs(batches, longest):
+            new = [done if len(done) < REMEMBERED else done[:0]]
             for k, (hashes, whole) in enumerate(zip(phrases.hashes, phrases.whole), 1):
-                if k == 1:
-                    chosen = np.full(len(hashes), not earlier)
-                    if not earlier:
-                        n = np.bincount(phrases.text, minlength=len(langs))
-                        yield pa.RecordBatch.from_arrays([langs, pa.array(np.zeros(len(n), np.int32)), pa.array([""] * len(n)), pa.array(n)], ["lang", "words", "phrase", "n"])
-                    inner, seen = _has(sent.value, hashes), earlier and _has(earlier.value, hashes)
-                else:
-                    chosen = whole & inner[:-1] & inner[1:]
-                    if earlier:
-                        chosen &= ~(seen[:-1] & seen[1:])
-                        seen = _has(earlier.value, hashes)
-                    inner = _has(sent.value, hashes)
-                at = np.flatnonzero(chosen)
-                if len(at):
-                    _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                    for start in range(0, len(first), SPELLED):
-                        some = at[first[start : start + SPELLED]]
-                        columns = [langs.take(pa.array(phrases.text[some])), pa.array(np.full(len(some), k, np.int32)), phrases.spelled(some, k)]
-                        yield pa.RecordBatch.from_arrays([*columns, pa.array(counts[start : start + SPELLED])], ["lang", "words", "phrase", "n"])
-
-    return docs.mapInArrow(count, "lang string, words int, phrase string, n bigint").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-
-
-def _hash_of(phrase: pa.Array, seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(phrase), np.uint64)
-    for row, data, offsets in chunks(phrase, RUN_BYTES):
-        found = _Phrases(data, offsets, seeds[row : row + len(offsets) - 1], int(words.max()))
-        first = np.searchsorted(found.starts, offsets[:-1])
-        for k, hashes in enumerate(found.hashes, 1):
-            own = np.flatnonzero(words[row : row + len(first)] == k)
-            out[row + own] = hashes[first[own]]
-    return out
+                at = np.flatnonzero(whole & _has(sent.value, hashes))
+                distinct, first = np.unique(hashes[at], return_index=True)
+                unseen = np.searchsorted(new[0], distinct)
+                unseen = unseen == np.searchsorted(new[0], distinct, "right")
+                new.append(distinct[unseen])
+                for start in range(0, len(new[-1]), SPELLED):
+                    some = at[first[unseen][start : start + SPELLED]]
+                    lang = seeds[phrases.text[some]].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[some].view(np.int64)), phrases.spelled(some, k), pa.array(lang)], ["hash", "phrase", "seed"])
+            done = np.sort(np.concatenate(new))
+
+    return docs.mapInArrow(spell, "hash bigint, phrase string, seed bigint").distinct()
 
 
 def frequent_phrases(
@@ -166,28 +184,30 @@ def frequent_phrases(
     """
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("seed"))
+    if not 2 <= longest < LONGEST:
+        raise ValueError(f"phrases have 2 to {LONGEST - 1} words")
+    searched = docs.select("text", "seed")
     sample = docs.where(F.pmod(F.xxhash64("id", "text"), F.lit(SAMPLE)) == 0)
     proposals = saved(_proposals(sample, longest - 1, max(2, int(SAMPLE_SHARE * at_least / SAMPLE))))
-    size = 1 << int(np.clip(np.ceil(np.log2(BITS_EACH * max(proposals.count(), 1))), 16, np.log2(MAX_BITS)))
+    size = _filter_size(proposals)
     proposed, before, found = _bits(proposals, size), None, None
-
+    words = F.col("hash").bitwiseAND(LONGEST).cast("int")
     while True:
-        counted = saved(_counted(docs, longest, proposed, before).where((F.col("n") >= at_least) | (F.col("words") == 0)))
+        counted = saved(_counted(searched, longest, proposed, before).where((F.col("n") >= at_least) | (words == 0)))
         found = counted if found is None else found.union(counted)
         sent = docs.sparkSession.sparkContext.broadcast(proposed)
-
-        @F.arrow_udf("bigint")
-        def missed(phrase: pa.Array, seed: pa.Array, words: pa.Array) -> pa.Array:
-            """The phrase's hash if it was not proposed."""
-            hashes = _hash_of(phrase, seed.to_numpy().view(np.uint64), words.to_numpy())
-            return pa.array(hashes.view(np.int64), mask=_has(sent.value, hashes))
-
-        inner = counted.where(F.col("words").between(1, longest - 1))
-        failures = saved(inner.select(missed("phrase", F.xxhash64("lang"), "words").alias("hash")).where("hash IS NOT NULL"))
+        missed = F.arrow_udf(lambda hashes: pa.array(~_has(sent.value, hashes.to_numpy().view(np.uint64))), BooleanType())
+        failures = saved(counted.where(words.between(1, longest - 1)).where(missed("hash")).select("hash"))
         if failures.isEmpty():
-            return found
+            break
         before, proposed = proposed, proposed | _bits(failures, size)
 
+    frequent = found.where(words > 0).select("hash")
+    phrases = _spelled_out(searched, longest, _bits(frequent, _filter_size(frequent)))
+    langs = docs.select("seed", "lang").distinct()
+    totals = langs.withColumn("hash", F.col("seed").bitwiseAND(~LONGEST)).withColumn("phrase", F.lit(""))
+    return found.join(phrases.join(langs, "seed").unionByName(totals), "hash").select("lang", words.alias("words"), "phrase", "n")
+
 
 def collocations(documents: DataFrame, top: int = 2000, at_least: int = 30, longest: int = 4, inside_percent: int = 80, **columns: str) -> DataFrame:
     """The ``top`` phrases of each language whose parts occur together more than apart.

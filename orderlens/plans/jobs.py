@@ -27,6 +27,8 @@ from orderlens.operators import (
     quantiles,
     retention,
     review_model,
+    rollups,
+    timelines,
 )
 from orderlens.plans import pipeline, readouts
 from orderlens.sources import export
@@ -610,3 +612,29 @@ def inference_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_model.predict_review_scores(OrderData.shared(spark, data_dir).window_orders)
+
+
+# Moments and roll-ups ------------------------------------------------------------
+
+
+def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = OrderData.shared(spark, data_dir).raw
+    return timelines.seller_rating_at_purchase(raw.order_lines, raw.purchase_orders, raw.order_reviews)
+
+
+def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.delivery_backlog(OrderData.shared(spark, data_dir).raw.purchase_orders)
+
+
+def shopping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.shopping_trips(OrderData.shared(spark, data_dir).orders)
+
+
+def orders_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.orders_cube(OrderData.shared(spark, data_dir).window_orders)
+
+
+def buyers_over_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary for each month, then answer every span from the stored summaries."""
+    summaries = rollups.monthly_buyers(OrderData.shared(spark, data_dir).window_orders)
+    return rollups.buyers_over_spans(_publish(spark, data_dir, summaries, "monthly_buyers"))

@@ -9,7 +9,9 @@ span found is mapped back through its layers to the place in the original text.
 from __future__ import annotations
 
 import base64
+import bz2
 import hashlib
+import lzma
 import re
 import zlib
 from bisect import bisect_right
@@ -35,13 +37,54 @@ _BASE64_BYTES = bytes(120 if x in b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqr
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 #: Runs that go on from the end of a line at the start of the next one, indented or quoted or not.
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+(?:\r\n?|\n)[ \t>]*+[A-Za-z0-9+/_-]++)++={0,2}")
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+_ESCAPES = re.compile(
+    r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*|\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4})*|\\x[0-9A-Fa-f]{2}(?:\\x[0-9A-Fa-f]{2})*"
+)
 #: Read backwards from the end of a window: the encoded run, wrapped or not, that may go on after it.
 _OPEN_RUN = re.compile(rb"[ \t]*+[A-Za-z0-9+/_=%\\-]*+(?:[ \t>]*+[\r\n]++[ \t]*+[A-Za-z0-9+/_=%\\-]++)*+")
 #: Compressed data is read in windows of so many bytes, which overlap by the second number at least.
 WINDOW_BYTES, OVERLAP_BYTES = 1 << 20, 1 << 12
 
-Locate = Callable[[int, int], tuple[int, int]]
+#: What base64 of gzip, zlib, bzip2 and xz data begins with, where it goes on after a path or a name.
+_COMPRESSED = re.compile(r"(?<=[/+_-])(?:H4sI|e[AFJN]|QlpoO|/Td6WFo)")
+
+
+class Places:
+    """Where the characters of a layer stand in the original text, as runs of characters.
+
+    A run stands there as it is, or all of it came out of one encoded stretch.
+    """
+
+    def __init__(self) -> None:
+        self.length, self.starts, self.sources = 0, [], []
+
+    def add(self, length: int, start: int, end: int, verbatim: bool) -> None:
+        if length:
+            self.starts.append(self.length)
+            self.sources.append((start, end, verbatim))
+            self.length += length
+
+    def __call__(self, start: int, end: int) -> tuple[int, int]:
+        """The stretch of the original text behind ``start:end`` of the layer."""
+        first, last = bisect_right(self.starts, start) - 1, bisect_right(self.starts, max(end - 1, start)) - 1
+        a, b = self.sources[first], self.sources[last]
+        return a[0] + (start - self.starts[first] if a[2] else 0), b[0] + end - self.starts[last] if b[2] else b[1]
+
+    def copy_to(self, other: Places, start: int, end: int) -> None:
+        """Append ``start:end`` of this layer to another one."""
+        k = bisect_right(self.starts, start) - 1
+        while start < end:
+            stop = min(end, self.starts[k + 1] if k + 1 < len(self.starts) else self.length)
+            source, source_end, verbatim = self.sources[k]
+            offset = start - self.starts[k]
+            other.add(stop - start, *((source + offset, source + offset + stop - start) if verbatim else (source, source_end)), verbatim)
+            start, k = stop, k + 1
+
+
+def _places(length: int, start: int, end: int, verbatim: bool) -> Places:
+    out = Places()
+    out.add(length, start, end, verbatim)
+    return out
 
 
 def plain_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -56,61 +99,54 @@ def plain_secrets(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _unescaped(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
-    """The text with its percent and Unicode escapes replaced, if it has any that decode."""
-    parts, starts, sources, at, done = [], [], [], 0, 0
-
-    def add(part: str, start: int, end: int, verbatim: bool) -> None:
-        nonlocal at
-        if part:
-            parts.append(part)
-            starts.append(at)
-            sources.append((start, end, verbatim))
-            at += len(part)
-
+def _unescaped(text: str, places: Places) -> tuple[str, Places] | None:
+    """The text with its percent and Unicode escapes replaced, if it has any."""
+    parts, decoded_places, done = [], Places(), 0
     for m in _ESCAPES.finditer(text):
-        try:
-            if m[0][:2] == "\\u":
-                units = b"".join(int(x, 16).to_bytes(2, "big") for x in m[0].split("\\u")[1:])
-                decoded = units.decode("utf-16-be")
-            else:
-                decoded = bytes.fromhex(m[0].replace("%", "").replace("\\x", "")).decode()
-        except UnicodeDecodeError:
-            continue
-        add(text[done : m.start()], done, m.start(), True)
-        add(decoded, *m.span(), False)
+        if m[0][:2] == "\\u":
+            decoded = b"".join(int(x, 16).to_bytes(2, "big") for x in m[0].split("\\u")[1:]).decode("utf-16-be", "replace")
+        else:
+            decoded = bytes.fromhex(m[0].replace("%", "").replace("\\x", "")).decode("utf-8", "replace")
+        places.copy_to(decoded_places, done, m.start())
+        decoded_places.add(len(decoded), *places(*m.span()), False)
+        parts += [text[done : m.start()], decoded]
         done = m.end()
     if not done:
-        return
-    add(text[done:], done, len(text), True)
+        return None
+    places.copy_to(decoded_places, done, len(text))
+    return "".join([*parts, text[done:]]), decoded_places
 
-    def source(start: int, end: int) -> tuple[int, int]:
-        first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
-        a, b = sources[first], sources[last]
-        return locate(a[0] + (start - starts[first] if a[2] else 0), b[0] + end - starts[last] if b[2] else b[1])
 
-    yield "".join(parts), source
+def _decompressor(data: bytes) -> Callable | None:
+    """What reads the compressed data, if it is any."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
+        return lambda: zlib.decompressobj(47)
+    return {b"BZh": bz2.BZ2Decompressor, b"\xfd7z": lzma.LZMADecompressor}.get(data[:3])
 
 
 def _inflated(data: bytes) -> Iterator[bytes]:
-    """The content of zlib or gzip data in overlapping windows.
+    """The content of compressed data, of all its parts, in overlapping windows.
 
     An encoded run that a window's end cuts is in the next window from its start. So memory is
     bounded by the longest such run. Windows grow with it, which keeps the time linear.
     """
-    stream, before = zlib.decompressobj(47), b""
-    while not stream.eof:
-        try:
-            window = stream.decompress(data, max(WINDOW_BYTES, len(before)))
-        except zlib.error:
-            return
-        data = stream.unconsumed_tail
-        if window:
-            window = before + window
-            yield window
-            before = window[-max(OVERLAP_BYTES, _OPEN_RUN.match(window[::-1]).end()) :]
-        elif not data:
-            return
+    before = b""
+    while start := _decompressor(data):
+        stream = start()
+        while not stream.eof:
+            try:
+                window = stream.decompress(data, max(WINDOW_BYTES, len(before)))
+            except (zlib.error, OSError, lzma.LZMAError):
+                return
+            # The other formats keep their input themselves.
+            data = getattr(stream, "unconsumed_tail", b"")
+            if window:
+                window = before + window
+                yield window
+                before = window[-max(OVERLAP_BYTES, _OPEN_RUN.match(window[::-1]).end()) :]
+            elif not data and getattr(stream, "needs_input", True):
+                break
+        data = stream.unused_data
 
 
 def _joined(text: str) -> Iterator[tuple[str, int, int]]:
@@ -139,40 +175,50 @@ def _joined(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "".join(text[x:y] for x, y in lines[a:b]), lines[a][0], m.end() if b == len(lines) else lines[b - 1][1]
 
 
-def _unpacked(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
+def _decoded(run: str) -> Iterator[bytes]:
+    """What base64 characters may say: from the first on, or from a later one where other text runs into them."""
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    begins = range(4) if "/" in run or "+" in run else range(1)
+    for begin in dict.fromkeys([*begins, *(m.start() for m in _COMPRESSED.finditer(run))]):
+        # A single character beyond groups of four belongs to what follows.
+        part = run[begin : len(run) - ((len(run) - begin) % 4 == 1)]
+        yield base64.b64decode(part + "=" * (-len(part) % 4))
+
+
+def _unpacked(text: str, places: Places) -> Iterator[tuple[str, Places]]:
     """The texts inside base64 runs, compressed or not."""
-    if b"x" * 16 not in text.encode("utf-8", "replace").translate(_BASE64_BYTES):
-        return
     for run, start, end in chain(((m[0], *m.span()) for m in _BASE64.finditer(text)), _joined(text)):
-        run = run.rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:  # the last character belongs to what follows
-            run = run[:-1]
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        span = locate(start, end)
-        compressed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
-        for part in _inflated(data) if compressed else [data]:
-            yield part.decode("utf-8", "replace"), lambda start, end, span=span: span
+        span = places(start, end)
+        for data in _decoded(run):
+            for part in _inflated(data) if _decompressor(data) else [data]:
+                if b"\0" in part:  # text in two bytes a character reads as plain text without them
+                    part = part.replace(b"\0", b"")
+                layer = part.decode("utf-8", "replace")
+                yield layer, _places(len(layer), *span, False)
 
 
 def layered_secrets(text: str) -> set[tuple[str, int, int]]:
     """(kind, start, end) in ``text`` of all secrets, those under layers of encoding included."""
     found: set[tuple[str, int, int]] = set()
     seen: set[tuple] = set()
-    work: list[Iterator[tuple[str, Locate]]] = [iter([(text, lambda start, end: (start, end))])]
+    work: list[Iterator[tuple[str, Places]]] = [iter([(text, _places(len(text), 0, len(text), True))])]
     while work:
-        layer, locate = next(work[-1], (None, None))
+        layer, places = next(work[-1], (None, None))
         if layer is None:
             work.pop()
             continue
+        if not layer:
+            continue
         if len(work) > 1:
-            mark = (hashlib.blake2b(layer.encode("utf-8", "replace"), digest_size=16).digest(), locate(0, len(layer)))
-            if not layer or mark in seen:
+            mark = (hashlib.blake2b(layer.encode("utf-8", "replace"), digest_size=16).digest(), places(0, len(layer)))
+            if mark in seen:
                 continue
             seen.add(mark)
-        found.update((kind, *locate(start, end)) for kind, start, end in plain_secrets(layer))
-        if "%" in layer or "\\" in layer:
-            work.append(_unescaped(layer, locate))
-        work.append(_unpacked(layer, locate))
+        found.update((kind, *places(start, end)) for kind, start, end in plain_secrets(layer))
+        if ("%" in layer or "\\" in layer) and (unescaped := _unescaped(layer, places)):
+            work.append(iter([unescaped]))
+        if b"x" * 16 in layer.encode("utf-8", "replace").translate(_BASE64_BYTES):
+            work.append(_unpacked(layer, places))
     return found
 
 

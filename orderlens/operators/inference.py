@@ -289,22 +289,23 @@ def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int =
     h = hist.crossJoin(fit)
     width = F.col("upper") - F.col("lower")
 
-    def mass(z_lo, z_hi):
-        """P(z_lo < Z ≤ z_hi) for a standard normal Z, from whichever tail keeps precision."""
-        left = norm_cdf(z_hi) - norm_cdf(z_lo)
-        right = norm_sf(z_lo) - norm_sf(z_hi)
-        return F.when(z_lo >= 0, right).otherwise(left)
-
     def z_ln(v):
         return F.when(v > 0, safe_div(F.log(v) - F.log(F.col("ln_scale")), F.col("ln_shape"))).otherwise(F.lit(-1e300))
 
     def z_norm(v):
         return safe_div(v - F.col("mean"), F.col("sd"))
 
-    return h.select(
+    def ends(z):
+        """Two values whose normal CDFs differ by the bin's mass, taken from the tail that keeps precision."""
+        lo, hi = z(F.col("lower")), z(F.col("upper"))
+        return [F.when(lo >= 0, -lo).otherwise(hi), F.when(lo >= 0, -hi).otherwise(lo)]
+
+    # The CDF is long, so it is stated once for all four values; written out for each, it is too much code to compile.
+    cdf = F.transform(F.array(*ends(z_ln), *ends(z_norm)), norm_cdf)
+    return h.withColumn("cdf", cdf).select(
         "bin", "lower", "upper", "n_in_bin", F.col("density").alias("observed"),
-        safe_div(mass(z_ln(F.col("lower")), z_ln(F.col("upper"))), width).alias("lognormal"),
-        safe_div(mass(z_norm(F.col("lower")), z_norm(F.col("upper"))), width).alias("normal"),
+        safe_div(F.col("cdf")[0] - F.col("cdf")[1], width).alias("lognormal"),
+        safe_div(F.col("cdf")[2] - F.col("cdf")[3], width).alias("normal"),
     ).orderBy("bin")
 
 

@@ -45,11 +45,14 @@ _WORDY_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notification alert "
     "popup modal overlay newsletter subscribe subscription comment comments disqus respond replies".split()
 )
+#: All that can stand in a page's head; anything else ends it, as pages may leave out its end.
+_IN_HEAD = frozenset("title base link meta style script noscript template".split())
 _WHOLE_PAGE = frozenset(("html", "body", "main"))
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A named element with more than the first share of the dense text counts. A wordy one also needs the second
-#: share of its own and all unnamed text, unless it holds the page's heading.
-NAMED_SHARE, WORDY_SHARE = 0.5, 0.9
+#: share of its own and all unnamed text, unless it holds the page's heading. It never counts beside an article
+#: element, main element or h1 if the page has so much unnamed text: then a short article has long comments.
+NAMED_SHARE, WORDY_SHARE, ARTICLE_CHARACTERS = 0.5, 0.9, 80
 
 
 class _PageBlocks(HTMLParser):
@@ -65,6 +68,8 @@ class _PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...], str]] = []
         self.open: list[tuple[str, bool, bool, bool]] = []  # tag, skipped, container, named
+        self.places: dict[str, list[int]] = {}  # where each tag is in ``open``
+        self.landmarks: set[tuple[int, ...]] = set()
         self.containers: list[int] = []
         self.names: list[str] = []
         self.skipping = self.tags = self.headings = 0
@@ -76,7 +81,7 @@ class _PageBlocks(HTMLParser):
     def _end_block(self) -> None:
         if self.parts or self.tags:
             kind = "linked" if self.linked and not self.headings else "plain"
-            if self.headings and any(tag == "h1" for tag, *_ in self.open):
+            if self.headings and self.places.get("h1"):
                 kind = "title"
             self.blocks.append((self.parts, self.tags, tuple(self.containers), kind))
         self.parts, self.tags, self.linked = [], 0, False
@@ -100,7 +105,13 @@ class _PageBlocks(HTMLParser):
         names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{values.get('class', '')} {values.get('id', '')}").lower()
         return _SKIPPED_NAMES.intersection(re.split(r"[^a-z0-9]+", names))
 
+    def _leave_head(self) -> None:
+        if self.places.get("head"):
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD and self.open and self.open[-1][0] == "head":
+            self._leave_head()
         if tag in _BLOCKS or tag in _SKIPPED:
             self._end_block()
         self.tags += 1
@@ -111,6 +122,7 @@ class _PageBlocks(HTMLParser):
             return
         skips, container = self._skips(tag, attrs), tag in _CONTAINERS
         names = self._names(tag, attrs)
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, skips, container, bool(names)))
         self.skipping += skips
         self.headings += tag in _HEADINGS
@@ -120,6 +132,8 @@ class _PageBlocks(HTMLParser):
         if names:
             self.named += (len(self.wordy),)
             self.wordy.append(not _WORDY_NAMES.isdisjoint(names))
+        if tag in ("article", "main", "h1"):
+            self.landmarks.add(self.named)
         if container:
             self.containers.append(len(self.names))
             self.names.append(tag)
@@ -133,13 +147,14 @@ class _PageBlocks(HTMLParser):
         if tag in _BLOCKS or tag in _SKIPPED:
             self._end_block()
         self.tags += 1
-        at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
-        if at is None:
+        if not self.places.get(tag):
             return
+        at = self.places[tag][-1]
         # An inline element left open doesn't end the block elements around it.
         if tag not in _BLOCKS and tag not in _SKIPPED and any(t in _BLOCKS for t, *_ in self.open[at + 1 :]):
             return
-        for opened, skips, container, named in self.open[at:]:
+        for opened, skips, container, named in reversed(self.open[at:]):
+            self.places[opened].pop()
             self.skipping -= skips
             self.headings -= opened in _HEADINGS
             if named:
@@ -149,6 +164,8 @@ class _PageBlocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.skipping and self.open[-1][0] == "head" and data.strip():
+            self._leave_head()
         if not self.skipping:
             self.parts.append((data, self.named))
 
@@ -178,7 +195,9 @@ def _around(page: _PageBlocks) -> set[int]:
                 inside[k] += size
     return {
         k for k in around
-        if inside[k] <= NAMED_SHARE * total or page.wordy[k] and inside[k] < WORDY_SHARE * (inside[k] + unnamed)
+        if inside[k] <= NAMED_SHARE * total
+        or page.wordy[k] and inside[k] < WORDY_SHARE * (inside[k] + unnamed)
+        or page.wordy[k] and unnamed >= ARTICLE_CHARACTERS and any(k not in named for named in page.landmarks)
     }
 
 

@@ -20,7 +20,6 @@ import zlib
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -171,8 +170,8 @@ def _placement(plan: PackingPlan):
     slots = np.array(sorted(plan.slots), np.int64).reshape(-1, 6)
     first = np.searchsorted(slots[:, 0], np.arange(plan.capacity + 2))
 
-    @F.pandas_udf("struct<sequence_id:bigint, offset:bigint>")
-    def placement(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("struct<sequence_id:bigint, offset:bigint>")
+    def placement(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         lengths, ranks = lengths.to_numpy(), ranks.to_numpy()
         at = np.empty(len(lengths), np.int64)
         for length in np.unique(lengths):
@@ -181,7 +180,8 @@ def _placement(plan: PackingPlan):
             at[rows] = a + np.searchsorted(slots[a:b, 1], ranks[rows], "right") - 1
         _, rank, sequence, _, each, offset = slots[at].T
         number = ranks - rank
-        return pd.DataFrame({"sequence_id": sequence + number // each, "offset": offset + number % each * lengths})
+        places = sequence + number // each, offset + number % each * lengths
+        return pa.StructArray.from_arrays([pa.array(p) for p in places], ["sequence_id", "offset"])
 
     return placement
 

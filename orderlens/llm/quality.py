@@ -13,7 +13,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +75,10 @@ def _slices(rows: np.ndarray, size: int = 1_000) -> Iterator[np.ndarray]:
     return (rows[i : i + size] for i in range(0, len(rows), size))
 
 
+def _matrix(statistics: pa.ListArray) -> np.ndarray:
+    return statistics.flatten().to_numpy().reshape(len(statistics), len(STATISTICS))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Standardisation, Fourier features, ridge weights and the calibration's steps."""
@@ -146,16 +149,16 @@ def fit_quality(
     size = FEATURES + 1
     names = [f"c{j}" for j in range(size + 1)]
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size + 1))
         for batch in batches:
-            for rows in _slices(batch):
-                x = start.features(np.stack(rows["s"].to_numpy()))
-                total += x.T @ np.column_stack((x, rows["label"]))
-        yield pd.DataFrame(total, columns=names).assign(row=np.arange(size))
+            for rows in _slices(np.column_stack((_matrix(batch["s"]), batch["label"].to_numpy()))):
+                x = start.features(rows[:, :-1])
+                total += x.T @ np.column_stack((x, rows[:, -1]))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, total.T), pa.array(np.arange(size, dtype=np.int32))], [*names, "row"])
 
     fitted = rows.where(~F.col("calibrates")).select("s", "label")
-    sums = fitted.mapInPandas(partial_sums, ", ".join(f"{c} double" for c in names) + ", row int")
+    sums = fitted.mapInArrow(partial_sums, ", ".join(f"{c} double" for c in names) + ", row int")
     equations = np.zeros((size, size + 1))
     for r in sums.groupBy("row").agg(*[F.sum(c) for c in names]).collect():
         equations[r[0]] = r[1:]
@@ -163,7 +166,7 @@ def fit_quality(
     weights = np.linalg.solve(equations[:, :-1] + PENALTY * n * np.eye(size), equations[:, -1])
     fit = QualityModel(start.means, start.scales, weights)
 
-    raw = F.pandas_udf(lambda s: pd.Series(fit.raw_scores(np.stack(s.to_numpy()))), DoubleType())
+    raw = F.arrow_udf(lambda s: pa.array(fit.raw_scores(_matrix(s))), DoubleType())
     steps = (
         rows.where("calibrates").select(raw("s").alias("raw"), "label")
         .groupBy(F.floor(F.col("raw") * STEPS).alias("step")).agg(F.avg("raw"), F.avg("label"), F.count("*"))

@@ -17,7 +17,7 @@ from orderlens.llm.words import chunks, hash_spans
 #: Stretches are forgotten beyond this number (about 20 MB in each Python worker).
 KNOWN_STRETCHES = 400_000
 #: Bytes of text looked up at once: new stretches are sorted into the known ones once for each run.
-RUN_BYTES = 1_000_000
+RUN_BYTES = 250_000
 
 
 class TextIds(NamedTuple):

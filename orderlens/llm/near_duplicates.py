@@ -10,11 +10,12 @@ similarity of their sets reaches a threshold, and a group is everything reachabl
    bucket with a chance of about 4 in 10 million.
 3. In each bucket all nodes are compared, on their full sets, with the node that lies in the most
    crowded buckets. What a node shares with that center, and in which classes the differences fall,
-   bounds its similarity to every other node. Only nodes without a link to the center are
-   compared further, where the bound leaves room for a link. So a bucket of thousands of near
-   copies costs about one comparison a node, and no link between groups is lost.
-4. Of those further pairs the ones whose signatures differ too much are dropped; the others are
-   confirmed on the full sets.
+   bounds its similarity to every other node.
+4. That bound is evaluated for nodes that are not yet connected, in blocks inside a task. In each round
+   such a node is compared in full with the most promising others only, which usually connects it, and
+   what is connected needs no comparison any more. Rounds go on until no pair that may be
+   linked is left, so no link between groups is lost, and a bucket of thousands of near copies costs
+   a few comparisons a node. Pairs whose signatures differ too much are dropped unread.
 5. Alternating large-star and small-star steps turn links into components.
 """
 
@@ -24,7 +25,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -38,8 +39,8 @@ BAND_ROWS = 4
 SIGNATURE_SLACK = 0.25
 #: Differences from a center are told apart in so many times 64 classes.
 CLASS_WORDS = 4
-#: Up to so many ids (about 50 MB in memory) are sent to every task; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: Nodes of a bucket that are looked at together, and how many more candidates a node gets in each further round.
+BLOCK_NODES, MORE_CANDIDATES = 1_000, 4
 
 _draws = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _draws[::2] | np.uint64(1), _draws[1::2]
@@ -133,10 +134,60 @@ def _classes(shingles: str) -> list[Column]:
     ]
 
 
-def _only(a: str, b: str) -> Column:
-    """The number of classes that ``a`` has and ``b`` lacks: so many shingles, at least, are in a and not in b."""
-    counts = [F.bit_count(F.col(f"{a}{w}").bitwiseAND(F.bitwise_not(F.col(f"{b}{w}")))) for w in range(CLASS_WORDS)]
-    return sum(counts[1:], counts[0])
+_CLASS_COLUMNS = [f"{kind}{word}" for kind in ("lacking", "extra") for word in range(CLASS_WORDS)]
+
+
+def _promising(percent: int, candidates: int):
+    """For the unconnected nodes of a block: the most similar others that a bucket's other block may hold."""
+
+    def columns(members: pa.ListScalar) -> dict[str, np.ndarray]:
+        rows = members.values
+        return {f.name: rows.field(f.name).to_numpy(zero_copy_only=False) for f in rows.type if f.name != "tested"} | {
+            kind: np.stack([rows.field(f"{kind}{w}").to_numpy() for w in range(CLASS_WORDS)]) for kind in ("lacking", "extra")
+        } | {"tested": rows.field("tested").to_pylist()}
+
+    def only(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The classes that ``a`` has and ``b`` lacks: so many shingles, at least, are in a and not in b."""
+        return sum(np.bitwise_count(x & ~y).astype(np.int64) for x, y in zip(a, b))
+
+    def pairs(main: int, left: dict, right: dict) -> list[dict]:
+        found = []
+        for i in np.flatnonzero(left["root"] != main):
+            lacking, extra = left["lacking"][:, i, None], left["extra"][:, i, None]
+            n, common = left["n"][i], left["common"][i]
+            # Two nodes share at most what both have of the center and what both have besides.
+            shared = np.minimum(right["common"] - only(lacking, right["lacking"]), common - only(right["lacking"], lacking))
+            shared += np.minimum(right["n"] - right["common"] - only(right["extra"], extra), n - common - only(extra, right["extra"]))
+            sizes = right["n"] + n
+            possible = (shared * (100 + percent) >= percent * sizes) & (right["root"] != left["root"][i])
+            if left["tested"][i]:
+                possible &= ~np.isin(right["node"], left["tested"][i])
+            at = np.flatnonzero(possible)
+            scores = shared[at] / sizes[at]
+            for k in np.argsort(-scores, kind="stable")[:candidates]:
+                found.append({"a": int(left["node"][i]), "b": int(right["node"][at[k]]), "score": float(scores[k])})
+        return found
+
+    @F.arrow_udf("array<struct<a:bigint, b:bigint, score:double>>")
+    def promising(main: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        rows = [pairs(m.as_py(), columns(x), columns(y)) for m, x, y in zip(main, left, right)]
+        return pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64()), ("score", pa.float64())])))
+
+    return promising
+
+
+def _blocks(around: DataFrame, roots: DataFrame, tested: DataFrame) -> DataFrame:
+    """Members of the buckets that are not connected as a whole, in blocks: (bucket, main, block, members)."""
+    rows = (
+        around.join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        .join(tested, "node", "left").withColumn("tested", F.coalesce("tested", F.array().cast("array<bigint>")))
+    )
+    split = rows.groupBy("bucket").agg(
+        F.max(F.struct("is_center", "root"))["root"].alias("main"), F.count("*").alias("members"), (F.min("root") != F.max("root")).alias("apart")
+    ).where("apart")
+    rows = rows.join(split, "bucket").withColumn("block", F.expr(f"pmod(xxhash64(node), ceil(members / {BLOCK_NODES}))"))
+    member = F.struct("node", "n", "common", "root", "tested", *_CLASS_COLUMNS)
+    return rows.groupBy("bucket", "main", "block").agg(F.collect_list(member).alias("members"))
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -160,21 +211,29 @@ def _links(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent:
     )
     measured = saved(_measured(spokes.select("a", "b").distinct(), sets))
     spokes = saved(spokes.join(measured, ["a", "b"]).withColumn("linked", _similar(F.col("common"), "n_a", "n_b", percent)))
-    apart = spokes.where("NOT linked")
-    apart = apart.select("bucket", *[F.col(c).alias(f"x_{c}") for c in apart.columns if c != "bucket"])
-    # Two nodes share at most what both have of the center and what both have besides.
-    of_center = F.least(F.col("common") - _only("x_lacking", "lacking"), F.col("x_common") - _only("lacking", "x_lacking"))
-    besides = F.least(F.col("n_b") - F.col("common") - _only("extra", "x_extra"), F.col("x_n_b") - F.col("x_common") - _only("x_extra", "extra"))
-    rest = (
-        apart.join(spokes, "bucket").where((F.col("linked") & (F.col("b") != F.col("x_b")) | (F.col("b") < F.col("x_b"))) & _similar(of_center + besides, "n_b", "x_n_b", percent))
-        .select(F.least("b", "x_b").alias("a"), F.greatest("b", "x_b").alias("b")).distinct()
+    links = saved(spokes.where("linked").select("a", "b").distinct())
+    itself = center.select(
+        "bucket", "center.node", "center.n", F.col("center.n").alias("common"), F.lit(True).alias("is_center"), *[F.lit(0).cast("bigint").alias(c) for c in _CLASS_COLUMNS]
     )
-    close = _with_both(rest, signatures, "signature").where(
-        _agreement("signature_a", "signature_b") >= percent / 100 - SIGNATURE_SLACK
+    around = saved(
+        spokes.select("bucket", F.col("b").alias("node"), F.col("n_b").alias("n"), "common", F.lit(False).alias("is_center"), *_CLASS_COLUMNS)
+        .unionByName(itself).join(spokes.where("NOT linked").select("bucket").distinct(), "bucket", "left_semi")
     )
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    confirmed = _with_both(_with_both(close.select("a", "b"), sets, "shingles"), signatures, "n").where(_similar(common, "n_a", "n_b", percent))
-    return spokes.where("linked").select("a", "b").union(confirmed.select("a", "b"))
+    compared, candidates = links.limit(0), 1
+    while True:
+        both_ways = compared.select(F.col("a").alias("node"), "b").union(compared.select("b", "a"))
+        blocks = saved(_blocks(around, connected_components(links), both_ways.groupBy("node").agg(F.collect_list("b").alias("tested"))))
+        pairs = blocks.where(F.exists("members", lambda m: m["root"] != F.col("main"))).join(blocks.select("bucket", F.col("members").alias("others")), "bucket")
+        found = pairs.select(F.explode(_promising(percent, candidates)("main", "members", "others")).alias("p")).select("p.*")
+        best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
+        found = saved(found.distinct().withColumn("place", best).where(F.col("place") <= candidates).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if found.isEmpty():
+            return links
+        close = _with_both(found, signatures, "signature").where(_agreement("signature_a", "signature_b") >= percent / 100 - SIGNATURE_SLACK)
+        common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+        confirmed = _with_both(_with_both(close.select("a", "b"), sets, "shingles"), signatures, "n").where(_similar(common, "n_a", "n_b", percent))
+        links = saved(links.union(confirmed.select("a", "b")))
+        compared, candidates = saved(compared.union(found)), candidates * MORE_CANDIDATES
 
 
 def near_duplicates(
@@ -197,8 +256,6 @@ def near_duplicates(
     rows = saved(rows.join(crowded, "bucket"))
 
     wanted = rows.select(F.col("id").alias("wanted")).distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
     texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["wanted"]), "left_semi")
     sets = saved(texts.select(_shingle_sets(shingle_words)("text").alias("s")).select("s.*").where("node IS NOT NULL"))
     signatures = saved(

@@ -40,7 +40,7 @@ SIGNATURE_SLACK = 0.25
 #: Differences from a center are told apart in so many times 64 classes.
 CLASS_WORDS = 4
 #: Nodes of a bucket that are looked at together, and how many more candidates a node gets in each further round.
-BLOCK_NODES, MORE_CANDIDATES = 1_000, 4
+BLOCK_NODES, MORE_CANDIDATES = 1_000, 16
 
 _draws = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _draws[::2] | np.uint64(1), _draws[1::2]
@@ -224,15 +224,18 @@ def _links(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent:
         both_ways = compared.select(F.col("a").alias("node"), "b").union(compared.select("b", "a"))
         blocks = saved(_blocks(around, connected_components(links), both_ways.groupBy("node").agg(F.collect_list("b").alias("tested"))))
         pairs = blocks.where(F.exists("members", lambda m: m["root"] != F.col("main"))).join(blocks.select("bucket", F.col("members").alias("others")), "bucket")
-        found = pairs.select(F.explode(_promising(percent, candidates)("main", "members", "others")).alias("p")).select("p.*")
+        found = pairs.select(F.explode(_promising(percent, candidates + 1)("main", "members", "others")).alias("p")).select("p.*")
         best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
-        found = saved(found.distinct().withColumn("place", best).where(F.col("place") <= candidates).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if found.isEmpty():
+        ranked = saved(found.distinct().withColumn("place", best).where(F.col("place") <= candidates + 1))
+        if ranked.isEmpty():
             return links
+        found = saved(ranked.where(F.col("place") <= candidates).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         close = _with_both(found, signatures, "signature").where(_agreement("signature_a", "signature_b") >= percent / 100 - SIGNATURE_SLACK)
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
         confirmed = _with_both(_with_both(close.select("a", "b"), sets, "shingles"), signatures, "n").where(_similar(common, "n_a", "n_b", percent))
         links = saved(links.union(confirmed.select("a", "b")))
+        if ranked.where(F.col("place") > candidates).isEmpty():  # no node has a candidate left
+            return links
         compared, candidates = saved(compared.union(found)), candidates * MORE_CANDIDATES
 
 

@@ -16,7 +16,6 @@ from orderlens.functions.distributions import (
     lognorm_cdf,
     norm_cdf,
     norm_ppf_value,
-    norm_sf,
     normal_cdf,
     t_sf_two_sided,
     with_t_quantile,

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators import (
+    alerts,
+    complaints,
     curate,
     diagnose,
     experiment,
@@ -23,8 +25,10 @@ from orderlens.operators import (
     inference,
     metrics,
     product,
+    promises,
     quality,
     quantiles,
+    reorder,
     retention,
     review_model,
     rollups,
@@ -638,3 +642,36 @@ def buyers_over_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one summary for each month, then answer every span from the stored summaries."""
     summaries = rollups.monthly_buyers(OrderData.shared(spark, data_dir).window_orders)
     return rollups.buyers_over_spans(_publish(spark, data_dir, summaries, "monthly_buyers"))
+
+
+# Promises, reorders and complaints ------------------------------------------------
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = OrderData.shared(spark, data_dir).raw
+    return promises.late_delivery_causes(raw.purchase_orders, raw.order_lines, raw.order_reviews)
+
+
+def delivery_targets_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = OrderData.shared(spark, data_dir).raw
+    return promises.delivery_targets_by_route(raw.purchase_orders, raw.order_lines, raw.buyers, raw.sellers)
+
+
+def late_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts as they would have been on 1 March 2018."""
+    raw = OrderData.shared(spark, data_dir).raw
+    return alerts.late_order_alerts(raw.purchase_orders, raw.buyers, now="2018-03-01")
+
+
+def reorder_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = OrderData.shared(spark, data_dir)
+    return reorder.reorder_baseline(d.orders, d.raw.order_lines)
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for people who first ordered on 1 March 2018 or later."""
+    return reorder.repeat_purchase_model(OrderData.shared(spark, data_dir).window_orders, cut="2018-03-01")
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.complaint_words(OrderData.shared(spark, data_dir).raw.order_reviews)

@@ -20,7 +20,7 @@ from orderlens.functions.distributions import (
     t_sf_two_sided,
     with_t_quantile,
 )
-from orderlens.functions.numeric import round_half_even, safe_div
+from orderlens.functions.numeric import epoch_micros, round_half_even, safe_div
 from orderlens.operators import resample
 from orderlens.operators.diagnose import pearson
 from orderlens.operators.funnel import quantile_bin
@@ -280,12 +280,13 @@ def inference_by_group(rated: DataFrame, window_orders: DataFrame, group: str =
     )
 
 
-def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int = 60) -> DataFrame:
-    """Histogram density of the positive values beside each fit's average density over the bin."""
-    x = positive_values(rated, col)
-    hist = histogram(x, "x", bins)
-    fit = fit_parameters(x).select("mean", "sd", "ln_shape", "ln_scale")
-    h = hist.crossJoin(fit)
+def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int = 60, by: list[str] | None = None) -> DataFrame:
+    """Histogram density of the positive values beside each fit's average density over the bin. Bins are each group's own."""
+    by = list(by or [])
+    x = positive_values(rated, col, by)
+    hist = histogram(x, "x", bins, by=by)
+    fit = fit_parameters(x, by).select(*by, "mean", "sd", "ln_shape", "ln_scale")
+    h = _beside(hist, fit, by)
     width = F.col("upper") - F.col("lower")
 
     def z_ln(v):
@@ -302,10 +303,10 @@ def observed_vs_fitted(rated: DataFrame, col: str = "delivery_days", bins: int =
     # The CDF is long, so it is stated once for all four values; written out for each, it is too much code to compile.
     cdf = F.transform(F.array(*ends(z_ln), *ends(z_norm)), norm_cdf)
     return h.withColumn("cdf", cdf).select(
-        "bin", "lower", "upper", "n_in_bin", F.col("density").alias("observed"),
+        *by, "bin", "lower", "upper", "n_in_bin", F.col("density").alias("observed"),
         safe_div(F.col("cdf")[0] - F.col("cdf")[1], width).alias("lognormal"),
         safe_div(F.col("cdf")[2] - F.col("cdf")[3], width).alias("normal"),
-    ).orderBy("bin")
+    ).orderBy(*by, "bin")
 
 
 def empirical_power(
@@ -315,6 +316,7 @@ def empirical_power(
     seed: int = 42,
     target: float = 0.8,
     target_alpha: float = 0.05,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Simulated power of Welch's test on late vs on-time reviews for small samples.
 
@@ -322,15 +324,17 @@ def empirical_power(
     from each pool; every alpha at that size is judged on the same replicates.
     With zero variance in both samples, equal means do not reject and unequal
     means do. n80 is the smallest n at ``target_alpha`` with power ≥ ``target``.
+    With ``by`` every group is sampled on its own; one without late or without
+    on-time reviews has power 0. The work grows with the number of groups.
     """
-    settings = settings or POWER_SETTINGS
+    settings, by = settings or POWER_SETTINGS, list(by or [])
     spark = rated.sparkSession
-    pools = rated.select(
-        F.when(F.col("is_late"), "late").otherwise("on_time").alias("group"), F.col("review_score").alias("v")
-    )
+    pool = F.when(F.col("is_late"), "late").otherwise("on_time")
+    rows = rated.dropna(subset=by) if by else rated
+    pools = rows.select((F.struct(*by, pool.alias("pool")) if by else pool).alias("group"), F.col("review_score").alias("v"))
     draws = resample.draw_with_replacement(pools, "group", "v", [n for n, _ in settings], reps, seed)
-    g = F.col("group") == "late"
-    moments = draws.groupBy("n", "rep").agg(
+    g = F.col("group.pool" if by else "group") == "late"
+    moments = draws.groupBy(*[F.col(f"group.{b}").alias(b) for b in by], "n", "rep").agg(
         F.count_if(g).alias("n1"),
         F.count_if(~g).alias("n2"),
         F.avg(F.when(g, F.col("value"))).alias("mean1"),
@@ -345,22 +349,25 @@ def empirical_power(
         "reject",
         F.when(flat, F.col("mean1") != F.col("mean2")).otherwise(F.coalesce(F.col("p_value") < F.col("alpha"), F.lit(False))),
     )
-    power = judged.groupBy("n", "alpha").agg(F.avg(F.col("reject").cast("double")).alias("power"))
-    n80 = power.filter((F.col("alpha") == target_alpha) & (F.col("power") >= target)).agg(F.min("n").alias("n80"))
-    return power.crossJoin(n80).select(
-        F.col("n").cast("int"), "alpha", "power", F.col("n80").cast("int")
-    ).orderBy("alpha", "n")
+    power = judged.groupBy(*by, "n", "alpha").agg(F.avg(F.col("reject").cast("double")).alias("power"))
+    enough = (F.col("alpha") == target_alpha) & (F.col("power") >= target)
+    n80 = power.groupBy(*by).agg(F.min(F.when(enough, F.col("n"))).alias("n80"))
+    return _beside(power, n80, by).select(
+        *by, F.col("n").cast("int"), "alpha", "power", F.col("n80").cast("int")
+    ).orderBy(*by, "alpha", "n")
 
 
-def simpson_comparison(rated: DataFrame, segment: str = "customer_state") -> DataFrame:
+def simpson_comparison(rated: DataFrame, segment: str = "customer_state", by: list[str] | None = None) -> DataFrame:
     """Every pair of segments: overall and lateness-stratified mean reviews, late rates, reversal flag.
 
-    The pairing runs on the per-segment aggregate (one row per state), never on order rows.
+    The pairing runs on the per-segment aggregate (one row per state), never on order rows. With ``by`` only
+    segments of the same group are paired.
     """
+    by = list(by or [])
     late = F.col("is_late")
     per = (
-        rated.filter(F.col(segment).isNotNull())
-        .groupBy(F.col(segment).alias("s"))
+        rated.dropna(subset=[*by, segment])
+        .groupBy(*by, F.col(segment).alias("s"))
         .agg(
             F.avg("review_score").alias("mean"),
             F.avg(F.when(~late, F.col("review_score"))).alias("on_time"),
@@ -368,23 +375,22 @@ def simpson_comparison(rated: DataFrame, segment: str = "customer_state") -> Dat
             F.avg(late.cast("int")).alias("late_rate"),
         )
     )
-    a = per.select(*[F.col(c).alias(f"{c}_a") for c in per.columns])
-    b = per.select(*[F.col(c).alias(f"{c}_b") for c in per.columns])
-    pairs = a.join(b, F.col("s_a") < F.col("s_b"), "inner")
+    a, b = (per.select(*by, *[F.col(c).alias(f"{c}_{side}") for c in per.columns if c not in by]) for side in "ab")
+    pairs = _beside(a, b, by).filter(F.col("s_a") < F.col("s_b"))
     d_all = F.col("mean_a") - F.col("mean_b")
     d_on = F.col("on_time_a") - F.col("on_time_b")
     d_late = F.col("late_a") - F.col("late_b")
     same_sign = ((d_on > 0) & (d_late > 0)) | ((d_on < 0) & (d_late < 0))
     opposite = ((d_all > 0) & (d_on < 0)) | ((d_all < 0) & (d_on > 0))
     return pairs.select(
-        F.col("s_a").alias("state_a"), F.col("s_b").alias("state_b"), "mean_a", "mean_b",
+        *by, F.col("s_a").alias("state_a"), F.col("s_b").alias("state_b"), "mean_a", "mean_b",
         "on_time_a", "on_time_b", "late_a", "late_b", "late_rate_a", "late_rate_b",
         F.coalesce(same_sign & opposite & (d_all != 0), F.lit(False)).alias("reversal"),
     )
 
 
 def regression_to_mean(
-    window_orders: DataFrame, entity: str = "customer_city", min_n: int = 30, q: int = 5
+    window_orders: DataFrame, entity: str = "customer_city", min_n: int = 30, q: int = 5, by: list[str] | None = None
 ) -> DataFrame:
     """Cities ranked by first-half mean review, followed into the second half.
 
@@ -393,18 +399,18 @@ def regression_to_mean(
     period-1 mean into right-closed quantile bins (ties together). Per bin:
     unweighted means of both periods, cities, and whether the bin moved toward
     the order-level mean; corr is the between-period correlation of cities.
+    With ``by`` every group has its own split, bins and means.
     """
-    from orderlens.functions.numeric import epoch_micros
-
+    by = list(by or [])
     rows = window_orders.filter(F.col("is_delivered") & F.col("review_score").isNotNull())
+    rows = rows.dropna(subset=by) if by else rows
     rows = rows.withColumn("_us", epoch_micros("order_purchase_timestamp"))
-    cut = exact_quantiles(rows, "_us", [0.5]).select(F.col("q0").alias("cut"))
-    gmean = rows.agg(F.avg("review_score").alias("gmean"))
+    cut = exact_quantiles(rows, "_us", [0.5], by).select(*by, F.col("q0").alias("cut"))
+    gmean = rows.groupBy(*by).agg(F.avg("review_score").alias("gmean"))
     p1 = F.col("_us") <= F.col("cut")
     cities = (
-        rows.filter(F.col(entity).isNotNull())
-        .crossJoin(cut)
-        .groupBy(entity)
+        _beside(rows.filter(F.col(entity).isNotNull()), cut, by)
+        .groupBy(*by, entity)
         .agg(
             F.avg(F.when(p1, F.col("review_score"))).alias("p1"),
             F.count_if(p1).alias("n1"),
@@ -414,17 +420,18 @@ def regression_to_mean(
     )
     # Means summed in another order can differ in the last digit; rounded, a city's mean equals itself in both uses.
     cities = cities.withColumn("p1", round_half_even(F.col("p1"), 9))
-    edges = exact_quantiles(cities, "p1", [k / q for k in range(q + 1)], method="aggregate")
+    edges = exact_quantiles(cities, "p1", [k / q for k in range(q + 1)], by, method="aggregate")
     inner = [F.col(f"q{k}") for k in range(1, q)]
-    binned = cities.crossJoin(edges).withColumn("quintile", quantile_bin(F.col("p1"), inner))
-    per_bin = binned.groupBy("quintile").agg(
+    binned = _beside(cities, edges, by).withColumn("quintile", quantile_bin(F.col("p1"), inner))
+    per_bin = binned.groupBy(*by, "quintile").agg(
         F.avg("p1").alias("p1"), F.avg("p2").alias("p2"), F.count(F.lit(1)).alias("cities")
     )
-    corr = cities.agg(pearson(F.col("p1"), F.col("p2")).alias("corr"))
+    corr = cities.groupBy(*by).agg(pearson(F.col("p1"), F.col("p2")).alias("corr"))
     spine = window_orders.sparkSession.range(1, q + 1).select(F.col("id").cast("int").alias("quintile"))
-    out = spine.join(per_bin, "quintile", "left").crossJoin(gmean).crossJoin(corr)
+    out = gmean.crossJoin(spine).join(per_bin, [*by, "quintile"], "left")
+    out = out.join(corr, by, "left") if by else out.crossJoin(corr)
     return out.select(
-        "quintile", "p1", "p2", F.coalesce("cities", F.lit(0)).cast("long").alias("cities"),
+        *by, "quintile", "p1", "p2", F.coalesce("cities", F.lit(0)).cast("long").alias("cities"),
         (F.abs(F.col("p2") - F.col("gmean")) < F.abs(F.col("p1") - F.col("gmean"))).alias("moved_toward_mean"),
         "corr",
-    ).orderBy("quintile")
+    ).orderBy(*by, "quintile")

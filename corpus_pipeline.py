@@ -14,7 +14,7 @@ from orderlens.llm.near_duplicates import near_duplicates
 from orderlens.llm.packing import pack_documents, vocabulary_path
 from orderlens.llm.quality import fit_document_quality
 from orderlens.llm.secrets import redact_secrets
-from orderlens.llm.storage import table, written
+from orderlens.llm.storage import discard_copy, new_copy, table, written
 
 #: Documents that score less are rejected.
 ACCEPTED_QUALITY = 0.3
@@ -53,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, each to what the one before has stored."""
-    docs = table(spark, data_dir, "documents")
+    """Apply all stages to the ``documents`` of a data folder, each to what the one before has stored.
+
+    A stage's copy of the corpus goes as soon as the next one is stored. The last copy stays in the shared folder,
+    because the returned frame reads it.
+    """
+    docs, copy = table(spark, data_dir, "documents"), None
     for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, data_dir))
+        before, copy = copy, new_copy(spark)
+        docs = written(stage(spark, docs, data_dir), copy)
+        if before is not None:
+            discard_copy(spark, before)
     return STAGES[-1][1](spark, docs, data_dir)

@@ -39,13 +39,23 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """The frame stored as a Parquet table in the shared folder and read back; it stays there after the session."""
-    path = f"{shared_folder(frame.sparkSession)}/{uuid.uuid4()}.parquet"
+def new_copy(spark: SparkSession) -> str:
+    """Path for a table of the current job in the shared folder; nothing is there yet."""
+    return f"{shared_folder(spark)}/{uuid.uuid4()}.parquet"
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """The frame stored as a Parquet table at ``path`` and read back."""
     frame.write.parquet(path)
     return frame.sparkSession.read.parquet(path)
 
 
+def discard_copy(spark: SparkSession, path: str) -> None:
+    """Delete a table that the current job stored at a path from ``new_copy``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 @F.arrow_udf(BinaryType())
 def packed(texts: pa.Array) -> pa.Array:
     """Texts compressed for a shuffle, to less than half their size; null stays null."""

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import corpus_pipeline
-from orderlens.llm.storage import table
+from orderlens.llm.storage import shared_folder, table
 
 
 def _folder(spark, data_root, rows):
@@ -14,7 +14,7 @@ def _folder(spark, data_root, rows):
     docs = table(spark, source, "documents")
     spark.createDataFrame(rows(docs), docs.schema).write.parquet(f"{folder}/documents.parquet")
     table(spark, source, "labels").write.parquet(f"{folder}/labels.parquet")
-    return folder, docs.columns
+    return folder
 
 
 def test_copies_go_and_every_kept_document_is_packed_whole(spark, data_root):
@@ -24,8 +24,12 @@ def test_copies_go_and_every_kept_document_is_packed_whole(spark, data_root):
         copies = [r.asDict() | {"doc_id": 10_000_000 + i} for i, r in enumerate(found[:5])]
         return [r.asDict() for r in found] + copies + [found[7].asDict(), blank, blank | {"doc_id": 20_000_000}, blank | {"doc_id": 20_000_001, "text": ""}]
 
-    folder, _ = _folder(spark, data_root, odd)
+    folder = _folder(spark, data_root, odd)
+    shared = shared_folder(spark).removeprefix("file:")
+    stored = lambda: {name for name in os.listdir(shared) if name.endswith(".parquet")}
+    earlier = stored()
     pieces = corpus_pipeline.run(spark, folder).toPandas()
+    assert len(stored() - earlier) == 1  # the copy that the result reads
     texts = {r["doc_id"]: r["text"] for r in table(spark, folder, "documents").collect()}
     kept = {i for i in pieces["doc_id"].dropna() if texts[i]}
     digests = [hashlib.sha256(texts[i].encode()).hexdigest() for i in kept]
@@ -35,5 +39,5 @@ def test_copies_go_and_every_kept_document_is_packed_whole(spark, data_root):
 
 
 def test_no_documents_give_no_pieces(spark, data_root):
-    folder, _ = _folder(spark, data_root, lambda docs: [])
+    folder = _folder(spark, data_root, lambda docs: [])
     assert corpus_pipeline.run(spark, folder).count() == 0

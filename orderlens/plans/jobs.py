@@ -553,7 +553,9 @@ def metric_baselines_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inference_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readouts.inference_overview(OrderData.shared(spark, data_dir))
+    """Store the few columns that all sections read once, instead of joining the orders anew for each."""
+    window = OrderData.shared(spark, data_dir).window_orders.select(*readouts.INFERENCE_COLUMNS)
+    return readouts.inference_overview(_publish(spark, data_dir, window, "inference_orders"))
 
 
 # Build, exports and streaming --------------------------------------------------

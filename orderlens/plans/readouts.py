@@ -150,9 +150,18 @@ def metric_baselines_overview(d: OrderData) -> DataFrame:
     )
 
 
-def inference_overview(d: OrderData) -> DataFrame:
-    """Intervals, tests, effect size, Bayes, fits, dispersion, power, Simpson reversals and regression to the mean."""
-    r = d.rated
+# What the statistics on rated deliveries read of the window's orders.
+INFERENCE_COLUMNS = [
+    "order_purchase_timestamp", "customer_state", "customer_city", "payment_value", "review_score", "delivery_days", "is_delivered", "is_late",
+]
+
+
+def inference_overview(window: DataFrame) -> DataFrame:
+    """Intervals, tests, effect size, Bayes, fits, dispersion, power, Simpson reversals and regression to the mean.
+
+    ``window`` has INFERENCE_COLUMNS. It is read once for every section, so it should be a stored table.
+    """
+    r = window.filter("is_delivered").dropna(subset=["is_late", "review_score", "delivery_days"])
     t_int = inference.mean_t_interval(r)
     simpson = inference.simpson_comparison(r).agg(
         F.count(F.lit(1)).alias("pairs"), F.count_if("reversal").alias("reversals")
@@ -167,9 +176,9 @@ def inference_overview(d: OrderData) -> DataFrame:
             _wide("fit", inference.fit_distributions(r), ["n", "mean", "sd", "ln_shape", "ln_scale", "median", "skewness"]),
             _long("ks", inference.ks_statistic(r), "family", "d"),
             _wide("tail_p95", inference.tail_quantiles(r), ["empirical", "lognormal", "normal"]),
-            _wide("daily_dispersion", inference.daily_dispersion(d.window_orders), ["days", "mean", "variance", "ratio"]),
+            _wide("daily_dispersion", inference.daily_dispersion(window), ["days", "mean", "variance", "ratio"]),
             _long("power", inference.empirical_power(r), F.concat_ws(":", "n", "alpha"), "power"),
             _wide("simpson", simpson, ["pairs", "reversals"]),
-            _long("regression_to_mean_p2", inference.regression_to_mean(d.window_orders), "quintile", "p2"),
+            _long("regression_to_mean_p2", inference.regression_to_mean(window), "quintile", "p2"),
         ]
     )

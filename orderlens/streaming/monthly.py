@@ -10,15 +10,16 @@ tables and then recomputes the monthly metrics of just the months it touches
 from the bronze data, overwriting those month partitions of the result table:
 
 * Exactly once: the stream checkpoints record which files were consumed; a
-  batch replayed after a stop overwrites its own bronze folder
+  batch replayed after a stop overwrites its own bronze folders
   (``batch=<id>``), so rows are neither lost nor counted twice.
 * Correct under lateness: a month is always recomputed from everything that
   has arrived for it, so a late line, payment, review or buyer row corrects
   its month the next time that month is touched.
 * Bounded work per batch: every bronze table is partitioned by the purchase
   month of the row's order. Lines, payments, reviews and buyers learn that month
-  from the stream's state, which holds one date for each order and is looked up
-  by key, so a micro-batch costs what it brings, however many orders have landed.
+  from the stream's state, which holds one date for each key in groups of keys.
+  A micro-batch opens only the groups that its keys belong to and never reads
+  landed orders to find a month.
   A row that comes before its order waits in the state and is filed under its
   month when the order arrives. A recompute reads only the touched months.
 
@@ -52,23 +53,26 @@ STREAMED = ["purchase_orders", "buyers", "order_lines", "order_payments", "order
 # Rows travel through the state as JSON, with all digits of their timestamps.
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FILED = "table_name string, order_month date, payload string"
-_STATE = "order_month date, tables array<string>, payloads array<string>"
-
-
-def _file_rows(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give the rows of one key the purchase month of its order, or let them wait for it."""
-    month, tables, payloads = state.get if state.exists else (None, [], [])
-    tables, payloads = list(tables or []), list(payloads or [])
-    for part in parts:
-        known = part["order_month"].dropna()
-        month = known.iloc[0] if len(known) else month
-        rows = part[part["payload"].notna()]
-        tables += rows["table_name"].tolist()
-        payloads += rows["payload"].tolist()
-    if month is not None and payloads:
-        yield pd.DataFrame({"table_name": tables, "order_month": month, "payload": payloads})
-        tables, payloads = [], []
-    state.update((month, tables, payloads))
+_STATE = "keys array<string>, months array<date>, waiting_tables array<string>, waiting_keys array<string>, waiting_payloads array<string>"
+# Keys share the state in so many groups: a call handles a group's rows together, and a small batch rewrites few groups.
+KEY_GROUPS = 256
+
+
+def _file_rows(group: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give the rows of a group of keys the purchase months of their orders, or let them wait for them."""
+    keys, months, *waiting = state.get if state.exists else ([], [], [], [], [])
+    known = dict(zip(keys, months))
+    held = pd.DataFrame(dict(zip(("table_name", "key", "payload"), waiting)), dtype=object)
+    rows = pd.concat([held, *parts], ignore_index=True)
+    dated = rows[rows["order_month"].notna()]
+    known.update(zip(dated["key"], dated["order_month"]))
+    rows = rows[rows["payload"].notna()]
+    rows = rows.assign(order_month=[known.get(key) for key in rows["key"]])
+    found = rows["order_month"].notna()
+    if found.any():
+        yield rows.loc[found, ["table_name", "order_month", "payload"]]
+    rest = rows[~found]
+    state.update((list(known), list(known.values()), *(rest[c].tolist() for c in ("table_name", "key", "payload"))))
 
 
 def stream_pattern(data_dir: str, name: str) -> str:
@@ -98,7 +102,7 @@ class MonthlyMetricsStream:
         self.end = end
 
     def bronze_path(self, name: str) -> str:
-        return f"{self.root}/bronze/{name}"
+        return f"{self.root}/bronze/table_name={name}"
 
     @property
     def result_path(self) -> str:
@@ -107,18 +111,18 @@ class MonthlyMetricsStream:
     def _bronze(self, name: str) -> DataFrame | None:
         """The landed rows of one table, with its partition columns batch and order_month."""
         path = self.bronze_path(name)
-        fields = [*schemas.RAW_SCHEMAS[name].fields, T.StructField("batch", T.LongType()), T.StructField("order_month", T.DateType())]
+        fields = [T.StructField(name, schemas.RAW_SCHEMAS[name]), T.StructField("batch", T.LongType()), T.StructField("order_month", T.DateType())]
         return landed_or_none(lambda: self.spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path))
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
 
-    def _table(self, name: str, months: list) -> DataFrame:
-        """Rows of one table whose orders were purchased in ``months``, in its raw schema."""
+    def _table(self, name: str, months: list | None = None) -> DataFrame:
+        """Rows of one table whose orders were purchased in ``months`` (by default in any), in its raw schema."""
         df = self._bronze(name)
         if df is None:
             return self._empty(name)
-        return df.where(F.col("order_month").isin(months)).select(*[f.name for f in schemas.RAW_SCHEMAS[name].fields])
+        return (df if months is None else df.where(F.col("order_month").isin(months))).select(f"{name}.*")
 
     def _recompute(self, months: list) -> None:
         # Partition pruning: only the touched months of each landed table are read.
@@ -150,14 +154,19 @@ class MonthlyMetricsStream:
                 keys.append(F.struct(F.col("customer_id").alias("key"), F.lit(None).cast("string").alias("payload")))
             parts.append(source.select(F.lit(name).alias("table_name"), month.alias("order_month"), F.explode(F.array(*keys)).alias("k")))
         rows = reduce(DataFrame.unionByName, parts).select("k.key", "table_name", "order_month", "k.payload")
-        return rows.groupBy("key").applyInPandasWithState(_file_rows, _FILED, _STATE, "append", GroupStateTimeout.NoTimeout)
+        rows = rows.withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS)))
+        return rows.groupBy("key_group").applyInPandasWithState(_file_rows, _FILED, _STATE, "append", GroupStateTimeout.NoTimeout)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for name in STREAMED:
-            rows = batch.where(F.col("table_name") == name).withColumn("row", F.from_json("payload", schemas.RAW_SCHEMAS[name], _JSON))
-            target = f"{self.bronze_path(name)}/batch={batch_id}"
-            rows.select("row.*", "order_month").hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(target)
+        # Ranges give few files a month, and several tasks to a large month.
+        rows = batch.repartitionByRange("table_name", "order_month", F.xxhash64("payload"))
+        own = [F.when(F.col("table_name") == name, F.from_json("payload", schemas.RAW_SCHEMAS[name], _JSON)).alias(name) for name in STREAMED]
+        (
+            rows.select(*own, "table_name", F.lit(batch_id).alias("batch"), "order_month")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("table_name", "batch", "order_month").parquet(f"{self.root}/bronze")
+        )
         months = [r["order_month"] for r in batch.select("order_month").distinct().collect()]  # at most one per calendar month
         batch.unpersist()
         if months:
@@ -187,7 +196,7 @@ class MonthlyMetricsStream:
 
 
 # Version of the state layout (checkpoints, bronze folders, result); a new layout starts afresh.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 
 
 def state_root_for(output_root: str, data_dir: str) -> str:

@@ -4,7 +4,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from orderlens.plans import jobs
-from orderlens.streaming.monthly import STREAMED, MonthlyMetricsStream
+from orderlens.streaming.monthly import KEY_GROUPS, STREAMED, MonthlyMetricsStream
 from orderlens.testing import frames_match
 
 
@@ -85,3 +85,11 @@ def test_a_small_batch_reads_only_the_months_it_touches(spark, sf0001):
     assert "PartitionFilters: [isnotnull(order_month" in plan
     ok, msg = frames_match(job.result().toPandas(), jobs.monthly_metrics_frame(spark, sf0001).toPandas())
     assert ok, msg
+
+
+def test_keys_share_the_state_in_groups(spark, sf0001):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    MonthlyMetricsStream(spark, sf0001, state).run_available()
+    keys = 2 * pq.read_table(os.path.join(sf0001, "purchase_orders.parquet")).num_rows  # each order has an id and a buyer
+    held = spark.read.format("statestore").load(f"{state}/checkpoints/raw").count()
+    assert 0 < held <= KEY_GROUPS < keys

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, stored as ``<name>.parquet`` (a file or a folder)."""
@@ -34,9 +36,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """The frame, computed once and kept in the shared folder, so that lost executors cost no recomputation."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """The frame, computed once and kept in the shared folder, so that lost executors cost no recomputation.
+
+    Its shuffle files go as soon as it is stored. Otherwise jobs of many steps would pile them up on the executors'
+    disks until the driver happens to collect garbage.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        planned = frame.select("*")  # a frame takes the setting over when it is made
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
+    return planned.checkpoint()
 
 
 def new_copy(spark: SparkSession) -> str:
